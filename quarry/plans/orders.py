@@ -807,3 +807,27 @@ def daily_volume_spine_job(spark: SparkSession, root: str) -> DataFrame:
 
 def date_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return date_gaps(_orders(spark, root))
+
+
+def active_days_to_sorted_set_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each member's active-day count as its score in a sorted set; read the set back."""
+    from quarry.session import scratch_path
+    from quarry.sources.sorted_sets import FileSortedSets
+
+    sets = FileSortedSets(spark, scratch_path(spark, "sorted-sets"))
+    sets.publish(active_days(_orders(spark, root)), "member_active_days")
+    return sets.read("member_active_days")
+
+
+def read_member_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish per-member scores under two keys, then read every set matching ``member_*``."""
+    from quarry.session import scratch_path
+    from quarry.sources.sorted_sets import FileSortedSets
+
+    sets = FileSortedSets(spark, scratch_path(spark, "sorted-sets"))
+    orders = _orders(spark, root)
+    sets.publish(active_days(orders), "member_active_days")
+    spend = member_totals(orders, "score").select(F.col("member_id").alias("member"), "score")
+    sets.publish(spend, "member_spend")
+    sets.publish(spend.limit(0), "other_scores")
+    return sets.read("member_*")
