@@ -53,7 +53,7 @@ def tag_membership(docs: DataFrame) -> DataFrame:
 
 TAG_MEMBERSHIP_SQL = """
 SELECT doc_id, version,
-       list_transform(tags, t -> {'tag': t, 'hit': CASE WHEN list_contains(list_transform(attrs, a -> a.value), t) THEN 1 ELSE 0 END}) AS marks
+       list_transform(tags, lambda t: {'tag': t, 'hit': CASE WHEN list_contains(list_transform(attrs, lambda a: a.value), t) THEN 1 ELSE 0 END}) AS marks
 FROM media_docs
 """
 
@@ -96,9 +96,9 @@ def doc_attribute_lookup(docs: DataFrame, keys=("studio", "lang")) -> DataFrame:
 
 DOC_ATTRIBUTE_LOOKUP_SQL = """
 SELECT doc_id, version,
-       (list_filter(attrs, a -> a.key = 'studio'))[-1].value AS studio,
-       (list_filter(attrs, a -> a.key = 'lang'))[-1].value AS lang,
-       CAST(len(list_distinct(list_filter(list_transform(attrs, a -> a.key), k -> k IS NOT NULL))) AS INTEGER) AS n_keys
+       (list_filter(attrs, lambda a: a.key = 'studio'))[-1].value AS studio,
+       (list_filter(attrs, lambda a: a.key = 'lang'))[-1].value AS lang,
+       CAST(len(list_distinct(list_filter(list_transform(attrs, lambda a: a.key), lambda k: k IS NOT NULL))) AS INTEGER) AS n_keys
 FROM media_docs
 """
 

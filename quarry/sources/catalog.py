@@ -120,17 +120,33 @@ def copy_table(spark: SparkSession, source: DataFrame, target: str, location: st
 def inspect_table(spark: SparkSession, name: str) -> DataFrame:
     """Columns of a catalog table as (col_name, data_type), in table order.
 
-    Lists databases and the tables of the table's database first, as a
-    catalog browser does, and fails early when the table is missing.
+    Lists the databases and the tables of the table's database first, as a
+    catalog browser does, and fails early when the table is missing.  Types
+    use the catalog's lower-case names.
     """
-    databases = [r[0] for r in spark.sql("SHOW DATABASES").collect()]
     db, _, short = name.rpartition(".")
-    db = db or spark.catalog.currentDatabase()
-    if db not in databases:
+    databases = [r[0] for r in spark.sql("SHOW DATABASES").collect()]
+    if db and db not in databases:
         raise ValueError(f"no database {db!r}")
-    tables = {r["tableName"] for r in spark.sql(f"SHOW TABLES IN {_quote(db)}").collect()}
-    if short not in tables:
+    listed = spark.sql(f"SHOW TABLES IN {_quote(db)}" if db else "SHOW TABLES").collect()
+    if short not in {r["tableName"] for r in listed}:
         raise ValueError(f"no table {name!r}")
-    cols = spark.table(name).schema.fields
-    rows = [(f.name, f.dataType.simpleString()) for f in cols]
-    return spark.createDataFrame(rows, "col_name STRING, data_type STRING")
+    described = spark.sql(f"DESCRIBE TABLE {_quote(name)}")
+    # DESCRIBE appends partition details after a line starting with '#'.
+    rows = described.collect()
+    cut = next((i for i, r in enumerate(rows) if r["col_name"].startswith("#")), len(rows))
+    return spark.createDataFrame([(r["col_name"], r["data_type"]) for r in rows[:cut]], "col_name STRING, data_type STRING")
+
+
+def ingest_table(spark: SparkSession, source: DataFrame, table: str, location: str | None = None) -> DataFrame:
+    """Append all rows of ``source`` (a remote table, for instance) to a catalog table.
+
+    The table is created with the source's columns when missing; connection
+    settings of the source stay with the caller and never enter the catalog.
+    Returns the table.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)
+    loc = f" LOCATION {_sql_text(location)}" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING parquet{loc}")
+    insert_into(spark, source, table, overwrite=False)
+    return spark.table(table)

@@ -168,9 +168,15 @@ def write_csv(df: DataFrame, path: str, sep: str = "|", header: bool = True, mod
 
 
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
-    """Read CSV written by the writers here: all columns text, NULL and '' kept apart."""
+    """Read CSV written by the writers here: all columns text, NULL and '' kept apart.
+
+    The writers put NULL as an empty unquoted field and '' as ``""``.  The
+    reader's NULL marker is set to a character that cannot occur in the text,
+    so only the unquoted empty field becomes NULL and ``""`` stays ''.
+    """
     return (
         spark.read.option("sep", sep)
+        .option("nullValue", "\u0000")
         .option("header", header)
         .option("multiLine", True)
         .option("escape", '"')
@@ -184,11 +190,11 @@ def write_single_csv(df: DataFrame, target_file: str, staging: str, sep: str = "
     """Write exactly one CSV file with one header line at ``target_file``.
 
     The rows are written in parallel as header-less parts into ``staging``
-    (a new folder), then the header and the parts are concatenated into the
-    target by the file system: ``FileSystem.concat`` where the store supports
-    it (a metadata operation on HDFS), otherwise a streamed copy that holds
-    one buffer at a time.  The input is never deleted; the staging parts are
-    removed after the copy (they were made by this call).
+    (a new folder); then the header and the parts, in order, are streamed
+    into the target through the Hadoop ``FileSystem`` of the JVM, holding one
+    copy buffer at a time (no rows pass through Python or a single task).
+    The input is never deleted; the staging parts are removed after the copy
+    (they were made by this call).
     """
     spark = df.sparkSession
     _guard_target(spark, df, target_file)
