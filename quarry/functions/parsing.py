@@ -35,7 +35,9 @@ def strict_timestamp(c: Column | str) -> Column:
     impossible values such as February 30 or hour 24.
     """
     c = _col(c)
-    return F.when(c.rlike(_DATETIME_SHAPE), F.try_to_timestamp(c, F.lit(DATETIME_FORMAT)))
+    # Once the shape is fixed, the cast's own parser (faster than a pattern
+    # formatter) validates the calendar and clock ranges.
+    return F.when(c.rlike(_DATETIME_SHAPE), c.try_cast("timestamp"))
 
 
 def is_strict_timestamp(c: Column | str) -> Column:

@@ -45,3 +45,18 @@ def rebalance(df: DataFrame, n: int | None = None, cols: Sequence[str] = ()) ->
     if n is None:
         return df.hint("rebalance", *cols)
     return df.repartition(n, *cols) if cols else df.repartition(n)
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has too few partitions.
+
+    A small unsplittable input (one Parquet row group) is read by a single
+    task; before a CPU-heavy per-row step, such an input is repartitioned
+    round robin to ``min_partitions`` (default: the default parallelism).
+    Inputs that already have at least that many partitions, as any large
+    input does, are returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

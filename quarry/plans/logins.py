@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import digits_to_long, parse_ipv4, strict_timestamp
+from quarry.operators.dataflow import partition_profile, rebalance, spread_rows
 from quarry.operators.joins import range_join
 from quarry.session import scratch_path
 from quarry.sources import catalog
@@ -74,11 +75,13 @@ def daily_unique_accounts(located: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_accounts(located: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_unique_accounts(located: DataFrame, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of distinct accounts per (pt, province).
 
     The sketch is merged partially in every task, so a group of any size
-    costs a few kilobytes.  NULL accounts are not counted; a group with only
+    costs a fixed few kilobytes (8192 registers at the default relative
+    standard deviation of 1.5%, which keeps a 5% error beyond four standard
+    deviations).  NULL accounts are not counted; a group with only
     NULL accounts reports 1, never less.
     """
     return located.groupBy(F.substring("logtime", 1, 10).alias("pt"), "province").agg(
@@ -157,7 +160,7 @@ def login_time_dispersion(logins: DataFrame) -> DataFrame:
 
 def login_rejection_reason(logins: DataFrame) -> DataFrame:
     """Adds ``reason``: ``bad_logtime``, else ``bad_ip``, else NULL for a valid row."""
-    return logins.withColumn(
+    return spread_rows(logins).withColumn(
         "reason",
         F.when(strict_timestamp("logtime").isNull(), F.lit("bad_logtime")).when(
             parse_ipv4("ip").isNull(), F.lit("bad_ip")
@@ -267,6 +270,16 @@ def quarantine_malformed_logins_job(spark: SparkSession, root: str) -> DataFrame
     return rejected
 
 
+def login_partition_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per partition after spreading the login lines round robin over the cores.
+
+    A balance check before a CPU-heavy parse: the counts add up to the input
+    and differ by at most one between partitions.
+    """
+    spread = rebalance(read_login_log(spark, root), spark.sparkContext.defaultParallelism)
+    return partition_profile(spread)
+
+
 def assign_row_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return assign_row_ids(read_login_log(spark, root))
 

@@ -613,7 +613,10 @@ FROM shop_orders GROUP BY member_id
 
 def daily_volume_spine(spark: SparkSession, orders: DataFrame, start: str = "2026-02-25", end: str = "2026-05-05", channel: str = "app") -> DataFrame:
     """Full outer join of a calendar of days with one channel's daily order volume."""
-    spine = spark.sql(f"SELECT explode(sequence(DATE'{start}', DATE'{end}', INTERVAL 1 DAY)) AS spine_day")
+    from datetime import date
+
+    n_days = (date.fromisoformat(end) - date.fromisoformat(start)).days + 1
+    spine = spark.range(n_days).select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("spine_day"))
     picked = orders.where(F.lower(F.trim("channel")) == channel).withColumn("vol_day", day_of("order_time"))
     volume = picked.where(F.col("vol_day").isNotNull()).groupBy("vol_day").agg(F.sum("price").alias("volume"))
     return spine.join(volume, F.col("spine_day") == F.col("vol_day"), "full").select("spine_day", "vol_day", "volume")
