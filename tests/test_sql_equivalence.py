@@ -9,8 +9,14 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
+from quarry.plans import bills as B
+from quarry.plans import exports as E
 from quarry.plans import logins as L
+from quarry.plans import media as M
 from quarry.plans import orders as O
+from quarry.plans import reviews as R
+from quarry.plans import staff as S
+from quarry.plans import visits as V
 
 CASES = {
     "geolocate_logins": (L.geolocate_logins_job, L.GEOLOCATE_LOGINS_SQL),
@@ -54,6 +60,29 @@ CASES = {
     "member_price_geomean": (O.member_price_geomean_job, O.MEMBER_PRICE_GEOMEAN_SQL),
     "daily_volume_spine": (O.daily_volume_spine_job, O.DAILY_VOLUME_SPINE_SQL),
     "date_gaps": (O.date_gaps_job, O.DATE_GAPS_SQL),
+    "active_days_to_sorted_set": (O.active_days_to_sorted_set_job, O.ACTIVE_DAYS_SQL),
+    "chunked_fold_by_key": (B.chunked_fold_by_key_job, B.CHUNKED_FOLD_BY_KEY_SQL),
+    "daily_volume_lag_lead": (B.daily_volume_lag_lead_job, B.DAILY_VOLUME_LAG_LEAD_SQL),
+    "combine_global_totals": (B.combine_global_totals_job, B.COMBINE_GLOBAL_TOTALS_SQL),
+    "incremental_merge_staff": (S.incremental_merge_staff_job, S.INCREMENTAL_MERGE_STAFF_SQL),
+    "copy_table": (S.copy_table_job, S.COPY_TABLE_SQL),
+    "name_predicate_counts": (S.name_predicate_counts_job, S.NAME_PREDICATE_COUNTS_SQL),
+    "name_length_adult": (S.name_length_adult_job, S.NAME_LENGTH_ADULT_SQL),
+    "new_visitors": (V.new_visitors_job, V.NEW_VISITORS_SQL),
+    "new_visitors_per_site": (V.new_visitors_per_site_job, V.NEW_VISITORS_PER_SITE_SQL),
+    "write_partitioned_visits": (V.write_partitioned_visits_job, V.WRITE_PARTITIONED_VISITS_SQL),
+    "site_pairs_not_equal": (V.site_pairs_not_equal_job, V.SITE_PAIRS_NOT_EQUAL_SQL),
+    "keyed_trip_snapshot": (E.keyed_trip_snapshot_job, E.KEYED_TRIP_SNAPSHOT_SQL),
+    "export_single_csv": (E.export_single_csv_job, E.EXPORT_SINGLE_CSV_SQL),
+    "export_csv_parts": (E.export_csv_parts_job, E.EXPORT_CSV_PARTS_SQL),
+    "compact_login_files": (E.compact_login_files_job, E.COMPACT_LOGIN_FILES_SQL),
+    "sql_over_parquet_path": (E.sql_over_parquet_path_job, E.SQL_OVER_PARQUET_PATH_SQL),
+    "tag_membership": (M.tag_membership_job, M.TAG_MEMBERSHIP_SQL),
+    "explode_tags": (M.explode_tags_job, M.EXPLODE_TAGS_SQL),
+    "doc_attribute_lookup": (M.doc_attribute_lookup_job, M.DOC_ATTRIBUTE_LOOKUP_SQL),
+    "word_count": (R.word_count_job, R.WORD_COUNT_SQL),
+    "index_order_codes": (R.index_order_codes_job, R.INDEX_ORDER_CODES_SQL),
+    "index_all_string_columns": (R.index_all_string_columns_job, R.INDEX_ALL_STRING_COLUMNS_SQL),
 }
 
 
