@@ -1,10 +1,11 @@
 """Statistics and machine learning with Spark MLlib, returned as plain rows.
 
-Text features are built from built-in column functions where possible:
 ``tokens`` reproduces MLlib's ``Tokenizer`` (lower-case, split at each single
-white-space character) and :func:`term_buckets` reproduces ``HashingTF``'s
-bucket (32-bit MurmurHash3 of the UTF-8 token with seed 42, non-negative
-modulo), which is exactly Spark SQL's ``hash`` of a string.
+white-space character) with built-in column functions, so it is NULL-safe.
+Term buckets come from MLlib's ``HashingTF`` itself (standard 32-bit
+MurmurHash3 x86 of the UTF-8 token, seed 42, non-negative modulo); Spark
+SQL's ``hash`` differs from it for strings whose byte length is not a
+multiple of four, so it is not used for this.
 """
 
 from __future__ import annotations
@@ -34,23 +35,21 @@ def tokens(text: Column | str) -> Column:
     return F.split(F.regexp_replace(t, _WS + "+$", ""), _WS, -1)
 
 
-def term_buckets(token_array: Column, num_features: int = 1000) -> Column:
-    """The bucket of every token, as ``HashingTF`` assigns it."""
-    return F.transform(token_array, lambda tok: F.pmod(F.hash(tok), F.lit(num_features)))
-
-
 def term_counts(df: DataFrame, id_col: str, text_col: str, num_features: int = 1000) -> DataFrame:
-    """(id, bucket, tf): hashed term counts per document.
+    """(id, bucket, tf): hashed term counts per document, one row per non-empty bucket.
 
-    All tokens of a document are in one row, so the partial aggregate in
-    each task already yields the final counts; the shuffle moves only them.
+    ``HashingTF`` builds each document's sparse count vector inside the
+    scan's task; its non-zero entries are then unpacked with array
+    functions.  No shuffle: a document's counts never leave its row.
     """
-    exploded = df.where(F.col(text_col).isNotNull()).select(
-        id_col, F.explode(term_buckets(tokens(text_col), num_features)).alias("bucket")
-    )
-    return exploded.groupBy(id_col, F.col("bucket").cast("int").alias("bucket")).agg(
-        F.count(F.lit(1)).cast("double").alias("tf")
+    docs = df.where(F.col(text_col).isNotNull()).select(id_col, tokens(text_col).alias("_tokens"))
+    hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features).transform(docs)
+    counts = vector_to_array("_tf")
+    entries = F.filter(
+        F.transform(counts, lambda x, i: F.struct(i.cast("int").alias("bucket"), x.alias("tf"))),
+        lambda e: e["tf"] > 0,
     )
+    return hashed.select(id_col, F.inline(entries))
 
 
 def text_classifier(text_col: str, label_col: str, num_features: int = 1000, max_iter: int = 10, reg: float = 0.001) -> Pipeline:
