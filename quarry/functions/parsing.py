@@ -2,7 +2,9 @@
 
 All of them are built from Spark SQL functions, so they run inside whole-stage
 code generation and return NULL instead of failing on malformed input (ANSI
-mode stays on).
+mode stays on).  Each is written once as SQL text over a column name and
+turned into a Column with a single ``expr`` call, which keeps plan
+construction cheap for these large expressions.
 """
 
 from __future__ import annotations
@@ -23,60 +25,69 @@ _DIGITS_SHAPE = r"^[0-9]+$"
 MAX_IPV4 = 4294967295
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _name(c: str) -> str:
+    if not isinstance(c, str):
+        raise TypeError("pass the column name")
+    return "`" + c.replace("`", "``") + "`"
 
 
-def strict_timestamp(c: Column | str) -> Column:
+def _lit(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def strict_timestamp(c: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` naming a real instant (session zone), else NULL.
 
     The shape check rejects other layouts that the lenient parser would accept
-    (``2026/03/01``, single-digit fields, trailing text); the parse rejects
+    (``2026/03/01``, single-digit fields, trailing text).  Once the shape is
+    fixed, the cast's own parser (faster than a pattern formatter) rejects
     impossible values such as February 30 or hour 24.
     """
-    c = _col(c)
-    # Once the shape is fixed, the cast's own parser (faster than a pattern
-    # formatter) validates the calendar and clock ranges.
-    return F.when(c.rlike(_DATETIME_SHAPE), c.try_cast("timestamp"))
+    n = _name(c)
+    return F.expr(f"CASE WHEN {n} RLIKE {_lit(_DATETIME_SHAPE)} THEN try_cast({n} AS TIMESTAMP) END")
 
 
-def is_strict_timestamp(c: Column | str) -> Column:
+def is_strict_timestamp(c: str) -> Column:
     return strict_timestamp(c).isNotNull()
 
 
-def day_or_datetime(c: Column | str) -> Column:
+def day_or_datetime(c: str) -> Column:
     """Timestamp of text in ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(_DATETIME_SHAPE), F.try_to_timestamp(c, F.lit(DATETIME_FORMAT))).when(
-        c.rlike(_DATE_SHAPE), F.try_to_timestamp(c, F.lit(DATE_FORMAT))
+    n = _name(c)
+    return F.expr(
+        f"CASE WHEN {n} RLIKE {_lit(_DATETIME_SHAPE)} THEN try_cast({n} AS TIMESTAMP) "
+        f"WHEN {n} RLIKE {_lit(_DATE_SHAPE)} THEN try_cast({n} AS TIMESTAMP) END"
     )
 
 
-def day_of(c: Column | str) -> Column:
+def day_of(c: str) -> Column:
     """Calendar date of text in either accepted layout, else NULL."""
     return F.to_date(day_or_datetime(c))
 
 
-def digits_to_long(c: Column | str) -> Column:
+def digits_to_long(c: str) -> Column:
     """Trimmed decimal digits as BIGINT; anything else (or an overflow) is NULL."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_DIGITS_SHAPE), t.try_cast("bigint"))
+    t = f"trim({_name(c)})"
+    return F.expr(f"CASE WHEN {t} RLIKE {_lit(_DIGITS_SHAPE)} THEN try_cast({t} AS BIGINT) END")
+
+
+def ipv4_sql(c: str) -> str:
+    """Spark SQL text of :func:`parse_ipv4` for column ``c``."""
+    t = f"trim({_name(c)})"
+    octet = [f"try_cast(split({t}, '[.]')[{i}] AS BIGINT)" for i in range(4)]
+    in_range = " AND ".join(f"{o} <= 255" for o in octet)
+    return (
+        f"CASE WHEN {t} RLIKE {_lit(_DOTTED_SHAPE)} AND {in_range} "
+        f"THEN {octet[0]} * 16777216 + {octet[1]} * 65536 + {octet[2]} * 256 + {octet[3]} "
+        f"WHEN {t} RLIKE {_lit(_INTEGER_SHAPE)} AND try_cast({t} AS BIGINT) <= {MAX_IPV4} "
+        f"THEN try_cast({t} AS BIGINT) END"
+    )
 
 
-def parse_ipv4(c: Column | str) -> Column:
+def parse_ipv4(c: str) -> Column:
     """IPv4 address as an unsigned number in a BIGINT, else NULL.
 
     Accepts the trimmed text as a dotted quad of four decimal parts 0-255 or
     as the decimal integer 0-4294967295; both forms name the same address.
     """
-    t = F.trim(_col(c))
-    parts = F.split(t, r"\.")
-    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
-    dotted_ok = t.rlike(_DOTTED_SHAPE)
-    for o in octets:
-        dotted_ok = dotted_ok & (o <= 255)
-    dotted = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    as_int = t.try_cast("bigint")
-    return F.when(dotted_ok, dotted).when(
-        t.rlike(_INTEGER_SHAPE) & (as_int <= MAX_IPV4), as_int
-    )
+    return F.expr(ipv4_sql(c))

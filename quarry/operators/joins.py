@@ -94,23 +94,20 @@ def range_join(
             bins
         )
 
-    exploded = (
-        ranges.where(first.isNotNull() & last.isNotNull() & (first <= last))
-        .withColumn("_rj_level", level)
-        .withColumn("_rj_bin", F.explode(bins))
+    exploded = ranges.where(first.isNotNull() & last.isNotNull() & (first <= last)).select(
+        "*", level.alias("_rj_level"), F.explode(bins).alias("_rj_bin")
     )
     exploded, _ = broadcast_if_small(exploded, broadcast_max_rows)
 
     v = F.col(value).cast("bigint")
-    keyed_points = points.where(v.isNotNull()).withColumn(
-        "_rj_key",
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("l"), F.shiftright(v, b).alias("b")) for i, b in enumerate(levels)])
+    keyed_points = points.select(
+        "*",
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(i).alias("_rj_plevel"), F.shiftright(v, b).alias("_rj_pbin")) for i, b in enumerate(levels)]
+            )
         ),
     )
-    keyed_points = keyed_points.select(
-        "*", F.col("_rj_key.l").alias("_rj_plevel"), F.col("_rj_key.b").alias("_rj_pbin")
-    ).drop("_rj_key")
 
     inside = (v >= F.col(lo).cast("bigint") + F.lit(lo_pad)) & (v <= F.col(hi).cast("bigint") - F.lit(hi_pad))
     joined = keyed_points.join(

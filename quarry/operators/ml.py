@@ -38,11 +38,14 @@ def tokens(text: Column | str) -> Column:
 def term_counts(df: DataFrame, id_col: str, text_col: str, num_features: int = 1000) -> DataFrame:
     """(id, bucket, tf): hashed term counts per document, one row per non-empty bucket.
 
-    ``HashingTF`` builds each document's sparse count vector inside the
-    scan's task; its non-zero entries are then unpacked with array
-    functions.  No shuffle: a document's counts never leave its row.
+    ``HashingTF`` builds each document's sparse count vector; its non-zero
+    entries are then unpacked with array functions.  A document's counts
+    never leave its row, so no shuffle is needed (a small input read by too
+    few tasks is spread over the cores first).
     """
-    docs = df.where(F.col(text_col).isNotNull()).select(id_col, tokens(text_col).alias("_tokens"))
+    from quarry.operators.dataflow import spread_rows
+
+    docs = spread_rows(df.where(F.col(text_col).isNotNull())).select(id_col, tokens(text_col).alias("_tokens"))
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features).transform(docs)
     counts = vector_to_array("_tf")
     entries = F.filter(

@@ -31,12 +31,21 @@ def valid_logins(logins: DataFrame) -> DataFrame:
 
     Adds ``ip_num`` (the address as a number) and replaces ``account_id`` by
     its trimmed digits as BIGINT (NULL when not numeric; the row stays).
+
+    The parse is the costly step, so a small input read by too few tasks is
+    spread over the cores first.  The task id carried next to the parsed
+    columns is not deterministic, which keeps Catalyst from pushing the
+    validity filter (and the parse inside it) back below the spread.
     """
-    return logins.select(
+    parsed = spread_rows(logins).select(
         "logtime",
         digits_to_long("account_id").alias("account_id"),
         parse_ipv4("ip").alias("ip_num"),
-    ).where(strict_timestamp("logtime").isNotNull() & F.col("ip_num").isNotNull())
+        strict_timestamp("logtime").alias("_ts"),
+        F.spark_partition_id().alias("_task"),
+    )
+    keep = F.col("_ts").isNotNull() & F.col("ip_num").isNotNull() & (F.col("_task") >= 0)
+    return parsed.where(keep).drop("_ts", "_task")
 
 
 def parsed_blocks(blocks: DataFrame) -> DataFrame:
@@ -144,9 +153,10 @@ def login_time_dispersion(logins: DataFrame) -> DataFrame:
     ts = strict_timestamp("logtime")
     acct = digits_to_long("account_id")
     x = F.unix_timestamp(ts).cast("double")
+    # As in valid_logins: spread a small input, and keep the filter above the spread.
+    parsed = spread_rows(logins).select(acct.alias("account_id"), x.alias("x"), F.spark_partition_id().alias("_task"))
     return (
-        logins.select(acct.alias("account_id"), x.alias("x"))
-        .where(F.col("account_id").isNotNull() & F.col("x").isNotNull())
+        parsed.where(F.col("account_id").isNotNull() & F.col("x").isNotNull() & (F.col("_task") >= 0))
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("logins"),

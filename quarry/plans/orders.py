@@ -328,7 +328,7 @@ def conform_schema(df: DataFrame, ddl: str) -> DataFrame:
     for f in schema.fields:
         src = F.col(f.name)
         if f.dataType.typeName() == "timestamp" and dict(df.dtypes)[f.name] == "string":
-            cols.append(day_or_datetime(src).alias(f.name))
+            cols.append(day_or_datetime(f.name).alias(f.name))
         else:
             cols.append(src.try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
