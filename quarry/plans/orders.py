@@ -199,12 +199,14 @@ FROM shop_orders GROUP BY member_id
 def shared_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (item, member) pairs of items bought by more than one member.
 
-    The pairs are deduplicated once; the qualifying items (more than one
-    member) are found by a partial count and semi-joined back.
+    The join runs once: its pairs are deduplicated (partially in every task),
+    then a count over each item's pairs keeps the items with several members.
     """
+    from pyspark.sql import Window
+
     pairs = joined_lines(orders, lines).where(F.col("item_id").isNotNull()).select("item_id", "member_id").distinct()
-    shared = pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("_members")).where(F.col("_members") > 1)
-    return pairs.join(shared.select("item_id"), "item_id", "left_semi")
+    members = F.count(F.lit(1)).over(Window.partitionBy("item_id"))
+    return pairs.withColumn("_members", members).where(F.col("_members") > 1).drop("_members")
 
 
 SHARED_ITEMS_SQL = f"""
@@ -215,12 +217,16 @@ WHERE item_id IN (SELECT item_id FROM p GROUP BY item_id HAVING count(DISTINCT m
 
 
 def repeat_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Joined rows whose (member, item) occurs more than once, numbered per item by time."""
-    j = joined_lines(orders, lines).where(F.col("item_id").isNotNull())
-    repeated = A.duplicate_keys(j, ["member_id", "item_id"], "_n")
-    kept = j.join(repeated.select("member_id", "item_id"), ["member_id", "item_id"], "left_semi")
+    """Joined rows whose (member, item) occurs more than once, numbered per item by time.
+
+    The join runs once; a count over each (member, item) selects the repeats
+    and a row number over each item orders them.
+    """
     from pyspark.sql import Window
 
+    j = joined_lines(orders, lines).where(F.col("item_id").isNotNull())
+    repeats = F.count(F.lit(1)).over(Window.partitionBy("member_id", "item_id"))
+    kept = j.withColumn("_n", repeats).where(F.col("_n") > 1)
     w = Window.partitionBy("item_id").orderBy("item_time", "order_id", "member_id")
     return kept.select(
         "item_id", "member_id", "order_id", "item_time", F.row_number().over(w).cast("int").alias("seq")
