@@ -21,6 +21,7 @@ from quarry.operators.dataflow import partition_profile, rebalance, spread_rows
 from quarry.operators.joins import range_join
 from quarry.session import scratch_path
 from quarry.sources import catalog
+from quarry.sources.files import path_exists
 from quarry.sources.tables import read_ip_blocks, read_login_log
 
 LOGIN_TABLE_DDL = "logtime STRING, account_id BIGINT, province STRING, log_date STRING"
@@ -191,18 +192,16 @@ def quarantine_logins(logins: DataFrame, target: str) -> tuple[DataFrame, DataFr
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     tagged.write.mode("errorifexists").partitionBy("outcome").parquet(target)
-    schema = "logtime STRING, account_id STRING, ip STRING, reason STRING"
-    base = spark.read.schema(schema).option("basePath", target)
-    clean = base.parquet(f"{target}/outcome=clean").drop("reason") if _exists(spark, f"{target}/outcome=clean") else spark.createDataFrame([], "logtime STRING, account_id STRING, ip STRING")
-    rejected = base.parquet(f"{target}/outcome=quarantine") if _exists(spark, f"{target}/outcome=quarantine") else spark.createDataFrame([], schema)
-    return clean, rejected.select("logtime", "account_id", "ip", "reason")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    clean_schema = "logtime STRING, account_id STRING, ip STRING"
+    rejected_schema = clean_schema + ", reason STRING"
+
+    def read(outcome: str, schema: str) -> DataFrame:
+        path = f"{target}/outcome={outcome}"
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(rejected_schema).parquet(path).select(*[c.split()[0] for c in schema.split(", ")])
+
+    return read("clean", clean_schema), read("quarantine", rejected_schema)
 
 
 def assign_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
