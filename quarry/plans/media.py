@@ -31,6 +31,21 @@ def media_genres_normalized(docs: DataFrame) -> DataFrame:
     )
 
 
+MEDIA_GENRES_NORMALIZED_SQL = r"""
+SELECT doc_id, version,
+  CASE WHEN json_valid(genre_json) AND json_type(genre_json) = 'OBJECT' THEN
+    CASE json_type(genre_json, '$.genre')
+      WHEN 'VARCHAR' THEN [json_extract_string(genre_json, '$.genre')]
+      WHEN 'ARRAY' THEN CASE WHEN coalesce(list_bool_and(list_transform(json_extract(genre_json, '$.genre[*]'),
+                                                                      lambda x: json_type(x) = 'VARCHAR')), true)
+                             THEN json_extract_string(genre_json, '$.genre[*]') ELSE [NULL]::VARCHAR[] END
+      ELSE [NULL]::VARCHAR[] END
+  ELSE [NULL]::VARCHAR[] END AS genres,
+  CASE WHEN json_valid(genre_json) THEN json_extract_string(genre_json, '$.lang') END AS lang
+FROM media_docs
+"""
+
+
 def flatten_tag_lists(docs: DataFrame) -> DataFrame:
     """Per media type, all tags of its documents in one list (NULL lists skipped)."""
     return docs.groupBy("media_type").agg(F.flatten(F.collect_list("tags")).alias("tags"))

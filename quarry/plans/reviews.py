@@ -26,6 +26,14 @@ def review_tokens(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", ml.tokens("text").alias("tokens"))
 
 
+REVIEW_TOKENS_SQL = r"""
+SELECT review_id,
+       CASE WHEN text IS NOT NULL
+            THEN regexp_split_to_array(regexp_replace(lower(text), '[ \t\n\x0b\f\r]+$', ''), '[ \t\n\x0b\f\r]') END AS tokens
+FROM review_texts
+"""
+
+
 def review_term_hashes(reviews: DataFrame, num_features: int = 1000) -> DataFrame:
     return ml.term_counts(reviews, "review_id", "text", num_features)
 

@@ -78,6 +78,8 @@ CASES = {
     "compact_login_files": (E.compact_login_files_job, E.COMPACT_LOGIN_FILES_SQL),
     "sql_over_parquet_path": (E.sql_over_parquet_path_job, E.SQL_OVER_PARQUET_PATH_SQL),
     "tag_membership": (M.tag_membership_job, M.TAG_MEMBERSHIP_SQL),
+    "media_genres_normalized": (M.media_genres_normalized_job, M.MEDIA_GENRES_NORMALIZED_SQL),
+    "review_tokens": (R.review_tokens_job, R.REVIEW_TOKENS_SQL),
     "explode_tags": (M.explode_tags_job, M.EXPLODE_TAGS_SQL),
     "doc_attribute_lookup": (M.doc_attribute_lookup_job, M.DOC_ATTRIBUTE_LOOKUP_SQL),
     "word_count": (R.word_count_job, R.WORD_COUNT_SQL),
