@@ -69,3 +69,34 @@ def test_rejected_documents_have_no_media_type(spark, odd_root):
     docs, rejects = routed_documents(media)
     assert docs.count() + rejects.count() == media.count()
     assert rejects.where(F.col("media_type").isNotNull() & (F.trim("media_type") != "")).count() == 0
+
+
+# Bounds of every windowed count: all records, and records that are not late
+# (more than 10 minutes behind the newest earlier offset of their partition).
+WORD_COUNT_BOUNDS_SQL = r"""
+WITH r AS (
+  SELECT try(decode(value)) AS txt, "timestamp" AS ts,
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM word_stream WHERE value IS NOT NULL),
+w AS (SELECT regexp_replace(txt, '^\s+|\s+$', '', 'g') AS word, ts,
+             coalesce(ts < prev_max - INTERVAL 10 MINUTE, false) AS late FROM r WHERE txt IS NOT NULL),
+b AS (SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS s1, word, late FROM w WHERE word <> '')
+SELECT s AS window_start, word, count(*) AS all_count, count(*) FILTER (WHERE NOT late) AS on_time
+FROM (SELECT s1 AS s, word, late FROM b UNION ALL SELECT s1 - INTERVAL 5 MINUTE, word, late FROM b)
+GROUP BY 1, 2
+"""
+
+
+def test_stream_counts_lie_between_bounds(spark, odd_root):
+    from compare import duckdb_rows
+
+    got = {(r.window_start.replace(tzinfo=None), r.word): r["count"] for r in words.windowed_word_count_stream_job(spark, odd_root).collect()}
+    _, rows = duckdb_rows(odd_root, WORD_COUNT_BOUNDS_SQL)
+    bounds = {(s.astimezone(dt.timezone.utc).replace(tzinfo=None), w): (lo, hi) for s, w, hi, lo in rows}
+    assert set(got) <= set(bounds)
+    for key, (lo, hi) in bounds.items():
+        if lo > 0:
+            assert key in got
+        if key in got:
+            assert lo <= got[key] <= hi
