@@ -49,8 +49,8 @@ def range_join(
     lo: str,
     hi: str,
     closed: str = "neither",
-    bin_bits: int = 16,
-    fanout_bits: int = 8,
+    bin_bits: int | None = None,
+    fanout_bits: int = 4,
     value_bits: int = 32,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
@@ -61,14 +61,20 @@ def range_join(
     bound, or with no value between its bounds, contains nothing; a point
     inside two overlapping ranges gives two rows.
 
-    Plan: values are cut into bins of ``2**bin_bits``.  A range is assigned to
-    the finest bin level at which it touches at most ``2**fanout_bits + 1``
-    bins and is exploded over those bins; coarser levels hold the wide ranges,
-    so the explosion stays bounded whatever the width.  Each point gets one
-    bin per level, so a (point, range) pair meets exactly once, and an exact
-    residual predicate removes the false candidates.  The exploded ranges are
-    broadcast when their measured count allows, so the large point side is
-    never shuffled; otherwise both sides shuffle on (level, bin).
+    Plan: values are cut into bins of ``2**bin_bits`` (by default the median
+    range width, rounded down to a power of two, so a typical range touches
+    two or three bins).  A range is assigned to the finest bin level at which
+    it touches at most ``2**fanout_bits + 1`` bins and is exploded over those
+    bins; coarser levels (each ``2**fanout_bits`` times wider) hold the wide
+    ranges.  Each point gets one bin per level, so a (point, range) pair meets
+    exactly once, and an exact residual predicate removes false candidates.
+
+    The exploded side has at most ``(2**fanout_bits + 1)`` rows per range, a
+    bound proven before anything is built.  When that bound is within
+    ``broadcast_max_rows`` the exploded ranges are broadcast and the large
+    point side is joined where it lies, without a shuffle; otherwise both
+    sides shuffle on (level, bin).  One small aggregate over the ranges
+    (their count and median width) is run to decide.
 
     ``value``, ``lo`` and ``hi`` must be integral columns holding values below
     ``2**value_bits``; all other columns of both sides are kept.
@@ -76,11 +82,16 @@ def range_join(
     if closed not in _CLOSED:
         raise ValueError(f"closed must be one of {sorted(_CLOSED)}")
     lo_pad, hi_pad = _CLOSED[closed]
-    levels = _bin_levels(bin_bits, fanout_bits, value_bits)
     max_bins = (1 << fanout_bits) + 1
 
     first = F.col(lo).cast("bigint") + F.lit(lo_pad)
     last = F.col(hi).cast("bigint") - F.lit(hi_pad)
+    valid = ranges.where(first.isNotNull() & last.isNotNull() & (first <= last))
+    stats = valid.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(last - first + 1, 0.5).alias("w")).first()
+    n_ranges, median_width = stats["n"], stats["w"]
+    if bin_bits is None:
+        bin_bits = min(max(int(median_width or 1).bit_length() - 1, 0), value_bits)
+    levels = _bin_levels(bin_bits, fanout_bits, value_bits)
 
     def n_bins(bits: int) -> Column:
         return F.shiftright(last, bits) - F.shiftright(first, bits) + 1
@@ -94,10 +105,9 @@ def range_join(
             bins
         )
 
-    exploded = ranges.where(first.isNotNull() & last.isNotNull() & (first <= last)).select(
-        "*", level.alias("_rj_level"), F.explode(bins).alias("_rj_bin")
-    )
-    exploded, _ = broadcast_if_small(exploded, broadcast_max_rows)
+    exploded = valid.select("*", level.alias("_rj_level"), F.explode(bins).alias("_rj_bin"))
+    if n_ranges * max_bins <= broadcast_max_rows:
+        exploded = F.broadcast(exploded)
 
     v = F.col(value).cast("bigint")
     keyed_points = points.select(

@@ -223,7 +223,10 @@ def load_login_partitions(spark: SparkSession, located: DataFrame, table: str, l
     leaves the same content.  Returns the table.
     """
     catalog.create_partitioned_table(spark, table, LOGIN_TABLE_DDL, ["log_date"], location)
-    catalog.overwrite_partitions(spark, login_table_rows(located), table)
+    # Rebalance by day: each day's rows go to few writer tasks (few files per
+    # partition), while the adaptive planner splits a day that is too large.
+    rows = login_table_rows(located).hint("rebalance", "log_date")
+    catalog.overwrite_partitions(spark, rows, table)
     return spark.table(table)
 
 

@@ -25,13 +25,14 @@ def keyed_latest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFram
 def write_keyed_table(df: DataFrame, path: str, key: str, order_col: str, partition_col: str) -> DataFrame:
     """Write the latest version of each (partition, key) as a partitioned table.
 
-    Replaces earlier content of ``path``.  Rows are written from the
-    aggregated partitions as they are (no repartition by the partition
-    column), so a hot partition value is spread over many writer tasks.
+    Replaces earlier content of ``path``.  Rows are rebalanced by the
+    partition column before the write, so each partition folder gets few
+    files, and the adaptive planner splits a hot partition value over
+    several writer tasks instead of one.
     Returns the table read back with the input's columns and types.
     """
     latest = keyed_latest(df, [partition_col, key], order_col)
-    latest.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    latest.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

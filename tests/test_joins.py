@@ -80,3 +80,18 @@ def test_full_join_keep_empty(spark):
     left = spark.createDataFrame([(5.0,)], "a DOUBLE")
     right = spark.createDataFrame([], "b DOUBLE")
     assert [tuple(r) for r in full_join_keep_empty(left, right).collect()] == [(5.0, None)]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    points=st.lists(VALUES, max_size=30),
+    ranges=st.lists(st.tuples(VALUES, VALUES), max_size=12),
+)
+def test_range_join_with_bins_from_median_width(spark, points, ranges):
+    p = [(i, v) for i, v in enumerate(points)]
+    r = [(j, lo, hi) for j, (lo, hi) in enumerate(ranges)]
+    pdf = spark.createDataFrame(p, "pid INT, v BIGINT")
+    rdf = spark.createDataFrame(r, "rid INT, lo BIGINT, hi BIGINT")
+    got = range_join(pdf, rdf, "v", "lo", "hi", fanout_bits=2, value_bits=8, broadcast_max_rows=20)
+    rows = sorted((row.pid, row.rid) for row in got.select("pid", "rid").collect())
+    assert rows == brute_range(p, r, "neither")
