@@ -85,17 +85,21 @@ def daily_unique_accounts(located: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_accounts(located: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per (pt, province).
-
-    The sketch is merged partially in every task, so a group of any size
-    costs a fixed few kilobytes (8192 registers at the default relative
-    standard deviation of 1.5%, which keeps a 5% error beyond four standard
-    deviations).  NULL accounts are not counted; a group with only
-    NULL accounts reports 1, never less.
+def approx_daily_unique_accounts(located: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct accounts per (pt, province), from HyperLogLog sketches.
+
+    Each group keeps an Apache DataSketches HLL sketch with ``2**lg_k``
+    buckets (relative standard error about 0.8% at the default 14, so the
+    allowed 5% error lies beyond six standard errors).  Sketches start in a
+    compact exact mode for small groups and never exceed a few kilobytes,
+    and they merge across tasks, so a group of any size is reduced before
+    the shuffle.  The sketches are also mergeable later (``hll_union_agg``),
+    which allows daily sketches to be stored and rolled up.  NULL accounts
+    are not counted; a group with only NULL accounts reports 1, never less.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_k))
     return located.groupBy(F.substring("logtime", 1, 10).alias("pt"), "province").agg(
-        F.greatest(F.approx_count_distinct("account_id", rsd), F.lit(1)).cast("bigint").alias("cnt_login")
+        F.greatest(estimate, F.lit(1)).cast("bigint").alias("cnt_login")
     )
 
 
