@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import epoch_seconds
 from quarry.functions.parsing import digits_to_long, parse_ipv4, strict_timestamp
 from quarry.operators.dataflow import partition_profile, rebalance, spread_rows
 from quarry.operators.joins import range_join
@@ -157,7 +158,7 @@ def login_time_dispersion(logins: DataFrame) -> DataFrame:
     """
     ts = strict_timestamp("logtime")
     acct = digits_to_long("account_id")
-    x = F.unix_timestamp(ts).cast("double")
+    x = epoch_seconds(ts).cast("double")
     # As in valid_logins: spread a small input, and keep the filter above the spread.
     parsed = spread_rows(logins).select(acct.alias("account_id"), x.alias("x"), F.spark_partition_id().alias("_task"))
     return (

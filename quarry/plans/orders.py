@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.functions.dates import day_diff
 from quarry.functions.parsing import day_of, day_or_datetime
 from quarry.functions.text import double_text
 from quarry.operators import aggregates as A
@@ -650,7 +651,7 @@ def date_gaps(orders: DataFrame) -> DataFrame:
     )
     w = Window.orderBy("d")
     gaps = per_day.select(
-        F.datediff(F.col("d"), F.lag("d").over(w)).alias("gap"),
+        day_diff(F.col("d"), F.lag("d").over(w)).alias("gap"),
         F.when(F.col("n") > 1, F.lit(0)).alias("repeat_gap"),
     )
     return gaps.agg(

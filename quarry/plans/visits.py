@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import date_parts
 from quarry.operators.joins import full_theta_join
 from quarry.session import scratch_path
 from quarry.sources.files import write_partitioned
@@ -52,10 +53,7 @@ def archive_visits(visits: DataFrame, path: str) -> DataFrame:
 
     Returns the archive read back (all writes so far).
     """
-    dated = visits.select(
-        "visit_time", "user_id", "page", "referrer", "site",
-        F.year("visit_time").alias("year"), F.month("visit_time").alias("month"), F.dayofmonth("visit_time").alias("day"),
-    )
+    dated = visits.select("visit_time", "user_id", "page", "referrer", "site", *date_parts("visit_time"))
     write_partitioned(dated, path, ["site", "year", "month", "day"], mode="append")
     spark = visits.sparkSession
     return spark.read.schema(VISIT_ARCHIVE_SCHEMA).parquet(path)
