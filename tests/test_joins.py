@@ -95,3 +95,14 @@ def test_range_join_with_bins_from_median_width(spark, points, ranges):
     got = range_join(pdf, rdf, "v", "lo", "hi", fanout_bits=2, value_bits=8, broadcast_max_rows=20)
     rows = sorted((row.pid, row.rid) for row in got.select("pid", "rid").collect())
     assert rows == brute_range(p, r, "neither")
+
+
+def test_semi_join_on_aggregate_keeps_detail_rows_of_qualifying_keys(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.joins import semi_join_on_aggregate
+
+    detail = spark.createDataFrame([("i1", "u1"), ("i1", "u2"), ("i2", "u1"), ("i1", "u1")], "item STRING, member STRING")
+    qualifying = detail.groupBy("item").agg(F.count_distinct("member").alias("n")).where("n > 1")
+    got = sorted(tuple(r) for r in semi_join_on_aggregate(detail, qualifying, ["item"]).collect())
+    assert got == [("i1", "u1"), ("i1", "u1"), ("i1", "u2")]
