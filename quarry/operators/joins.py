@@ -23,7 +23,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tup
     """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     Counting runs the side's plan once; use it only on dimension-sized inputs
-    (reference lists, aggregated keys).  A larger side is returned unhinted
+    (lookup lists, aggregated keys).  A larger side is returned unhinted
     and joins by shuffle.
     """
     n = df.count()

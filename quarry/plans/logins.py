@@ -4,7 +4,7 @@ Raw login lines (``logtime``, ``account_id``, ``ip`` as text) are placed in
 every address block that strictly contains their address, then counted per
 province and day, ranked, and stored in a day-partitioned table.
 
-Scale notes.  ``ip_blocks`` is a reference list (about 20,000 rows at full
+Scale notes.  ``ip_blocks`` is a lookup list (about 20,000 rows at full
 scale); the exploded blocks are broadcast after their size is measured, so
 the login side is joined in place and never shuffled for the join.  All
 reports aggregate partially before their first shuffle, which collapses the

@@ -820,11 +820,15 @@ def active_days_to_sorted_set_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_member_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    """Publish per-member scores under two keys, then read every set matching ``member_*``."""
+    """Publish per-member scores under three keys, then read the sets matching ``member_*``.
+
+    The order counts go to a key outside the pattern and are not returned.
+    """
     sets = FileSortedSets(spark, scratch_path(spark, "sorted-sets"))
     orders = _orders(spark, root)
     sets.publish(active_days(orders), "member_active_days")
     spend = member_totals(orders, "score").select(F.col("member_id").alias("member"), "score")
     sets.publish(spend, "member_spend")
-    sets.publish(spend.limit(0), "other_scores")
+    counts = orders.groupBy(F.col("member_id").alias("member")).agg(F.count(F.lit(1)).cast("double").alias("score"))
+    sets.publish(counts, "order_counts")
     return sets.read("member_*")

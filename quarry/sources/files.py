@@ -147,13 +147,16 @@ def as_text_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     _guard_target(df.sparkSession, df, path)
     df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = "|", header: bool = True, mode: str = "overwrite") -> None:
-    """Delimited text, a header line in every part, quoting where needed."""
+def write_csv(df: DataFrame, path: str, sep: str = "|", header: bool = True, mode: str = "errorifexists") -> None:
+    """Delimited text, a header line in every part, quoting where needed.
+
+    Pass ``mode="overwrite"`` to replace an existing target folder.
+    """
     _guard_target(df.sparkSession, df, path)
     (
         as_text_columns(df)

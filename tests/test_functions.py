@@ -53,7 +53,7 @@ def test_json_string_list_shapes(spark):
 
 
 def python_genres(text):
-    """Reference reading of the genre field in plain Python."""
+    """The genre field read with the json module, as a second opinion."""
     try:
         obj = json.loads(text) if text is not None else None
     except ValueError:
