@@ -16,7 +16,9 @@ def map_partitions(df: DataFrame, fn: Callable[[Iterator], Iterator], schema: st
     """Apply ``fn`` to each partition as an iterator of Arrow record batches.
 
     ``fn`` yields record batches matching ``schema``; it may keep state
-    across the batches of one partition.
+    across the batches of one partition.  It runs on the executors: define it
+    inside the calling function (it is then shipped by value) or in a module
+    installed on the executors.
     """
     return df.mapInArrow(fn, schema)
 

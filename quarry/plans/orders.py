@@ -359,24 +359,28 @@ def attach_random_score(orders: DataFrame, seed: int = 1, scale: float = 20.0) -
     return orders.withColumn("score", F.rand(seed) * F.lit(scale))
 
 
-def _square_batches(batches):
-    import pyarrow as pa
-    import pyarrow.compute as pc
+def price_square_pairs(orders: DataFrame) -> DataFrame:
+    """Per row: price, price squared and qty + 1, via a per-partition Arrow function.
+
+    The function is nested so that it travels to the executors by value and
+    needs nothing installed there but pyarrow.
+    """
 
-    for b in batches:
-        price = b.column("price")
-        qty = b.column("qty")
-        yield pa.RecordBatch.from_arrays(
-            [b.column("order_id"), price, pc.multiply(price, price), pc.add(qty, pa.scalar(1, pa.int32()))],
-            names=["order_id", "price", "price_sq", "qty_plus_one"],
-        )
+    def square_batches(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
+        for b in batches:
+            price = b.column("price")
+            qty = b.column("qty")
+            yield pa.RecordBatch.from_arrays(
+                [b.column("order_id"), price, pc.multiply(price, price), pc.add(qty, pa.scalar(1, pa.int32()))],
+                names=["order_id", "price", "price_sq", "qty_plus_one"],
+            )
 
-def price_square_pairs(orders: DataFrame) -> DataFrame:
-    """Per row: price, price squared and qty + 1, via a per-partition Arrow function."""
     return map_partitions(
         orders.select("order_id", "price", "qty"),
-        _square_batches,
+        square_batches,
         "order_id STRING, price DOUBLE, price_sq DOUBLE, qty_plus_one INT",
     )
 
