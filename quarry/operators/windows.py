@@ -78,3 +78,39 @@ def lag_lead(
     return df.withColumn(lag_name, F.lag(value, 1, lag_default).over(w)).withColumn(
         lead_name, F.lead(value, 1).over(w)
     )
+
+
+def group_row_number(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], name: str = "seq") -> DataFrame:
+    """1-based position of each row within its group of ``keys``, by ``order_by``.
+
+    Equal to ``row_number()`` over ``Window.partitionBy(keys).orderBy(order_by)``
+    (rows tied on every ordering column take consecutive numbers in some
+    order), but safe for a group that holds a large share of all rows: the
+    rows are range-partitioned on (keys, order_by), so a hot group is spread
+    over many tasks instead of one.  Each task's rows of a group get their
+    local positions; the rows of the same group in earlier partitions give
+    the offset, from an aggregate with one row per (partition, group).  The
+    sorted rows are checkpointed so every use sees the same partitions.
+    """
+    ordered = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order_by).withColumn(
+        "_grn_id", F.monotonically_increasing_id()
+    )
+    ordered = reliable_checkpoint(ordered)
+    part = F.shiftright(F.col("_grn_id"), 33)
+    local = F.col("_grn_id").bitwiseAND(F.lit((1 << 33) - 1))
+    stats = ordered.groupBy(part.alias("_grn_part"), *keys).agg(
+        F.count(F.lit(1)).alias("_grn_n"), F.min(local).alias("_grn_first")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_grn_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        F.col("_grn_part"), *[F.col(k).alias(f"_grn_k{i}") for i, k in enumerate(keys)], "_grn_first",
+        F.coalesce(F.sum("_grn_n").over(earlier), F.lit(0)).alias("_grn_off"),
+    )
+    cond = part == F.col("_grn_part")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_grn_k{i}"))
+    out = ordered.join(offsets, cond, "inner")
+    seq = F.col("_grn_off") + (local - F.col("_grn_first")) + 1
+    return out.withColumn(name, seq).drop(
+        "_grn_id", "_grn_part", "_grn_first", "_grn_off", *[f"_grn_k{i}" for i in range(len(keys))]
+    )

@@ -28,7 +28,7 @@ from quarry.functions.text import double_text
 from quarry.operators import aggregates as A
 from quarry.operators.dataflow import map_partitions
 from quarry.operators.joins import label_matches
-from quarry.operators.windows import gap_to_max, global_row_number, top_k_per_group
+from quarry.operators.windows import gap_to_max, global_row_number, group_row_number, top_k_per_group
 from quarry.session import scratch_path
 from quarry.sources.sorted_sets import FileSortedSets
 from quarry.sources.tables import read_table
@@ -205,12 +205,16 @@ FROM shop_orders GROUP BY member_id
 def shared_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (item, member) pairs of items bought by more than one member.
 
-    The join runs once: its pairs are deduplicated (partially in every task),
-    then a count over each item's pairs keeps the items with several members.
+    The pairs are deduplicated with partial aggregation; members per item
+    are counted by a second aggregate over the pairs (partial as well, so an
+    item bought by a large share of all members is not counted in one task),
+    and the qualifying items are semi-joined back, where adaptive execution
+    splits a hot item's partition.  The pairs are derived twice (two map-side
+    joins) rather than materialised.
     """
     pairs = joined_lines(orders, lines).where(F.col("item_id").isNotNull()).select("item_id", "member_id").distinct()
-    members = F.count(F.lit(1)).over(Window.partitionBy("item_id"))
-    return pairs.withColumn("_members", members).where(F.col("_members") > 1).drop("_members")
+    shared = pairs.groupBy("item_id").agg(F.count("member_id").alias("_members")).where(F.col("_members") > 1)
+    return pairs.join(shared.select("item_id"), "item_id", "left_semi")
 
 
 SHARED_ITEMS_SQL = f"""
@@ -223,16 +227,17 @@ WHERE item_id IN (SELECT item_id FROM p GROUP BY item_id HAVING count(DISTINCT m
 def repeat_purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Joined rows whose (member, item) occurs more than once, numbered per item by time.
 
-    The join runs once; a count over each (member, item) selects the repeats
-    and a row number over each item orders them.
+    Repeated (member, item) keys come from a partial count and are
+    semi-joined back; the numbering within each item uses
+    :func:`group_row_number`, so an item bought by a large share of all
+    members is numbered by many tasks, not one.
     """
     j = joined_lines(orders, lines).where(F.col("item_id").isNotNull())
-    repeats = F.count(F.lit(1)).over(Window.partitionBy("member_id", "item_id"))
-    kept = j.withColumn("_n", repeats).where(F.col("_n") > 1)
-    w = Window.partitionBy("item_id").orderBy("item_time", "order_id", "member_id")
-    return kept.select(
-        "item_id", "member_id", "order_id", "item_time", F.row_number().over(w).cast("int").alias("seq")
-    )
+    repeated = A.duplicate_keys(j, ["member_id", "item_id"], "_n").select("member_id", "item_id")
+    kept = j.join(repeated, ["member_id", "item_id"], "left_semi")
+    order = [F.col("item_time").asc(), F.col("order_id").asc(), F.col("member_id").asc()]
+    numbered = group_row_number(kept, ["item_id"], order, "seq")
+    return numbered.select("item_id", "member_id", "order_id", "item_time", F.col("seq").cast("int"))
 
 
 REPEAT_PURCHASES_SQL = f"""

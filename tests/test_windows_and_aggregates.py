@@ -105,3 +105,17 @@ def test_conditional_ratio_counts_null_as_no_match(spark):
     df = spark.createDataFrame([("u1", 120.0), ("u1", None), ("u2", 100.0)], "m STRING, p DOUBLE")
     got = {r.m: r.s for r in df.groupBy("m").agg(A.conditional_ratio(F.col("p") == 120.0).alias("s")).collect()}
     assert got == {"u1": 0.5, "u2": 0.0}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(0, 4)), max_size=80))
+def test_group_row_number_equals_partitioned_row_number(spark, rows):
+    from quarry.operators.windows import group_row_number
+
+    data = [(k, t, i) for i, (k, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k STRING, t INT, id INT").repartition(3)
+    order = [F.col("t").asc(), F.col("id").asc()]
+    got = {r.id: r.seq for r in group_row_number(df, ["k"], order).collect()}
+    w = Window.partitionBy("k").orderBy(*order)
+    want = {r.id: r.n for r in df.select("id", F.row_number().over(w).alias("n")).collect()}
+    assert got == want
