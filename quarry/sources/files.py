@@ -255,12 +255,18 @@ def compact_files(spark: SparkSession, source: str, target: str, fmt: str, n_fil
     return spark.read.schema(df.schema).format(fmt).load(target)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "append") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, cols: Sequence[str], mode: str = "append", writers: int | None = None
+) -> None:
     """Append ``df`` under ``col=value`` folders, one file per partition value per write.
 
-    Rows are first hash-partitioned by the partition columns, so each value
-    is written by exactly one task.  A very hot value makes one large file;
-    set ``maxRecordsPerFile`` on the writer where file size matters more than
-    the file count.
+    Rows are first hash-partitioned by the partition columns into
+    ``writers`` tasks (default: the session's shuffle partitions), so each
+    value is written by exactly one task and the folders are written in
+    parallel; the explicit count keeps adaptive execution from merging the
+    writer tasks of a small input into one.  A very hot value makes one large
+    file; set ``maxRecordsPerFile`` on the writer where file size matters
+    more than the file count.
     """
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    n = writers or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n, *cols).write.mode(mode).partitionBy(*cols).parquet(path)
