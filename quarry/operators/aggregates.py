@@ -142,6 +142,23 @@ def dispersion(c: Column | str, prefix: str = "") -> list[Column]:
     ]
 
 
+def time_dispersion(ts: Column | str, unit: str = "seconds", anchor: str | None = None, prefix: str = "") -> list[Column]:
+    """Aggregates: dispersion of a timestamp, in epoch seconds or in days.
+
+    ``unit="days"`` measures whole days before ``anchor`` (a date text,
+    default today) instead of seconds.
+    """
+    t = _col(ts)
+    if unit == "seconds":
+        x = F.unix_timestamp(t).cast("double")
+    elif unit == "days":
+        ref = F.to_date(F.lit(anchor)) if anchor else F.current_date()
+        x = F.datediff(ref, F.to_date(t)).cast("double")
+    else:
+        raise ValueError("unit must be 'seconds' or 'days'")
+    return dispersion(x, prefix)
+
+
 def conditional_ratio(cond: Column) -> Column:
     """Aggregate: rows where ``cond`` holds over all rows (NULL counts as false)."""
     return (F.count_if(F.coalesce(cond, F.lit(False))) / F.count(F.lit(1))).cast("double")

@@ -129,14 +129,18 @@ def range_join(
 
 
 def label_matches(
-    left: DataFrame, right: DataFrame, on: str, marker: str, label: str = "matched"
+    left: DataFrame, right: DataFrame, on: str, marker: str, label: str = "matched", distinct_right: bool = False
 ) -> DataFrame:
     """Left join that adds ``label`` = 1 for a row that found a match, else 0.
 
     ``marker`` is a right-side column that is never NULL on a real match (the
     right join key works); the label does not depend on other right columns
-    being NULL.  One output row per match, as a left join gives.
+    being NULL.  One output row per match, as a left join gives; with
+    ``distinct_right`` only the right keys are joined, once each, so every
+    left row appears exactly once with its label.
     """
+    if distinct_right:
+        right = right.select(on).distinct()
     r = right.withColumn("_lm_hit", F.lit(1))
     out = left.join(r, on, "left")
     return out.withColumn(label, F.coalesce(F.col("_lm_hit"), F.lit(0))).drop("_lm_hit")

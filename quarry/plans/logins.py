@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import epoch_seconds
 from quarry.functions.parsing import digits_to_long, parse_ipv4, strict_timestamp
-from quarry.operators.dataflow import partition_profile, rebalance, spread_rows
+from quarry.operators.dataflow import partition_profile, rebalance, spread_rows, with_row_id
 from quarry.operators.joins import range_join
 from quarry.session import scratch_path
 from quarry.sources import catalog
@@ -211,7 +211,7 @@ def quarantine_logins(logins: DataFrame, target: str) -> tuple[DataFrame, DataFr
 
 def assign_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Prepend a unique, non-negative 64-bit id (not consecutive) to every row."""
-    return df.select(F.monotonically_increasing_id().alias(name), "*")
+    return with_row_id(df, name)
 
 
 def login_table_rows(located: DataFrame) -> DataFrame:

@@ -150,3 +150,8 @@ def ingest_table(spark: SparkSession, source: DataFrame, table: str, location: s
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING parquet{loc}")
     insert_into(spark, source, table, overwrite=False)
     return spark.table(table)
+
+
+def preview_table(spark: SparkSession, name: str, n: int = 20) -> DataFrame:
+    """Up to ``n`` rows of a catalog table (any rows, as a quick look)."""
+    return spark.table(name).limit(n)

@@ -240,18 +240,23 @@ def _csv_field(value: str, sep: str) -> str:
     return value
 
 
-def compact_files(spark: SparkSession, source: str, target: str, fmt: str, n_files: int) -> DataFrame:
+def compact_files(
+    spark: SparkSession, source: str, target: str, fmt: str, n_files: int, balanced: bool = True
+) -> DataFrame:
     """Rewrite the files at ``source`` as exactly ``n_files`` files at ``target``.
 
-    A round-robin repartition to ``n_files`` (an explicit count, which the
-    adaptive planner keeps) balances rows across the output files.  The
-    source is never deleted; a target equal to the source is refused.
-    Returns the compacted data read back.
+    By default a round-robin repartition to ``n_files`` (an explicit count,
+    which the adaptive planner keeps) balances rows across the output files.
+    ``balanced=False`` merges input partitions without a shuffle
+    (``coalesce``): cheaper, but file sizes follow the input layout and the
+    count is at most ``n_files``.  The source is never deleted; a target
+    equal to the source is refused.  Returns the compacted data read back.
     """
     if same_location(spark, source, target):
         raise ValueError("target must differ from the source")
     df = spark.read.format(fmt).load(source)
-    df.repartition(n_files).write.mode("errorifexists").format(fmt).save(target)
+    merged = df.repartition(n_files) if balanced else df.coalesce(n_files)
+    merged.write.mode("errorifexists").format(fmt).save(target)
     return spark.read.schema(df.schema).format(fmt).load(target)
 
 

@@ -119,3 +119,29 @@ def test_frequency_index(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate("abcaac")], "id INT, category STRING")
     got = {r.category: r.idx for r in ml.frequency_index(df, df, "category", "idx").collect()}
     assert got == {"a": 0.0, "c": 1.0, "b": 2.0}
+
+
+def test_time_dispersion_in_days_before_an_anchor(spark):
+    df = spark.createDataFrame([("2017-10-01 18:12:47",), ("2017-10-02 18:12:47",), ("2017-10-03 18:12:47",)], "t STRING")
+    r = df.agg(*A.time_dispersion(F.to_timestamp("t"), unit="days", anchor="2017-10-10")).first()
+    assert math.isclose(r.stddev_pop, 0.816496580927726)
+    r = df.agg(*A.time_dispersion(F.to_timestamp("t"))).first()
+    assert math.isclose(r.stddev_samp, 86400.0)
+
+
+def test_label_matches_with_distinct_right_keys(spark):
+    from quarry.operators.joins import label_matches
+
+    left = spark.createDataFrame([("o1",), ("o3",)], "order_id STRING")
+    right = spark.createDataFrame([("o1", "a"), ("o1", "b")], "order_id STRING, item STRING")
+    got = sorted(tuple(r) for r in label_matches(left, right, "order_id", "order_id", distinct_right=True).collect())
+    assert got == [("o1", 1), ("o3", 0)]
+
+
+def test_coalesced_compaction(spark, tmp_path):
+    from quarry.sources import files
+
+    spark.range(100).repartition(10).write.parquet(str(tmp_path / "src"))
+    out = files.compact_files(spark, str(tmp_path / "src"), str(tmp_path / "dst"), "parquet", 3, balanced=False)
+    assert out.count() == 100
+    assert len(list((tmp_path / "dst").glob("*.parquet"))) == 3
