@@ -10,20 +10,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_string_list(text: Column | str, field: str) -> Column:
+def json_string_list(text: Column | str, field: str, missing_as_null: bool = False) -> Column:
     """A field that holds a string or an array of strings, always as ARRAY<STRING>.
 
     The text is parsed once as a VARIANT and the field's runtime type
     decides: a string gives ``[s]``, an array of strings (or an empty array)
     is returned as is, and anything else (JSON null, a missing field, another
-    type, invalid JSON, NULL text) gives ``[NULL]``.
+    type, invalid JSON, NULL text) gives ``[NULL]``, or NULL itself with
+    ``missing_as_null``.
     """
     value = F.try_variant_get(F.try_parse_json(_col(text)), f"$.{field}", "variant")
     kind = F.schema_of_variant(value)
     return (
         F.when(kind == "STRING", F.array(F.try_variant_get(value, "$", "string")))
         .when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(value, "$", "array<string>"))
-        .otherwise(F.array(F.lit(None).cast("string")))
+        .otherwise(F.lit(None).cast("array<string>") if missing_as_null else F.array(F.lit(None).cast("string")))
     )
 
 

@@ -314,19 +314,25 @@ FROM order_lines GROUP BY order_id, item_id
 """
 
 
-def salt_blank_keys(df: DataFrame, key: str, prefix: str = "nomid") -> DataFrame:
+def salt_blank_keys(df: DataFrame, key: str, prefix: str = "nomid", row_key: str | None = None) -> DataFrame:
     """Replace NULL or empty ``key`` values by distinct salted keys.
 
-    The suffix is the row's 64-bit id, zero-padded so that every salted key
-    is longer than the longest kept key: salted keys differ from each other
-    and from every kept key, whatever the data holds.  One scalar aggregate
-    (the longest kept key) is computed first.
+    The suffix is ``row_key``'s text when a unique row key column is given
+    (repeatable under any partitioning), else the row's 64-bit id.  It is
+    zero-padded so that every salted key is longer than the longest kept key:
+    salted keys differ from each other and from every kept key, whatever the
+    data holds.  One scalar aggregate (the longest kept key) is computed first.
     """
     c = F.col(key)
     blank = c.isNull() | (c == "")
     longest = df.where(~blank).agg(F.max(F.length(c))).first()[0] or 0
-    width = max(20, longest - len(prefix) + 1)
-    salted = F.concat(F.lit(prefix), F.lpad(F.monotonically_increasing_id().cast("string"), width, "0"))
+    suffix = F.col(row_key).cast("string") if row_key else F.monotonically_increasing_id().cast("string")
+    if row_key:
+        widest = df.agg(F.max(F.length(suffix))).first()[0] or 0
+        width = max(widest, longest - len(prefix) + 1)
+    else:
+        width = max(20, longest - len(prefix) + 1)
+    salted = F.concat(F.lit(prefix), F.lpad(suffix, width, "0"))
     return df.withColumn(key, F.when(blank, salted).otherwise(c))
 
 

@@ -38,14 +38,19 @@ def review_term_hashes(reviews: DataFrame, num_features: int = 1000) -> DataFram
     return ml.term_counts(reviews, "review_id", "text", num_features)
 
 
-def word_count(reviews: DataFrame) -> DataFrame:
+def word_count(reviews: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Case-sensitive counts of tokens split at line breaks and single spaces.
 
-    Tabs and punctuation stay inside tokens; empty tokens are dropped.  The
-    count is a partial aggregate, so frequent words are combined in every
-    task before the shuffle.
+    Tabs and punctuation stay inside tokens.  Empty tokens (from repeated
+    spaces) are dropped unless ``keep_empty``, which keeps leading and inner
+    empty tokens but not trailing ones, as ``String.split`` does.  The count
+    is a partial aggregate, so frequent words are combined in every task
+    before the shuffle.
     """
     lines = reviews.where(F.col("text").isNotNull()).select(F.explode(F.split("text", "\r\n|\n|\r")).alias("line"))
+    if keep_empty:
+        tokens = F.when(F.trim("line") == "", F.array()).otherwise(F.split(F.rtrim("line"), " "))
+        return lines.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     words = lines.select(F.explode(F.split("line", " ")).alias("word")).where(F.col("word") != "")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 

@@ -145,3 +145,24 @@ def test_coalesced_compaction(spark, tmp_path):
     out = files.compact_files(spark, str(tmp_path / "src"), str(tmp_path / "dst"), "parquet", 3, balanced=False)
     assert out.count() == 100
     assert len(list((tmp_path / "dst").glob("*.parquet"))) == 3
+
+
+def test_salt_with_a_row_key_is_repeatable(spark):
+    df = spark.createDataFrame([(1, None), (2, ""), (3, "o1")], "rid BIGINT, order_id STRING")
+    a = {r.rid: r.order_id for r in orders.salt_blank_keys(df, "order_id", row_key="rid").collect()}
+    b = {r.rid: r.order_id for r in orders.salt_blank_keys(df.repartition(2), "order_id", row_key="rid").collect()}
+    assert a == b and a[3] == "o1" and a[1] != a[2] and a[1].startswith("nomid")
+
+
+def test_word_count_keeping_empty_tokens(spark):
+    from quarry.plans import reviews
+
+    df = spark.createDataFrame([(" a  b ",), ("   ",)], "text STRING")
+    got = {r.word: r["count"] for r in reviews.word_count(df, keep_empty=True).collect()}
+    assert got == {"": 2, "a": 1, "b": 1}
+
+
+def test_json_list_missing_as_null(spark):
+    df = spark.createDataFrame([('{"x": 1}',), ('{"A": "s"}',)], "value STRING")
+    got = [r[0] for r in df.select(json_string_list("value", "A", missing_as_null=True)).collect()]
+    assert got == [None, ["s"]]
