@@ -61,9 +61,10 @@ def range_join(
     bound, or with no value between its bounds, contains nothing; a point
     inside two overlapping ranges gives two rows.
 
-    Plan: values are cut into bins of ``2**bin_bits`` (by default the median
-    range width, rounded down to a power of two, so a typical range touches
-    two or three bins).  A range is assigned to the finest bin level at which
+    Plan: values are cut into bins of ``2**bin_bits`` (by default the
+    geometric mean of the range widths, rounded down to a power of two, so a
+    typical range touches two or three bins and a few very wide ranges do not
+    inflate the bins of the others).  A range is assigned to the finest bin level at which
     it touches at most ``2**fanout_bits + 1`` bins and is exploded over those
     bins; coarser levels (each ``2**fanout_bits`` times wider) hold the wide
     ranges.  Each point gets one bin per level, so a (point, range) pair meets
@@ -74,7 +75,7 @@ def range_join(
     ``broadcast_max_rows`` the exploded ranges are broadcast and the large
     point side is joined where it lies, without a shuffle; otherwise both
     sides shuffle on (level, bin).  One small aggregate over the ranges
-    (their count and median width) is run to decide.
+    (their count and mean log width) is run to decide.
 
     ``value``, ``lo`` and ``hi`` must be integral columns holding values below
     ``2**value_bits``; all other columns of both sides are kept.
@@ -87,10 +88,10 @@ def range_join(
     first = F.col(lo).cast("bigint") + F.lit(lo_pad)
     last = F.col(hi).cast("bigint") - F.lit(hi_pad)
     valid = ranges.where(first.isNotNull() & last.isNotNull() & (first <= last))
-    stats = valid.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(last - first + 1, 0.5).alias("w")).first()
-    n_ranges, median_width = stats["n"], stats["w"]
+    stats = valid.agg(F.count(F.lit(1)).alias("n"), F.avg(F.log2(last - first + 1)).alias("log_w")).first()
+    n_ranges, log_width = stats["n"], stats["log_w"]
     if bin_bits is None:
-        bin_bits = min(max(int(median_width or 1).bit_length() - 1, 0), value_bits)
+        bin_bits = min(max(int(log_width or 0.0), 0), value_bits)
     levels = _bin_levels(bin_bits, fanout_bits, value_bits)
 
     def n_bins(bits: int) -> Column:

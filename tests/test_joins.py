@@ -87,7 +87,7 @@ def test_full_join_keep_empty(spark):
     points=st.lists(VALUES, max_size=30),
     ranges=st.lists(st.tuples(VALUES, VALUES), max_size=12),
 )
-def test_range_join_with_bins_from_median_width(spark, points, ranges):
+def test_range_join_with_bins_from_typical_width(spark, points, ranges):
     p = [(i, v) for i, v in enumerate(points)]
     r = [(j, lo, hi) for j, (lo, hi) in enumerate(ranges)]
     pdf = spark.createDataFrame(p, "pid INT, v BIGINT")
