@@ -88,3 +88,61 @@ def publish_to_redis(df: DataFrame, key: str, host: str, port: int = 6379, batch
         pipe.execute()
 
     one_score_per_member(df).where(F.col("member").isNotNull()).foreachPartition(write_partition)
+
+
+def group_keys(keys: list[str], groups: int) -> list[list[str]]:
+    """Split set keys into at most ``groups`` lists of near-equal length, in key order."""
+    keys = sorted(keys)
+    groups = max(1, min(groups, len(keys)))
+    size, extra = divmod(len(keys), groups)
+    out, start = [], 0
+    for i in range(groups):
+        end = start + size + (1 if i < extra else 0)
+        if end > start:
+            out.append(keys[start:end])
+        start = end
+    return out
+
+
+def register_redis_reader(spark: SparkSession) -> None:
+    """Register the ``redis_sorted_sets`` data source (needs the ``redis`` package on workers).
+
+    ``spark.read.format("redis_sorted_sets").option("host", h).option("pattern", "member_*").load()``
+    returns (member, score) of every sorted set whose key matches the glob;
+    the keys are listed once and split over ``partitions`` input partitions
+    (option, default 8), each read with ``ZSCAN`` by one task.
+    """
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+    class _Reader(DataSourceReader):
+        def __init__(self, options):
+            self.options = dict(options)
+
+        def _client(self):
+            import redis
+
+            return redis.Redis(host=self.options.get("host", "localhost"), port=int(self.options.get("port", 6379)))
+
+        def partitions(self):
+            keys = [k.decode("utf-8") for k in self._client().scan_iter(match=self.options.get("pattern", "*"))]
+            chunks = group_keys(keys, int(self.options.get("partitions", 8)))
+            return [InputPartition(chunk) for chunk in chunks] or [InputPartition([])]
+
+        def read(self, partition):
+            client = self._client()
+            for key in partition.value:
+                for member, score in client.zscan_iter(key):
+                    yield (member.decode("utf-8"), float(score))
+
+    class RedisSortedSets(DataSource):
+        @classmethod
+        def name(cls):
+            return "redis_sorted_sets"
+
+        def schema(self):
+            return SET_SCHEMA
+
+        def reader(self, schema):
+            return _Reader(self.options)
+
+    spark.dataSource.register(RedisSortedSets)

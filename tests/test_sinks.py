@@ -132,3 +132,24 @@ def test_inspect_table_lists_columns(spark, small_root):
     assert got == [("ip_start", "string"), ("ip_end", "string"), ("country", "string"), ("province", "string")]
     with pytest.raises(ValueError):
         catalog.inspect_table(spark, "no_such_table")
+
+
+def test_sorted_set_keys_are_split_evenly():
+    from quarry.sources.sorted_sets import group_keys
+
+    assert group_keys(["b", "a", "c", "d", "e"], 2) == [["a", "b", "c"], ["d", "e"]]
+    assert group_keys(["a"], 8) == [["a"]]
+    assert group_keys([], 3) == []
+
+
+def test_redis_reader_registers_and_needs_the_client(spark):
+    from quarry.sources.sorted_sets import register_redis_reader
+
+    register_redis_reader(spark)
+    df = spark.read.format("redis_sorted_sets").option("pattern", "member_*").load()
+    assert df.columns == ["member", "score"]
+    import importlib.util
+
+    if importlib.util.find_spec("redis") is None:
+        with pytest.raises(Exception, match="redis"):
+            df.collect()
