@@ -48,6 +48,7 @@ def strict_timestamp(c: str) -> Column:
 
 
 def is_strict_timestamp(c: str) -> Column:
+    """Whether the text is a strict ``yyyy-MM-dd HH:mm:ss`` instant."""
     return strict_timestamp(c).isNotNull()
 
 

@@ -118,12 +118,24 @@ def receiver_bills(table: DataFrame, nick: str) -> DataFrame:
 
 
 def chunked_fold_by_key_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per gift id, sender ids folded within each month (by id), then across months.
+
+    Reads the tables of the data set folder ``root``; see :func:`chunked_fold_by_key`.
+    """
     return chunked_fold_by_key(_bills(spark, root))
 
 
 def daily_volume_lag_lead_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily amount totals beside the previous (0.0 first) and next day's totals.
+
+    Reads the tables of the data set folder ``root``; see :func:`daily_volume_lag_lead`.
+    """
     return daily_volume_lag_lead(_bills(spark, root))
 
 
 def combine_global_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """One channel's order total beside one month's bill total, kept when a side is empty.
+
+    Reads the tables of the data set folder ``root``; see :func:`combine_global_totals`.
+    """
     return combine_global_totals(read_table(spark, root, "shop_orders"), _bills(spark, root))

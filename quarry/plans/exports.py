@@ -39,6 +39,7 @@ FROM order_lines
 
 
 def compact_login_files_job(spark: SparkSession, root: str, n_files: int = 4) -> DataFrame:
+    """Rewrite the login file as ``n_files`` balanced files and read them back."""
     return files.compact_files(
         spark, table_path(root, "login_log"), scratch_path(spark, "login-compacted"), "parquet", n_files
     )
@@ -48,6 +49,7 @@ COMPACT_LOGIN_FILES_SQL = "SELECT logtime, account_id, ip FROM login_log"
 
 
 def sql_over_parquet_path_job(spark: SparkSession, root: str) -> DataFrame:
+    """Address blocks per country, counted by SQL run straight on the Parquet path."""
     return files.query_files(
         spark, "parquet", table_path(root, "ip_blocks"),
         "SELECT country, count(*) AS blocks FROM {src} GROUP BY country",

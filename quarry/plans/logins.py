@@ -255,34 +255,66 @@ def _located(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geolocate_logins_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (valid login row, block strictly containing its address).
+
+    Reads the tables of the data set folder ``root``; see :func:`geolocate_logins`.
+    """
     return _located(spark, root)
 
 
 def daily_unique_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct accounts per (pt, province); pt is the first 10 characters of logtime.
+
+    Reads the tables of the data set folder ``root``; see :func:`daily_unique_accounts`.
+    """
     return daily_unique_accounts(_located(spark, root))
 
 
 def approx_daily_unique_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts per (pt, province), from HyperLogLog sketches.
+
+    Reads the tables of the data set folder ``root``; see :func:`approx_daily_unique_accounts`.
+    """
     return approx_daily_unique_accounts(_located(spark, root))
 
 
 def first_logins_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per province the ``n`` earliest distinct (account, logtime) pairs, as one wide row.
+
+    Reads the tables of the data set folder ``root``; see :func:`first_logins_wide`.
+    """
     return first_logins_wide(_located(spark, root))
 
 
 def province_daily_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts with the previous (0 for the first) and next reported day's count.
+
+    Reads the tables of the data set folder ``root``; see :func:`province_daily_trend`.
+    """
     return province_daily_trend(daily_unique_accounts(_located(spark, root)))
 
 
 def province_top_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with the top ``k`` login counts per province, ties kept (dense rank).
+
+    Reads the tables of the data set folder ``root``; see :func:`province_top_accounts`.
+    """
     return province_top_accounts(_located(spark, root))
 
 
 def login_time_dispersion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sample and population deviation and variance of login epoch seconds per account.
+
+    Reads the tables of the data set folder ``root``; see :func:`login_time_dispersion`.
+    """
     return login_time_dispersion(read_login_log(spark, root))
 
 
 def quarantine_malformed_logins_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split raw login rows into ``target/clean`` and ``target/quarantine``.
+
+    Reads the tables of the data set folder ``root``; see :func:`quarantine_logins`.
+    """
     _, rejected = quarantine_logins(read_login_log(spark, root), scratch_path(spark, "login-quarantine"))
     return rejected
 
@@ -298,6 +330,10 @@ def login_partition_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_row_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prepend a unique, non-negative 64-bit id (not consecutive) to every row.
+
+    Reads the tables of the data set folder ``root``; see :func:`assign_row_ids`.
+    """
     return assign_row_ids(read_login_log(spark, root))
 
 
@@ -308,11 +344,19 @@ def _fresh_table(spark: SparkSession, prefix: str) -> tuple[str, str]:
 
 
 def load_login_partitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Create the day-partitioned table if needed and replace the days present in ``located``.
+
+    Reads the tables of the data set folder ``root``; see :func:`load_login_partitions`.
+    """
     table, location = _fresh_table(spark, "login-days")
     return load_login_partitions(spark, _located(spark, root), table, location)
 
 
 def reload_one_login_day_job(spark: SparkSession, root: str, day: str = "2026-03-15") -> DataFrame:
+    """Create the day-partitioned table if needed and replace the days present in ``located``.
+
+    Reads the tables of the data set folder ``root``; see :func:`load_login_partitions`.
+    """
     table, location = _fresh_table(spark, "login-days")
     load_login_partitions(spark, _located(spark, root), table, location)
     return reload_login_day(spark, read_login_log(spark, root), read_ip_blocks(spark, root), table, day)

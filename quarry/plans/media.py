@@ -148,32 +148,60 @@ def year_at_least(year: int):
 
 
 def media_genres_normalized_job(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON genre field as a list whether it holds a string or an array; lang as text.
+
+    Reads the tables of the data set folder ``root``; see :func:`media_genres_normalized`.
+    """
     return media_genres_normalized(_docs(spark, root))
 
 
 def flatten_tag_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per media type, all tags of its documents in one list (NULL lists skipped).
+
+    Reads the tables of the data set folder ``root``; see :func:`flatten_tag_lists`.
+    """
     return flatten_tag_lists(_docs(spark, root))
 
 
 def tag_membership_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each tag (in order, repeats kept), 1 if it equals some attribute value, else 0.
+
+    Reads the tables of the data set folder ``root``; see :func:`tag_membership`.
+    """
     return tag_membership(_docs(spark, root))
 
 
 def explode_tags_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per tag element with its 0-based position.
+
+    Reads the tables of the data set folder ``root``; see :func:`explode_tags`.
+    """
     return explode_tags(_docs(spark, root))
 
 
 def doc_attribute_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's attributes as a map, looked up by key, plus the key count.
+
+    Reads the tables of the data set folder ``root``; see :func:`doc_attribute_lookup`.
+    """
     return doc_attribute_lookup(_docs(spark, root))
 
 
 def index_media_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-index media rows into ``store``; returns (index state, rejected rows).
+
+    Reads the tables of the data set folder ``root``; see :func:`index_media_documents`.
+    """
     store = FileDocumentStore(spark, scratch_path(spark, "media-index"))
     state, _ = index_media_documents(_docs(spark, root), store)
     return state
 
 
 def read_media_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-index media rows into ``store``; returns (index state, rejected rows).
+
+    Reads the tables of the data set folder ``root``; see :func:`index_media_documents`.
+    """
     store = FileDocumentStore(spark, scratch_path(spark, "media-index"))
     index_media_documents(_docs(spark, root), store)
     return store.read(year_at_least(2000)).select("index", "doc_id", "doc")

@@ -286,6 +286,7 @@ GROUP BY c.m_code, c.label
 
 
 def distinct_member_codes(orders: DataFrame) -> DataFrame:
+    """The distinct (member, merchant code) pairs; a NULL code is one value."""
     return orders.select("member_id", "m_code").distinct()
 
 
@@ -293,6 +294,7 @@ DISTINCT_MEMBER_CODES_SQL = "SELECT DISTINCT member_id, m_code FROM shop_orders"
 
 
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
+    """Order ids (NULL and '' each one group) found on more than one row, with counts."""
     return A.duplicate_keys(orders, ["order_id"], "cnt")
 
 
@@ -538,6 +540,7 @@ FROM shop_orders
 
 
 def brand_price_stats(lines: DataFrame) -> DataFrame:
+    """Per brand: highest and average price, summed quantity and line count."""
     return lines.groupBy("brand").agg(
         F.max("price").alias("max_price"),
         F.avg("price").alias("avg_price"),
@@ -554,6 +557,7 @@ FROM order_lines GROUP BY brand
 
 
 def orders_per_member_code(orders: DataFrame) -> DataFrame:
+    """Rows and priced rows per (member, merchant code)."""
     return orders.groupBy("member_id", "m_code").agg(
         F.count(F.lit(1)).alias("orders"), F.count("price").alias("priced")
     )
@@ -576,6 +580,7 @@ FROM shop_orders GROUP BY member_id
 
 
 def member_positive_flag(orders: DataFrame) -> DataFrame:
+    """Per member, price and quantity sums and a flag for both being positive."""
     sums = orders.groupBy("member_id").agg(
         F.sum("price").alias("price_sum"), F.sum("qty").cast("bigint").alias("qty_sum")
     )
@@ -590,6 +595,7 @@ FROM shop_orders GROUP BY member_id
 
 
 def sum_with_null_groups(lines: DataFrame) -> DataFrame:
+    """Per brand quantity sums: NULL when no quantity is known, and with NULL read as 0."""
     return lines.groupBy("brand").agg(
         F.sum("quantity").cast("bigint").alias("qty_sum"),
         F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("bigint").alias("qty_sum_filled"),
@@ -603,6 +609,7 @@ FROM order_lines GROUP BY brand
 
 
 def member_spend_dispersion(orders: DataFrame) -> DataFrame:
+    """Per member mean price with sample and population deviation and variance."""
     return orders.groupBy("member_id").agg(F.avg("price").alias("mean_price"), *A.dispersion("price"))
 
 
@@ -614,6 +621,7 @@ FROM shop_orders GROUP BY member_id
 
 
 def member_price_geomean(orders: DataFrame) -> DataFrame:
+    """Per member geometric mean of the order prices (see :func:`geometric_mean`)."""
     return orders.groupBy("member_id").agg(A.geometric_mean("price").alias("gm"))
 
 
@@ -692,138 +700,274 @@ FROM shop_orders GROUP BY member_id
 
 
 def member_item_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, item ids bought (duplicates kept) by item_time, then item_id.
+
+    Reads the tables of the data set folder ``root``; see :func:`member_item_lists`.
+    """
     return member_item_lists(_orders(spark, root), _lines(spark, root))
 
 
 def member_order_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, every order as a (order_time, order_id, price) struct, sorted.
+
+    Reads the tables of the data set folder ``root``; see :func:`member_order_history`.
+    """
     return member_order_history(_orders(spark, root))
 
 
 def order_aligned_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, item, price and quantity lists whose positions are the same line.
+
+    Reads the tables of the data set folder ``root``; see :func:`order_aligned_lists`.
+    """
     return order_aligned_lists(_lines(spark, root))
 
 
 def member_item_sets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, the sorted set of distinct [order_id, item_id] pairs.
+
+    Reads the tables of the data set folder ``root``; see :func:`member_item_sets`.
+    """
     return member_item_sets(_orders(spark, root), _lines(spark, root))
 
 
 def order_item_string_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, non-NULL item ids sorted and joined by ','; all NULL gives ''.
+
+    Reads the tables of the data set folder ``root``; see :func:`order_item_string`.
+    """
     return order_item_string(_lines(spark, root))
 
 
 def order_item_prefixed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per order, item ids and brands each written as ``|v1|v2`` (NULL as ``null``).
+
+    Reads the tables of the data set folder ``root``; see :func:`order_item_prefixed`.
+    """
     return order_item_prefixed(_lines(spark, root))
 
 
 def render_order_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, ``[order_id,price]`` texts ordered by id then price, joined by ','.
+
+    Reads the tables of the data set folder ``root``; see :func:`render_order_pairs`.
+    """
     return render_order_pairs(_orders(spark, root))
 
 
 def order_price_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per (member, order id), the non-NULL prices recorded, sorted ascending.
+
+    Reads the tables of the data set folder ``root``; see :func:`order_price_lists`.
+    """
     return order_price_lists(_orders(spark, root))
 
 
 def member_order_tuples_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, [order_id, m_code, price text] arrays ordered by those fields.
+
+    Reads the tables of the data set folder ``root``; see :func:`member_order_tuples`.
+    """
     return member_order_tuples(_orders(spark, root))
 
 
 def shared_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (item, member) pairs of items bought by more than one member.
+
+    Reads the tables of the data set folder ``root``; see :func:`shared_items`.
+    """
     return shared_items(_orders(spark, root), _lines(spark, root))
 
 
 def repeat_purchases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Joined rows whose (member, item) occurs more than once, numbered per item by time.
+
+    Reads the tables of the data set folder ``root``; see :func:`repeat_purchases`.
+    """
     return repeat_purchases(_orders(spark, root), _lines(spark, root))
 
 
 def order_item_match_flags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row left-joined to its lines, with matched = 1 or 0.
+
+    Reads the tables of the data set folder ``root``; see :func:`order_item_match_flags`.
+    """
     return order_item_match_flags(_orders(spark, root), _lines(spark, root))
 
 
 def inline_lookup_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per code of a literal lookup table (inner join, broadcast lookup).
+
+    Reads the tables of the data set folder ``root``; see :func:`inline_lookup_join`.
+    """
     return inline_lookup_join(spark, _orders(spark, root))
 
 
 def distinct_member_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct (member, merchant code) pairs; a NULL code is one value.
+
+    Reads the tables of the data set folder ``root``; see :func:`distinct_member_codes`.
+    """
     return distinct_member_codes(_orders(spark, root))
 
 
 def duplicate_order_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids (NULL and '' each one group) found on more than one row, with counts.
+
+    Reads the tables of the data set folder ``root``; see :func:`duplicate_order_ids`.
+    """
     return duplicate_order_ids(_orders(spark, root))
 
 
 def collapse_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (order, item): quantities summed, price maxed, lines counted.
+
+    Reads the tables of the data set folder ``root``; see :func:`collapse_order_lines`.
+    """
     return collapse_order_lines(_lines(spark, root))
 
 
 def salt_blank_order_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace NULL or empty ``key`` values by distinct salted keys.
+
+    Reads the tables of the data set folder ``root``; see :func:`salt_blank_keys`.
+    """
     return salt_blank_keys(_orders(spark, root), "order_id")
 
 
 def conform_orders_schema_job(spark: SparkSession, root: str) -> DataFrame:
+    """Re-type columns to the schema in ``ddl``; values that do not fit become NULL.
+
+    Reads the tables of the data set folder ``root``; see :func:`conform_schema`.
+    """
     return conform_schema(_orders(spark, root), ORDERS_DDL)
 
 
 def attach_random_score_job(spark: SparkSession, root: str) -> DataFrame:
+    """Adds ``score``, uniform in [0, scale) from a seeded generator.
+
+    Reads the tables of the data set folder ``root``; see :func:`attach_random_score`.
+    """
     return attach_random_score(_orders(spark, root))
 
 
 def price_square_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per row: price, price squared and qty + 1, via a per-partition Arrow function.
+
+    Reads the tables of the data set folder ``root``; see :func:`price_square_pairs`.
+    """
     return price_square_pairs(_orders(spark, root))
 
 
 def rank_tiers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rank members by total spend over the whole table and label tiers by rank share.
+
+    Reads the tables of the data set folder ``root``; see :func:`rank_tiers`.
+    """
     return rank_tiers(_orders(spark, root))
 
 
 def top_spenders_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` members with the highest total, by total desc then member id.
+
+    Reads the tables of the data set folder ``root``; see :func:`top_spenders`.
+    """
     return top_spenders(_orders(spark, root))
 
 
 def top_brand_items_job(spark: SparkSession, root: str) -> DataFrame:
+    """Items whose revenue is among the ``k`` highest distinct revenues of their brand.
+
+    Reads the tables of the data set folder ``root``; see :func:`top_brand_items`.
+    """
     return top_brand_items(_lines(spark, root))
 
 
 def item_gap_to_brand_max_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's revenue and its shortfall against the brand's best item.
+
+    Reads the tables of the data set folder ``root``; see :func:`item_gap_to_brand_max`.
+    """
     return item_gap_to_brand_max(_lines(spark, root))
 
 
 def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """One pass over all orders: sums, extremes, row and priced counts.
+
+    Reads the tables of the data set folder ``root``; see :func:`order_totals`.
+    """
     return order_totals(_orders(spark, root))
 
 
 def brand_price_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: highest and average price, summed quantity and line count.
+
+    Reads the tables of the data set folder ``root``; see :func:`brand_price_stats`.
+    """
     return brand_price_stats(_lines(spark, root))
 
 
 def orders_per_member_code_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and priced rows per (member, merchant code).
+
+    Reads the tables of the data set folder ``root``; see :func:`orders_per_member_code`.
+    """
     return orders_per_member_code(_orders(spark, root))
 
 
 def member_price_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each member's rows whose price equals ``price`` exactly.
+
+    Reads the tables of the data set folder ``root``; see :func:`member_price_share`.
+    """
     return member_price_share(_orders(spark, root))
 
 
 def member_positive_flag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, price and quantity sums and a flag for both being positive.
+
+    Reads the tables of the data set folder ``root``; see :func:`member_positive_flag`.
+    """
     return member_positive_flag(_orders(spark, root))
 
 
 def sum_with_null_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand quantity sums: NULL when no quantity is known, and with NULL read as 0.
+
+    Reads the tables of the data set folder ``root``; see :func:`sum_with_null_groups`.
+    """
     return sum_with_null_groups(_lines(spark, root))
 
 
 def member_spend_dispersion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per member mean price with sample and population deviation and variance.
+
+    Reads the tables of the data set folder ``root``; see :func:`member_spend_dispersion`.
+    """
     return member_spend_dispersion(_orders(spark, root))
 
 
 def member_price_geomean_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per member geometric mean of the order prices (see :func:`geometric_mean`).
+
+    Reads the tables of the data set folder ``root``; see :func:`member_price_geomean`.
+    """
     return member_price_geomean(_orders(spark, root))
 
 
 def daily_volume_spine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Full outer join of a calendar of days with one channel's daily order volume.
+
+    Reads the tables of the data set folder ``root``; see :func:`daily_volume_spine`.
+    """
     return daily_volume_spine(spark, _orders(spark, root))
 
 
 def date_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Largest and smallest day gap between consecutive orders over all members.
+
+    Reads the tables of the data set folder ``root``; see :func:`date_gaps`.
+    """
     return date_gaps(_orders(spark, root))
 
 

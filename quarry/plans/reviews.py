@@ -23,6 +23,7 @@ def _reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_tokens(reviews: DataFrame) -> DataFrame:
+    """Per review, its lower-cased text split at every single white-space character."""
     return reviews.select("review_id", ml.tokens("text").alias("tokens"))
 
 
@@ -35,6 +36,7 @@ FROM review_texts
 
 
 def review_term_hashes(reviews: DataFrame, num_features: int = 1000) -> DataFrame:
+    """Per review, hashed term counts in ``num_features`` buckets (one row per used bucket)."""
     return ml.term_counts(reviews, "review_id", "text", num_features)
 
 
@@ -91,6 +93,7 @@ def score_reviews(reviews: DataFrame, model_path: str) -> DataFrame:
 
 
 def review_chi_square(reviews: DataFrame) -> DataFrame:
+    """Independence tests of the review label against rating and channel."""
     rows = reviews.where(F.col("label").isNotNull() & F.col("rating").isNotNull())
     return ml.chi_square_rows(rows, ["rating", "channel"], "label")
 
@@ -99,18 +102,34 @@ def review_chi_square(reviews: DataFrame) -> DataFrame:
 
 
 def review_tokens_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per review, its lower-cased text split at every single white-space character.
+
+    Reads the tables of the data set folder ``root``; see :func:`review_tokens`.
+    """
     return review_tokens(_reviews(spark, root))
 
 
 def review_term_hashes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per review, hashed term counts in ``num_features`` buckets (one row per used bucket).
+
+    Reads the tables of the data set folder ``root``; see :func:`review_term_hashes`.
+    """
     return review_term_hashes(_reviews(spark, root))
 
 
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Case-sensitive counts of tokens split at line breaks and single spaces.
+
+    Reads the tables of the data set folder ``root``; see :func:`word_count`.
+    """
     return word_count(_reviews(spark, root))
 
 
 def train_text_classifier_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on labelled reviews, persist, reload, and score the unlabelled ones.
+
+    Reads the tables of the data set folder ``root``; see :func:`train_text_classifier`.
+    """
     model_path, pipeline_path = model_paths(spark, root)
     return train_text_classifier(_reviews(spark, root), model_path, pipeline_path)
 
@@ -126,10 +145,15 @@ def score_reviews_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_chi_square_job(spark: SparkSession, root: str) -> DataFrame:
+    """Independence tests of the review label against rating and channel.
+
+    Reads the tables of the data set folder ``root``; see :func:`review_chi_square`.
+    """
     return review_chi_square(_reviews(spark, root))
 
 
 def line_feature_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson and Spearman correlations of price, quantity and discount over complete order lines."""
     lines = read_table(spark, root, "order_lines").where(
         F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("discount").isNotNull()
     )
@@ -138,6 +162,7 @@ def line_feature_correlation_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_order_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant codes indexed by frequency among app orders, applied to all orders (unseen codes dropped)."""
     orders = read_table(spark, root, "shop_orders")
     fit_on = orders.where((F.col("channel") == "app") & F.col("m_code").isNotNull())
     out = ml.frequency_index(fit_on, orders, "m_code", "m_code_index", "skip")
@@ -145,6 +170,7 @@ def index_order_codes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_all_string_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant code and channel of every order indexed by descending frequency."""
     orders = read_table(spark, root, "shop_orders")
     out = ml.index_columns(orders, ["m_code", "channel"], "keep")
     return out.select("order_id", "m_code_index", "channel_index")

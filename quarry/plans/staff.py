@@ -79,15 +79,27 @@ SELECT empid, name, dept, age, salary, cr_date FROM r WHERE rn = 1
 
 
 def incremental_merge_staff_job(spark: SparkSession, root: str) -> DataFrame:
+    """Staff rows changed since ``since`` merged into the snapshot, latest change winning.
+
+    Reads the tables of the data set folder ``root``; see :func:`merge_staff`.
+    """
     merged = merge_staff(_base(spark, root), read_table(spark, root, "staff_delta"))
     return write_snapshot(merged, scratch_path(spark, "staff-snapshot"))
 
 
 def name_predicate_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows matching each name predicate, showing NULL and empty-string behaviour.
+
+    Reads the tables of the data set folder ``root``; see :func:`name_predicate_counts`.
+    """
     return name_predicate_counts(_base(spark, root))
 
 
 def name_length_adult_job(spark: SparkSession, root: str) -> DataFrame:
+    """Name length and adulthood per employee, through the SQL functions.
+
+    Reads the tables of the data set folder ``root``; see :func:`name_length_adult`.
+    """
     return name_length_adult(spark, _base(spark, root))
 
 

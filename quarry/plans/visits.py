@@ -81,16 +81,32 @@ SELECT s.site, r.referrer FROM s FULL OUTER JOIN r ON s.site <> r.referrer
 
 
 def new_visitors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users counted on the UTC day of their first visit (any site).
+
+    Reads the tables of the data set folder ``root``; see :func:`new_visitors`.
+    """
     return new_visitors(_visits(spark, root))
 
 
 def new_visitors_per_site_job(spark: SparkSession, root: str) -> DataFrame:
+    """Users counted on the first UTC day they visit each site.
+
+    Reads the tables of the data set folder ``root``; see :func:`new_visitors_per_site`.
+    """
     return new_visitors_per_site(_visits(spark, root))
 
 
 def write_partitioned_visits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Append page views under site/year/month/day folders, one file per folder per write.
+
+    Reads the tables of the data set folder ``root``; see :func:`archive_visits`.
+    """
     return archive_visits(_visits(spark, root), scratch_path(spark, "visit-archive"))
 
 
 def site_pairs_not_equal_job(spark: SparkSession, root: str) -> DataFrame:
+    """Full outer join of distinct sites with distinct referrers on inequality.
+
+    Reads the tables of the data set folder ``root``; see :func:`site_pairs_not_equal`.
+    """
     return site_pairs_not_equal(_visits(spark, root))

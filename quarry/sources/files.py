@@ -26,6 +26,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs_path(spark, path)
     return fs.exists(p)
 
@@ -36,6 +37,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 
 def same_location(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two paths name the same location once qualified."""
     return _qualified(spark, a) == _qualified(spark, b)
 
 
@@ -148,6 +150,7 @@ def as_text_columns(df: DataFrame) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Parquet, refusing a target that holds one of the inputs."""
     _guard_target(df.sparkSession, df, path)
     df.write.mode(mode).parquet(path)
 

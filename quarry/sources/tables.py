@@ -15,6 +15,7 @@ IP_BLOCKS_SCHEMA = "ip_start STRING, ip_end STRING, country STRING, province STR
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` in the data set folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -27,8 +28,10 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str | None = N
 
 
 def read_login_log(spark: SparkSession, root: str) -> DataFrame:
+    """Raw login lines, every column text."""
     return read_table(spark, root, "login_log", LOGIN_LOG_SCHEMA)
 
 
 def read_ip_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw address blocks, every column text."""
     return read_table(spark, root, "ip_blocks", IP_BLOCKS_SCHEMA)
