@@ -29,17 +29,37 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for inputs of many terabytes on a large cluster: many initial
+# shuffle partitions that adaptive execution coalesces to about 256 MiB each,
+# 256 MiB scan splits, and broadcasts capped at 64 MiB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(
     app_name: str = "quarry",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
-    """Create or reuse a session with the settings above."""
+    """Create or reuse a session with the settings above.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF` for very large inputs;
+    ``shuffle_partitions`` and ``conf`` override both sets.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if cluster:
+        settings.update(CLUSTER_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
