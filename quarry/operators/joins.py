@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension side that may be broadcast to every task.  About 100
-# bytes per row, so the bound keeps a broadcast well under 100 MiB.
-BROADCAST_MAX_ROWS = 1_000_000
+# Rows of a dimension side that may be broadcast to every task.  At about
+# 100 bytes per row the bound keeps a broadcast near 50 MiB.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
