@@ -62,19 +62,35 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv(spark: SparkSession, path: str, header: bool = True, mode: str = "DROPMALFORMED", sep: str = ",") -> DataFrame:
-    """CSV with every column as text (header names, else ``_c0``..).
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    header: bool = True,
+    mode: str = "DROPMALFORMED",
+    sep: str = ",",
+    schema: str | None = None,
+    keep_empty_strings: bool = False,
+) -> DataFrame:
+    """CSV with every column as text (header names, else ``_c0``..), or typed by ``schema``.
 
     With ``DROPMALFORMED`` the reader's column pruning is switched off, so
-    the rows dropped do not depend on which columns a query reads.
+    the rows dropped do not depend on which columns a query reads.  With
+    ``keep_empty_strings`` a quoted empty field stays ``''`` and only an
+    unquoted empty field is NULL (by default both are NULL).
     """
-    return (
+    reader = (
         spark.read.option("header", header)
         .option("mode", mode)
         .option("sep", sep)
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("columnPruning", mode.upper() != "DROPMALFORMED")
-        .csv(path)
     )
+    if keep_empty_strings:
+        reader = reader.option("nullValue", "\u0000")
+    if schema:
+        reader = reader.schema(ddl_schema(spark, schema))
+    return reader.csv(path)
 
 
 def ddl_schema(spark: SparkSession, ddl: str) -> StructType:
