@@ -209,8 +209,8 @@ def shared_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     are counted by a second aggregate over the pairs (partial as well, so an
     item bought by a large share of all members is not counted in one task),
     and the qualifying items are semi-joined back, where adaptive execution
-    splits a hot item's partition.  The pairs are derived twice (two map-side
-    joins) rather than materialised.
+    splits a hot item's partition.  Both branches read the same shuffle of
+    the pairs: the final plan reuses that exchange, so the join runs once.
     """
     pairs = joined_lines(orders, lines).where(F.col("item_id").isNotNull()).select("item_id", "member_id").distinct()
     shared = pairs.groupBy("item_id").agg(F.count("member_id").alias("_members")).where(F.col("_members") > 1)
