@@ -119,3 +119,36 @@ def test_group_row_number_equals_partitioned_row_number(spark, rows):
     w = Window.partitionBy("k").orderBy(*order)
     want = {r.id: r.n for r in df.select("id", F.row_number().over(w).alias("n")).collect()}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.sampled_from(["m1", "m2", "m3"]), st.integers(0, 99)), max_size=30))
+def test_two_level_fold_equals_python_fold(spark, rows):
+    data = [(k, m, i, v) for i, (k, m, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k STRING, m STRING, id INT, v INT").repartition(3)
+    got = {r.k: r.folded for r in A.combine_by_key(df, "k", "v", "m", "id").collect()}
+    want = {}
+    for k in {r[0] for r in data}:
+        chunks = []
+        for m in sorted({r[1] for r in data if r[0] == k}):
+            vals = [str(r[3]) for r in sorted(data, key=lambda r: r[2]) if r[0] == k and r[1] == m]
+            chunks.append(vals[0] + "_" + "".join("@" + v for v in vals[1:]))
+        want[k] = "$".join(chunks)
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.floats(min_value=-50, max_value=50, allow_nan=False)), max_size=12))
+def test_geometric_mean_equals_python(spark, xs):
+    df = spark.createDataFrame([(x,) for x in xs], "x DOUBLE")
+    got = df.agg(A.geometric_mean("x")).first()[0]
+    vals = [x for x in xs if x is not None]
+    if not vals:
+        assert got is None
+    elif any(x == 0 for x in vals):
+        assert got == 0.0
+    elif sum(1 for x in vals if x < 0) % 2 == 1:
+        assert math.isnan(got)
+    else:
+        want = math.exp(sum(math.log(abs(x)) for x in vals) / len(vals))
+        assert math.isclose(got, want, rel_tol=1e-9)
