@@ -152,3 +152,29 @@ def test_geometric_mean_equals_python(spark, xs):
     else:
         want = math.exp(sum(math.log(abs(x)) for x in vals) / len(vals))
         assert math.isclose(got, want, rel_tol=1e-9)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["g1", "g2", None]), st.integers(0, 5)), max_size=40))
+def test_top_k_with_ties_equals_python(spark, rows):
+    data = [(g, v, i) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g STRING, v INT, id INT").repartition(3)
+    got = sorted(r.id for r in top_k_per_group(df, ["g"], [F.col("v").desc()], 2).collect())
+    want = []
+    for g in {r[0] for r in data}:
+        top = sorted({r[1] for r in data if r[0] == g}, reverse=True)[:2]
+        want += [r[2] for r in data if r[0] == g and r[1] in top]
+    assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 9)), max_size=30))
+def test_latest_row_equals_python(spark, rows):
+    df = spark.createDataFrame(rows, "k STRING, ver INT, payload INT").repartition(3)
+    got = {r.k: (r.ver, r.payload) for r in A.latest_row(df, ["k"], [F.col("ver").isNotNull(), F.col("ver")]).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        want[k] = max(((r[1] is not None, r[1] if r[1] is not None else -1, r[2]) for r in mine))
+        want[k] = (want[k][1] if want[k][0] else None, want[k][2])
+    assert got == want
