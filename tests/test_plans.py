@@ -74,3 +74,12 @@ def test_global_row_number_plan_avoids_single_partition_sort(spark, small_root):
 
     ranked = global_row_number(totals, [F.col("total").desc(), F.col("member_id")])
     assert "SinglePartition" not in plan_of(ranked).split("BroadcastExchange")[0]
+
+
+def test_spread_only_small_inputs(spark, small_root):
+    from quarry.operators.dataflow import spread_rows
+
+    raw = spark.read.parquet(f"{small_root}/login_log.parquet")
+    assert "RoundRobinPartitioning" in plan_of(spread_rows(raw, min_partitions=4))
+    assert "Exchange" not in plan_of(spread_rows(raw, min_partitions=4, max_bytes=0))
+    assert "Exchange" not in plan_of(spread_rows(raw, min_partitions=1))
