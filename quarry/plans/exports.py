@@ -14,7 +14,7 @@ def export_single_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """Orders as exactly one CSV file with one header line, read back as text."""
     folder = scratch_path(spark, "orders-csv")
     target = f"{folder}/orders.csv"
-    files.write_single_csv(read_table(spark, root, "shop_orders"), target, f"{folder}/_staging")
+    files.write_single_csv(read_table(spark, root, "shop_orders"), target)
     return files.read_csv_text(spark, target)
 
 

@@ -208,20 +208,24 @@ def read_csv_text(spark: SparkSession, path: str, sep: str = ",", header: bool =
     )
 
 
-def write_single_csv(df: DataFrame, target_file: str, staging: str, sep: str = ",") -> str:
+def write_single_csv(df: DataFrame, target_file: str, sep: str = ",") -> str:
     """Write exactly one CSV file with one header line at ``target_file``.
 
-    The rows are written in parallel as header-less parts into ``staging``
-    (a new folder); then the header and the parts, in order, are streamed
-    into the target through the Hadoop ``FileSystem`` of the JVM, holding one
-    copy buffer at a time (no rows pass through Python or a single task).
-    The input is never deleted; the staging parts are removed after the copy
-    (they were made by this call).
+    The rows are written in parallel as header-less parts into a new staging
+    folder beside the target (named after it, with a random suffix); then
+    the header and the parts, in order, are streamed into the target through
+    the Hadoop ``FileSystem`` of the JVM, holding one copy buffer at a time
+    (no rows pass through Python or a single task).  The input is never
+    deleted; the staging folder, made by this call, is removed after the copy.
     """
+    import uuid
+
     spark = df.sparkSession
     _guard_target(spark, df, target_file)
     if path_exists(spark, target_file):
         raise ValueError(f"{target_file} exists")
+    parent, _, name = target_file.rstrip("/").rpartition("/")
+    staging = f"{parent}/_{name}.parts-{uuid.uuid4().hex[:12]}"
     text = as_text_columns(df)
     (
         text.write.mode("errorifexists")

@@ -22,7 +22,7 @@ def test_single_csv_is_one_file_with_one_header(spark, tmp_path):
     rows = [("o1", "a,b", 1.5), ("o2", 'say "hi"', None), ("o3", "two\nlines", 1e7), ("", " pad ", 0.0005), (None, None, 2.0)]
     df = spark.createDataFrame(rows, "id STRING, note STRING, price DOUBLE").repartition(3)
     target = tmp_path / "out" / "orders.csv"
-    files.write_single_csv(df, str(target), str(tmp_path / "staging"))
+    files.write_single_csv(df, str(target))
     data = [p for p in (tmp_path / "out").iterdir() if not p.name.startswith((".", "_"))]
     assert data == [target]
     text = target.read_text(encoding="utf-8")
@@ -32,7 +32,7 @@ def test_single_csv_is_one_file_with_one_header(spark, tmp_path):
     assert got == sorted([("o1", "a,b", "1.5"), ("o2", 'say "hi"', None), ("o3", "two\nlines", "10000000.0"),
                           ("", " pad ", "0.0005"), (None, None, "2.0")], key=repr)
     with pytest.raises(ValueError):
-        files.write_single_csv(df, str(target), str(tmp_path / "staging2"))
+        files.write_single_csv(df, str(target))
 
 
 def test_csv_parts_each_have_a_header(spark, tmp_path):
