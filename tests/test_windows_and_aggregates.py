@@ -178,3 +178,22 @@ def test_latest_row_equals_python(spark, rows):
         want[k] = max(((r[1] is not None, r[1] if r[1] is not None else -1, r[2]) for r in mine))
         want[k] = (want[k][1] if want[k][0] else None, want[k][2])
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["o1", "o2"]), st.one_of(st.none(), st.sampled_from(["i1", "i2", "i3"])), st.integers(0, 3)), max_size=25))
+def test_string_aggregates_equal_python(spark, rows):
+    df = spark.createDataFrame(rows, "o STRING, item STRING, t INT").repartition(3)
+    out = df.groupBy("o").agg(
+        A.string_agg("item", ",", ["item"]).alias("plain"),
+        A.prefixed_string_agg("item", "|", ["t", "item"]).alias("prefixed"),
+    )
+    got = {r.o: (r.plain, r.prefixed) for r in out.collect()}
+    want = {}
+    for o in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == o]
+        plain = ",".join(sorted(r[1] for r in mine if r[1] is not None))
+        ordered = sorted(mine, key=lambda r: (r[2], r[1] is not None, r[1] or ""))
+        prefixed = "".join("|" + (r[1] if r[1] is not None else "null") for r in ordered)
+        want[o] = (plain, prefixed)
+    assert got == want
