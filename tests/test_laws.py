@@ -115,3 +115,23 @@ def test_member_scores_come_from_matching_sets(spark, small_root):
     members = spark.read.parquet(f"{small_root}/shop_orders.parquet").select("member_id").distinct().count()
     assert scores.columns == ["member", "score"]
     assert scores.count() >= members
+
+
+def test_salted_keys_never_collide_with_kept_keys(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.one_of(st.none(), st.just(""), st.sampled_from(["o1", "nomid", "nomid0", "nomid" + "0" * 20, "nomid" + "0" * 25 + "1"]))
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(keys, max_size=20))
+    def check(ids):
+        df = spark.createDataFrame([(i, k) for i, k in enumerate(ids)], "rid INT, order_id STRING").repartition(2)
+        out = {r.rid: r.order_id for r in orders.salt_blank_keys(df, "order_id").collect()}
+        kept = {k for k in ids if k}
+        salted = [out[i] for i, k in enumerate(ids) if not k]
+        assert len(set(salted)) == len(salted)
+        assert not (set(salted) & kept)
+        assert all(out[i] == k for i, k in enumerate(ids) if k)
+
+    check()
