@@ -153,3 +153,12 @@ def test_redis_reader_registers_and_needs_the_client(spark):
     if importlib.util.find_spec("redis") is None:
         with pytest.raises(Exception, match="redis"):
             df.collect()
+
+
+def test_keyed_table_write_replaces_earlier_content(spark, tmp_path):
+    first = spark.createDataFrame([("u1", 1, "a/b/c"), ("u9", 1, "q/r/s")], "uuid STRING, ts BIGINT, partitionpath STRING")
+    second = spark.createDataFrame([("u2", 4, "a/b/c")], "uuid STRING, ts BIGINT, partitionpath STRING")
+    path = str(tmp_path / "t")
+    write_keyed_table(first, path, "uuid", "ts", "partitionpath")
+    out = write_keyed_table(second, path, "uuid", "ts", "partitionpath")
+    assert [tuple(r) for r in out.collect()] == [("u2", 4, "a/b/c")]
