@@ -50,6 +50,11 @@ def test_classifier_persists_and_scores_well(spark, odd_root, tmp_path):
     again = {r.review_id: r.probability for r in reviews.score_reviews(df, model_path).collect()}
     first = {r.review_id: r.probability for r in scored.collect()}
     assert again == first
+    from pyspark.ml import Pipeline
+
+    stages = Pipeline.load(pipeline_path).getStages()
+    assert [type(s).__name__ for s in stages] == ["Tokenizer", "HashingTF", "LogisticRegression"]
+    reviews.train_text_classifier(df, model_path, pipeline_path)
 
 
 def test_correlations_have_six_rows(spark, small_root):
