@@ -32,3 +32,11 @@ def test_ingest_appends(spark, small_root, tmp_path):
     assert once == staff.count() and twice == 2 * once
     assert catalog.preview_table(spark, "staff_ingest_twice", 5).count() == 5
     spark.sql("DROP TABLE staff_ingest_twice")
+
+
+def test_command_line_runner_writes_the_job_result(spark, small_root, tmp_path):
+    from quarry.__main__ import main
+
+    out = tmp_path / "daily"
+    main(["plans.logins:daily_unique_accounts_job", small_root, str(out)])
+    assert spark.read.parquet(str(out)).count() == spark.read.parquet(str(out)).select("pt", "province").distinct().count() > 0
