@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.host_rules import MEASURES, apply_host_rules
+from quarry.llm.language import identify_languages, learn_dictionaries
 from quarry.llm.packing import pack_documents
+from quarry.llm.quality import score_quality
 from quarry.llm.token_files import checksum_token_files, write_token_files
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
@@ -38,3 +41,32 @@ def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """All documents in windows of 4096 tokens, one row per piece, without the ids."""
     return pack_documents(read_table(spark, root, "documents"), word_tokenizer(), END_OF_TEXT, 4096, with_ids=False)
+
+
+def _fold(folds: int):
+    """A document's fold, from the CRC-32 of its id's text."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from three of four folds.
+
+    The best language is returned however narrow its margin; ``accepted``
+    tells whether the margin suffices.
+    """
+    docs = read_table(spark, root, "documents")
+    found = identify_languages(docs, learn_dictionaries(docs.filter(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def host_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Rule measures and verdict of every document, judged with its host."""
+    found = apply_host_rules(read_table(spark, root, "documents"))
+    return found.select("doc_id", *MEASURES, "base_failed", "kept", "soft_failed", "failure_rate", "poor_host")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of four of five folds."""
+    labels = read_table(spark, root, "labels").filter(_fold(5) != 0)
+    scored = score_quality(read_table(spark, root, "documents"), labels)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
