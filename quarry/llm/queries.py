@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.host_rules import MEASURES, apply_host_rules
+from quarry.llm.host_rules import MEASURES, apply_host_rules, split_words
+from quarry.llm.katz import score_texts
 from quarry.llm.language import identify_languages, learn_dictionaries
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import score_quality
+from quarry.llm.repeated_spans import remove_repeated_spans
 from quarry.llm.token_files import checksum_token_files, write_token_files
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
@@ -70,3 +72,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").filter(_fold(5) != 0)
     scored = score_quality(read_table(spark, root, "documents"), labels)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_spans_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many repeated passages take away, and a digest of the rest."""
+    found = remove_repeated_spans(read_table(spark, root, "documents"))
+    kept = F.array_join(split_words(F.col("text")), " ")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learnt from nine of ten folds."""
+    found = score_texts(read_table(spark, root, "documents"), _fold(10) != 0)
+    return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
