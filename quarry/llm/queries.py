@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from quarry.llm.host_rules import MEASURES, apply_host_rules, split_words
 from quarry.llm.katz import score_texts
 from quarry.llm.language import identify_languages, learn_dictionaries
+from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import score_quality
 from quarry.llm.repeated_spans import remove_repeated_spans
 from quarry.llm.token_files import checksum_token_files, write_token_files
+from quarry.llm.vectors import find_near_vectors
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -85,3 +87,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document, learnt from nine of ten folds."""
     found = score_texts(read_table(spark, root, "documents"), _fold(10) != 0)
     return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by links of at least 85 percent shared shingles."""
+    return find_near_duplicates(read_table(spark, root, "documents"), percent=85)
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings grouped by links of cosine 0.95 or more."""
+    return find_near_vectors(read_table(spark, root, "embeddings"))
