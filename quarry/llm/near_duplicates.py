@@ -5,7 +5,8 @@ are represented by one of them.  Representatives that agree in all six values
 of any of twenty bands of MinHash signatures are compared batch by batch: a
 pair is dropped as soon as its agreement so far leaves the wanted similarity
 less likely than a chosen miss probability.  What survives is compared by its
-full sets.
+full sets: first the likeliest links that join all others, then every pair
+that is still in different groups.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(VALUES):
                 key = mix(key + values.reshape(-1, BANDS, VALUES)[:, :, k])
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * BANDS, pa.int32()), pa.array(key.ravel().view(np.int64)))
-            short = pa.array([row.tobytes() for row in values.astype(np.uint16)], pa.binary())
+            short = pa.array([row.tobytes() for row in values.astype(np.uint8)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), *prints, short, bands], names=["id", "n_shingles", "print1", "print2", "signature", "bands"])
 
 
@@ -106,44 +107,45 @@ def _survivors(values: np.ndarray, left: np.ndarray, right: np.ndarray, fewest:
     return left, right, matches
 
 
-def _without_detours(left: np.ndarray, right: np.ndarray, matches: np.ndarray, n: int) -> np.ndarray:
-    """Which pairs to check: those of nearly equal sets only as far as they join something new."""
-    sure = matches >= BANDS * VALUES - 2
-    keep, parent = ~sure, np.arange(n)
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    for k in np.flatnonzero(sure).tolist():
-        a, b = root(left[k]), root(right[k])
+def _joining(left: np.ndarray, right: np.ndarray, matches: np.ndarray, n: int) -> np.ndarray:
+    """Of pairs among ``n`` rows, those that join something new when the most alike come first."""
+    parent, keep = list(range(n)), []
+    for k in np.argsort(-matches, kind="stable").tolist():
+        a, b = int(left[k]), int(right[k])
+        while parent[a] != a:
+            parent[a] = a = parent[parent[a]]
+        while parent[b] != b:
+            parent[b] = b = parent[parent[b]]
         if a != b:
-            parent[max(a, b)] = min(a, b)
-            keep[k] = True
-    tops = np.array([root(x) for x in range(n)])
-    return keep & (sure | (tops[left] != tops[right]))
+            parent[a] = b
+            keep.append(k)
+    return np.array(keep, np.int64)
+
 
+def _pairs(similarity: float, miss: float, joining: bool):
+    """Compares the rows of each bucket whose groups differ; ``joining`` keeps a spanning forest of the pairs."""
 
-def _pairs(similarity: float, miss: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fewest = fewest_matches(similarity, miss)
         for table, bounds in whole_groups(batches, "key"):
-            ids, band, tile, within = (table.column(c).to_numpy() for c in ("rep", "band", "tile", "within"))
-            values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
+            ids, group, band, tile, within = (table.column(c).to_numpy() for c in ("rep", "group", "band", "tile", "within"))
+            values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                found = []
                 for at in range(a, b, 256):
-                    to = min(at + 256, b)
-                    i, j = np.triu_indices(b - at, 1, b - at)
-                    near = i < to - at
-                    i, j = i[near] + at, j[near] + at
-                    meet = (tile[i] != tile[j]) | within[i]
+                    i, j = np.divmod(np.arange(min(256, b - at) * (b - at)), b - at)
+                    later = i < j
+                    i, j = i[later] + at, j[later] + at
+                    meet = (group[i] != group[j]) & ((tile[i] != tile[j]) | within[i])
                     i, j, matches = _survivors(values, i[meet], j[meet], fewest)
                     first = (values[i] == values[j]).reshape(-1, BANDS, VALUES).all(axis=2).argmax(axis=1) == band[i]
-                    i, j, matches = i[first], j[first], matches[first]
-                    if len(i):
-                        keep = _without_detours(i - a, j - a, matches, b - a)
-                        yield pa.RecordBatch.from_arrays([pa.array(ids[i[keep]]), pa.array(ids[j[keep]])], names=["a", "b"])
+                    found.append((i[first], j[first], matches[first]))
+                i, j, matches = (np.concatenate(x) for x in zip(*found, strict=True))
+                if joining and len(i):
+                    keep = _joining(i - a, j - a, matches, b - a)
+                    i, j = i[keep], j[keep]
+                if len(i):
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], names=["a", "b"])
 
     return compare
 
@@ -178,13 +180,24 @@ def find_near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-3,
     prints = ["print1", "print2", "n_shingles"]
     sets = features.filter("n_shingles > 0").groupBy(*prints).agg(F.min("id").alias("rep"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     sets = reliable_checkpoint(sets)
-    banded = sets.select("rep", F.posexplode("bands").alias("band", "key"))
-    met = tiled(banded, "key", "rep").join(sets.select(F.col("rep").alias("name"), "signature"), F.col("rep") == F.col("name")).drop("name")
-    pairs = met.repartition("key").sortWithinPartitions("key").mapInArrow(_pairs(percent / 100, miss), "a LONG, b LONG").distinct()
-    texts = lambda side: rows.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-    placed = pairs.join(texts("a"), F.col("a") == F.col("id_a")).join(texts("b"), F.col("b") == F.col("id_b"))
-    links = placed.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a LONG, b LONG")
-    joined = connected_components(links)
+    named = sets.select(F.col("rep").alias("name"), "signature")
+    met = reliable_checkpoint(tiled(sets.select("rep", F.posexplode("bands").alias("band", "key")), "key", "rep"))
+    near = met.select(F.col("rep").alias("near")).distinct()
+    texts = reliable_checkpoint(rows.join(near, F.col("id") == F.col("near")).select("id", "text"))
+
+    def links(grouped: DataFrame, joining: bool) -> DataFrame:
+        """Confirmed links between rows of ``grouped`` that are in different groups."""
+        signed = grouped.join(named, F.col("rep") == F.col("name")).drop("name")
+        pairs = signed.repartition("key").sortWithinPartitions("key").mapInArrow(_pairs(percent / 100, miss, joining), "a LONG, b LONG").distinct()
+        side = lambda x: texts.select(F.col("id").alias(f"id_{x}"), F.col("text").alias(f"text_{x}"))
+        placed = pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b"))
+        return reliable_checkpoint(placed.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a LONG, b LONG"))
+
+    # The likeliest links first: most of what they join needs no further pairs.
+    likely = links(met.withColumn("group", F.col("rep")), joining=True)
+    so_far = connected_components(likely)
+    rest = met.join(so_far, F.col("rep") == F.col("id"), "left").withColumn("group", F.coalesce("component", "rep")).drop("id", "component")
+    joined = connected_components(likely.union(links(rest, joining=False)))
     members = features.select("id", *prints).join(sets.select(*[F.col(p).alias(f"of_{p}") for p in prints], "rep"), [F.col(p) == F.col(f"of_{p}") for p in prints], "left")
     grouped = members.join(joined.withColumnRenamed("id", "node"), F.col("rep") == F.col("node"), "left")
     component = F.coalesce("component", "rep", "id")
