@@ -22,6 +22,8 @@ from quarry.llm.shipping import ship_package
 UNDETERMINED = "und"
 LEVEL = 3
 CHUNK_BYTES = 1 << 14
+# Fewer bytes are too little evidence to hold a narrow margin against a text.
+MARGIN_BYTES = 200
 _LETTER = re.compile(r"[^\W\d_]")
 PREDICTION = "id LONG, lang_pred STRING, score DOUBLE, accepted BOOLEAN"
 
@@ -68,7 +70,7 @@ class Classifier:
         chunks = [data[at : at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)]
         sizes = sorted((sum(len(c.compress(x)) for x in chunks), lang) for lang, c in self.compressors.items())
         margin = 1.0 if len(sizes) == 1 else 1 - sizes[0][0] / sizes[1][0]
-        return sizes[0][1], margin, margin >= self.min_margin
+        return sizes[0][1], margin, margin >= self.min_margin or len(data) < MARGIN_BYTES
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -19,6 +19,7 @@ from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import score_quality
 from quarry.llm.repeated_spans import remove_repeated_spans
+from quarry.llm.segmentations import sample_segmentations
 from quarry.llm.token_files import checksum_token_files, write_token_files
 from quarry.llm.vectors import find_near_vectors
 from quarry.session import scratch_path
@@ -97,3 +98,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """All embeddings grouped by links of cosine 0.95 or more."""
     return find_near_vectors(read_table(spark, root, "embeddings"))
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Four random segmentations of every conversation turn, to vary what fine-tuning sees."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sample_segmentations(read_table(spark, root, "conversations"), model, key_cols=("conv_id", "turn"))
