@@ -30,6 +30,11 @@ def date_parts(ts: Column | str, names: tuple[str, str, str] = ("year", "month",
     return [F.year(c).alias(names[0]), F.month(c).alias(names[1]), F.dayofmonth(c).alias(names[2])]
 
 
+def utc_day(ts: Column | str) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def day_diff(end: Column | str, start: Column | str) -> Column:
     """Whole days from ``start`` to ``end`` (dates, timestamps or date text); NULL when either is NULL."""
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))

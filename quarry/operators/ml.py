@@ -31,10 +31,11 @@ def tokens(text: Column | str) -> Column:
     """Lower-cased text split at every single white-space character.
 
     Adjacent white space gives empty tokens; trailing empty tokens are
-    removed; NULL text gives NULL.
+    removed, so text of white space only has none; NULL text gives NULL.
     """
     t = F.lower(F.col(text) if isinstance(text, str) else text)
-    return F.split(F.regexp_replace(t, _WS + "+$", ""), _WS, -1)
+    trimmed = F.regexp_replace(t, _WS + "+\\z", "")
+    return F.when((trimmed == "") & (t != ""), F.array().cast("array<string>")).otherwise(F.split(trimmed, _WS, -1))
 
 
 def term_counts(df: DataFrame, id_col: str, text_col: str, num_features: int = 1000) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_day
 from quarry.functions.text import double_text
 from quarry.operators.aggregates import combine_by_key
 from quarry.operators.joins import full_join_keep_empty
@@ -45,7 +46,7 @@ def daily_volume_lag_lead(bills: DataFrame) -> DataFrame:
     The unpartitioned window runs over one row per day, after the
     aggregation, so its input is bounded by the calendar.
     """
-    daily = bills.groupBy(F.to_date("created_at").alias("day")).agg(F.sum("amount").alias("volume"))
+    daily = bills.groupBy(utc_day("created_at").alias("day")).agg(F.sum("amount").alias("volume"))
     return lag_lead(daily, "volume", ["day"], lag_default=0.0, lag_name="prev_volume", lead_name="next_volume")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_day
 from quarry.functions.dates import date_parts
 from quarry.operators.joins import full_theta_join
 from quarry.session import scratch_path
@@ -22,7 +23,7 @@ def new_visitors(visits: DataFrame) -> DataFrame:
     First day per user is a ``min`` aggregate, combined in every task before
     the shuffle, so the very active user costs one row per task.
     """
-    first = visits.groupBy("user_id").agg(F.min(F.to_date("visit_time")).alias("day"))
+    first = visits.groupBy("user_id").agg(F.min(utc_day("visit_time")).alias("day"))
     return first.groupBy("day").agg(F.count(F.lit(1)).alias("new_visitors"))
 
 
@@ -34,7 +35,7 @@ SELECT day, count(*) AS new_visitors FROM f GROUP BY day
 
 def new_visitors_per_site(visits: DataFrame) -> DataFrame:
     """Users counted on the first UTC day they visit each site."""
-    first = visits.groupBy("site", "user_id").agg(F.min(F.to_date("visit_time")).alias("day"))
+    first = visits.groupBy("site", "user_id").agg(F.min(utc_day("visit_time")).alias("day"))
     return first.groupBy("site", "day").agg(F.count(F.lit(1)).alias("new_visitors"))
 
 

@@ -100,7 +100,7 @@ def read_kafka_records(
     servers: str,
     topic_pattern: str,
     starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int = 100_000,
+    max_offsets_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Topic records from Kafka, subscribed by pattern (needs the Kafka connector)."""
@@ -109,8 +109,9 @@ def read_kafka_records(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribePattern", topic_pattern)
         .option("startingOffsets", starting_offsets)
-        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()

@@ -81,3 +81,29 @@ def test_staff_sql_functions(spark):
     register_staff_functions(spark)
     got = spark.sql("SELECT name_len('héllo wörld'), name_len(''), name_len(NULL), is_adult(18), is_adult(17), is_adult(NULL)").collect()[0]
     assert tuple(got) == (11, 0, None, True, False, None)
+
+
+def test_a_trailing_newline_is_not_a_strict_timestamp(spark):
+    from quarry.functions.parsing import is_strict_timestamp
+
+    rows = spark.createDataFrame([("2026-03-01 10:00:00",), ("2026-03-01 10:00:00\n",)], "t STRING")
+    assert [r[0] for r in rows.select(is_strict_timestamp("t")).collect()] == [True, False]
+
+
+def test_text_of_white_space_has_no_tokens(spark):
+    from quarry.operators.ml import tokens
+
+    rows = spark.createDataFrame([("   ",), ("",), ("A b ",), (None,)], "t STRING")
+    assert [r[0] for r in rows.select(tokens("t")).collect()] == [[], [""], ["a", "b"], None]
+
+
+def test_utc_day_ignores_the_session_zone(spark):
+    from quarry.functions.dates import utc_day
+
+    rows = spark.sql("SELECT timestamp_seconds(86400 * 10 - 1) AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        assert str(rows.select(utc_day("t")).first()[0]) == "1970-01-10"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -105,7 +105,7 @@ def test_review_tokens_follow_whitespace_rule(spark, odd_root):
             assert got[r.review_id] is None
             continue
         parts = re.split(r"[ \t\n\x0b\f\r]", r.text.lower())
-        while len(parts) > 1 and parts[-1] == "":
+        while r.text and parts and parts[-1] == "":
             parts.pop()
         assert got[r.review_id] == parts
 
