@@ -3,10 +3,15 @@
 All ways to cut a text into pieces form a lattice; a segmentation's
 probability is the normalised product of its pieces' weights.  Adding Gumbel
 noise to every segmentation's log probability and taking the k largest is
-sampling k of them without replacement.  The noise is drawn top down: a node
-knows the largest noisy value below it, and its branches are drawn so that
-their maximum is just that.  That makes the value an exact bound, so a
-best-first search meets the k largest without listing the rest.
+sampling k of them without replacement.
+
+The largest noisy value of a set of segmentations depends on the set's total
+probability only, and which member holds it is an ordinary draw from the set.
+So a best-first search keeps sets with their largest values.  It takes the
+best set, draws the member that holds the value, and splits what is left by the
+first piece that differs from that member.  The new sets' values are drawn
+below the one just taken, so the values are exact bounds and the search meets
+the k largest without listing the rest.
 """
 
 from __future__ import annotations
@@ -14,16 +19,29 @@ from __future__ import annotations
 import heapq
 import math
 import random
+import re
 import zlib
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.shipping import ship_package
 
+SPACE = "▁"
+# Longer words are rare, and would fill the memory that keeps the lattices of words.
+KEPT_WORD = 32
+KEPT_WORDS = 1 << 17
+
+
+def _log_sum(values: Sequence[float]) -> float:
+    top = max(values, default=-math.inf)
+    return top if top == -math.inf else top + math.log(sum(math.exp(v - top) for v in values))
 
 
 class Segmenter:
@@ -42,23 +60,46 @@ class Segmenter:
         usable = [i for i in range(m.get_piece_size()) if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
         usable.sort(key=lambda i: -m.get_score(i))
         self.pieces = {m.id_to_piece(i): ((i,), -sharpness * math.log(rank + 2)) for rank, i in enumerate(usable)}
-        self.longest = max(map(len, self.pieces))
+        self.starts = {piece[:n] for piece in self.pieces for n in range(1, len(piece) + 1)}
         self.byte = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.rarest = -sharpness * math.log(len(usable) + 2)
+        # Where no piece runs on into the next word, each word has a lattice of its own.
+        apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
+        self.parts = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else r"(?s:.+)")
+        self.known: dict[str, list] = {}
 
-    def _lattice(self, text: str) -> tuple[list, list[float]]:
-        """Pieces that start at each place as (ids, weight, end), and the log of all ways from there on."""
-        edges, rest = [[] for _ in text], [0.0] * (len(text) + 1)
-        for at in range(len(text) - 1, -1, -1):
-            found = [(*piece, at + n) for n in range(1, min(self.longest, len(text) - at) + 1) if (piece := self.pieces.get(text[at : at + n]))]
-            if not any(end == at + 1 for _, _, end in found):
-                data = text[at].encode("utf-8", "replace")
+    def _lattice(self, word: str) -> list[tuple[list[tuple], list[float]]]:
+        """For each place in a word: the pieces that may follow, and their running probability.
+
+        A piece is (ids, length, log probability, log probability of all others).
+        """
+        if word in self.known:
+            return self.known[word]
+        nodes, rest = [], [0.0] * (len(word) + 1)
+        for at in range(len(word) - 1, -1, -1):
+            found, end = [], at + 1
+            while end <= len(word) and (piece := word[at:end]) in self.starts:
+                if piece in self.pieces:
+                    found.append((*self.pieces[piece], end))
+                end += 1
+            if not found or found[0][2] != at + 1:
+                data = word[at].encode("utf-8", "replace")
                 found.append((tuple(self.byte[b] for b in data), self.rarest * len(data), at + 1))
             ways = [weight + rest[end] for _, weight, end in found]
             top = max(ways)
-            rest[at] = top + math.log(sum(math.exp(w - top) for w in ways))
-            edges[at] = found
-        return edges, rest
+            shares = [math.exp(way - top) for way in ways]
+            total = sum(shares)
+            rest[at] = top + math.log(total)
+            pieces = []
+            for i, (ids, _, end) in enumerate(found):
+                # Subtracting a large share would lose the digits of a small rest.
+                other = total - shares[i] if 2 * shares[i] < total else sum(shares[:i] + shares[i + 1 :])
+                pieces.append((ids, end - at, ways[i] - rest[at], math.log(other / total) if other else -math.inf))
+            nodes.append((pieces, [share / total for share in accumulate(shares[:-1])]))
+        nodes.reverse()
+        if len(word) <= KEPT_WORD and len(self.known) < KEPT_WORDS:
+            self.known[word] = nodes
+        return nodes
 
     def sample(self, text: str | None, k: int, key: str) -> list[tuple[list[int], float, float]]:
         """Up to ``k`` distinct segmentations as (ids, log probability, probability of being among them).
@@ -67,37 +108,40 @@ class Segmenter:
         Fewer are returned where the text has no more; each is then certain
         to be among them.  An empty or null text has the empty one only.
         """
-        text = "▁" + text.replace(" ", "▁") if text else ""
-        edges, rest = self._lattice(text)
-        draw = random.Random(zlib.crc32(key.encode()))
-        noise = lambda: -math.log(-math.log(draw.random() or 5e-324))
-        heap, count, found = [(-noise(), 0, 0, 0.0, None)], 1, []
-        while heap and len(found) <= k:
-            bound, _, at, log_prob, path = heapq.heappop(heap)
-            if at == len(text):
-                found.append((path, log_prob, -bound))
-                continue
-            below = [log_prob + weight + rest[end] - rest[at] for _, weight, end in edges[at]]
-            noisy = [p + noise() for p in below]
-            top = max(noisy)
-            for (ids, _, end), p, value in zip(edges[at], below, noisy, strict=True):
-                if value == top:
-                    value = -bound
-                else:  # moved so that the largest is the node's own value
-                    v = -bound - value + math.log(-math.expm1(value - top))
-                    value = -bound - max(v, 0.0) - math.log1p(math.exp(-abs(v)))
-                heapq.heappush(heap, (-value, count, end, p, (path, ids)))
-                count += 1
+        if not text:
+            return [([], 0.0, 1.0)]
+        nodes = [node for word in self.parts.findall(SPACE + text.replace(" ", SPACE)) for node in self._lattice(word)]
+        seed = zlib.crc32(key.encode())
+        noise, pick = np.random.default_rng(seed), random.Random(seed).random
+        # A set: its largest value, a number against ties, a member outside it, how many
+        # pieces it shares with that one, and the pieces that may not come next.
+        sets, count, found = [(-noise.gumbel(), 0, [], 0, [])], 1, []
+        while sets and len(found) <= k:
+            bound, _, path, shared, barred = heapq.heappop(sets)
+            path = path[:shared]
+            at = sum(piece[1] for piece in path)
+            open_pieces = [piece for piece in nodes[at][0] if piece not in barred]
+            chosen = pick() * sum(math.exp(piece[2]) for piece in open_pieces)
+            nth = bisect(list(accumulate(math.exp(piece[2]) for piece in open_pieces))[:-1], chosen)
+            path.append(open_pieces.pop(nth))
+            at += path[-1][1]
+            while at < len(nodes):
+                pieces, running = nodes[at]
+                piece = pieces[bisect(running, pick())] if running else pieces[0]
+                path.append(piece)
+                at += piece[1]
+            upto = np.cumsum([0.0, *(piece[2] for piece in path)])
+            found.append((path, float(upto[-1]), -bound))
+            left = upto[shared:-1] + [_log_sum([piece[2] for piece in open_pieces]), *(piece[3] for piece in path[shared + 1 :])]
+            values = np.logaddexp(bound, -(left + noise.gumbel(size=len(left))))
+            # No more than k + 1 sets are ever taken.
+            for nth in np.argsort(values, kind="stable")[: k + 1].tolist():
+                if left[nth] > -math.inf:
+                    taken = [path[shared + nth]]
+                    heapq.heappush(sets, (float(values[nth]), count, path, shared + nth, taken if nth else barred + taken))
+                    count += 1
         threshold = found[k][2] if len(found) > k else None
-        return [(self._ids(path), p, 1.0 if threshold is None else -math.expm1(-math.exp(min(p - threshold, 50.0)))) for path, p, _ in found[:k]]
-
-    @staticmethod
-    def _ids(path: tuple | None) -> list[int]:
-        parts = []
-        while path:
-            path, ids = path
-            parts.append(ids)
-        return [i for ids in reversed(parts) for i in ids]
+        return [([i for piece in path for i in piece[0]], p, 1.0 if threshold is None else -math.expm1(-math.exp(min(p - threshold, 50.0)))) for path, p, _ in found[:k]]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text that any of its segmentations spells."""

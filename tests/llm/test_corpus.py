@@ -112,6 +112,11 @@ def test_samples_are_distinct_and_spell_the_text():
         assert found == own.sample(text, 4, "key")
     whole = own.sample("abc", 99, "key")
     assert abs(sum(np.exp(p) for _, p, _ in whole) - 1) < 1e-9
+    # Over many keys, first samples follow the probabilities, and 1 / inclusion weights count every segmentation once.
+    drawn = [own.sample("abc", 2, f"key {i}") for i in range(4000)]
+    likeliest, p, _ = max(whole, key=lambda s: s[1])
+    assert abs(np.mean([found[0][0] == likeliest for found in drawn]) - np.exp(p)) < 0.03
+    assert abs(np.mean([sum(np.exp(p) / q for _, p, q in found) for found in drawn]) - 1) < 0.03
 
 
 def test_every_row_gets_a_verdict_and_empty_tables_work(spark, docs):
