@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from quarry.llm.shipping import ship_package
 
 SPACE = "▁"
-# Longer words are rare, and would fill the memory that keeps the lattices of words.
+# Bounds on the words whose lattices a worker keeps, and on their length.
 KEPT_WORD = 32
-KEPT_WORDS = 1 << 17
+KEPT_WORDS = 1 << 14
 
 
 def _log_sum(values: Sequence[float]) -> float:
@@ -97,7 +97,9 @@ class Segmenter:
                 pieces.append((ids, end - at, ways[i] - rest[at], math.log(other / total) if other else -math.inf))
             nodes.append((pieces, [share / total for share in accumulate(shares[:-1])]))
         nodes.reverse()
-        if len(word) <= KEPT_WORD and len(self.known) < KEPT_WORDS:
+        if len(word) <= KEPT_WORD:
+            if len(self.known) >= KEPT_WORDS:
+                self.known.clear()
             self.known[word] = nodes
         return nodes
 
