@@ -135,10 +135,16 @@ def routed_documents(docs: DataFrame, prefix: str = "media-") -> tuple[DataFrame
 
 
 def index_media_documents(docs: DataFrame, store: FileDocumentStore, batch: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Bulk-index media rows into ``store``; returns (index state, rejected rows)."""
+    """Bulk-index media rows into ``store``; returns (index state, this batch's rejected rows).
+
+    Rejected rows are written next to the store, in a folder per batch that a
+    repeated batch replaces.
+    """
     routed, rejects = routed_documents(docs)
     store.write(routed, batch)
-    return store.read(), rejects
+    folder = f"{store.root}-rejected/batch={int(batch)}"
+    rejects.write.mode("overwrite").parquet(folder)
+    return store.read(), docs.sparkSession.read.schema(docs.schema).parquet(folder)
 
 
 def year_at_least(year: int):

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans.media import routed_documents
+from quarry.plans.media import index_media_documents
 from quarry.sources.documents import FileDocumentStore
 
 
@@ -20,8 +20,7 @@ def stream_documents(source: DataFrame, store: FileDocumentStore, checkpoint: st
     """Start indexing a streaming DataFrame of media rows; returns the running query."""
 
     def index_batch(batch: DataFrame, batch_id: int) -> None:
-        docs, _ = routed_documents(batch)
-        store.write(docs, batch_id)
+        index_media_documents(batch, store, batch_id)
 
     return (
         source.writeStream.foreachBatch(index_batch)

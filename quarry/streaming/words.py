@@ -13,6 +13,9 @@ count of a (window, word) is the one from its latest batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +44,21 @@ def decode_words(records: DataFrame) -> DataFrame:
 
 
 def windowed_word_count(
-    records: DataFrame, size: str = "10 minutes", slide: str = "5 minutes", lateness: str = "10 minutes"
+    records: DataFrame,
+    size: str = "10 minutes",
+    slide: str = "5 minutes",
+    lateness: str = "10 minutes",
+    partitions: Sequence[tuple[str, int]] = (),
 ) -> DataFrame:
-    """Counts per (sliding window, word) with an event-time watermark of ``lateness``."""
-    words = decode_words(records).withWatermark("timestamp", lateness)
+    """Counts per (sliding window, word) with an event-time watermark of ``lateness``.
+
+    Records are in order within a topic partition only.  Name all (topic,
+    partition) pairs in ``partitions`` to give each a watermark of its own: the
+    slowest one then decides what is late, so a partition that runs ahead
+    cannot make another's records late.
+    """
+    parts = [records.where(F.col("topic").eqNullSafe(t) & F.col("partition").eqNullSafe(n)) for t, n in partitions]
+    words = reduce(DataFrame.unionAll, [decode_words(p).withWatermark("timestamp", lateness) for p in parts or [records]])
     counts = words.groupBy(F.window("timestamp", size, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
@@ -90,9 +104,10 @@ def current_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest.select("window_start", "window_end", "word", "count")
 
 
-def read_record_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_record_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Topic records arriving as Parquet files, read as a stream of micro-batches."""
-    return spark.readStream.schema(WORD_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(WORD_STREAM_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def read_kafka_records(
@@ -122,5 +137,6 @@ def windowed_word_count_stream_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "word-counts")
     # A glob keeps the single table file readable by the directory-based file source.
     records = read_record_files(spark, table_path(root, "word_stream")[:-1] + "[t]")
-    run_word_counts(records, f"{work}/out", f"{work}/checkpoint")
+    partitions = spark.read.parquet(table_path(root, "word_stream")).select("topic", "partition").distinct().collect()
+    run_word_counts(records, f"{work}/out", f"{work}/checkpoint", partitions=[tuple(p) for p in partitions])
     return current_counts(spark, f"{work}/out")

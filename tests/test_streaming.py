@@ -42,6 +42,17 @@ def test_windowed_counts_respect_lateness(spark, tmp_path):
     assert not any(word == "" for _, word in got)
 
 
+def test_a_partition_ahead_makes_no_other_record_late(spark, tmp_path):
+    inbox = str(tmp_path / "in")
+    for offset, (partition, minute) in enumerate([(1, 60), (0, 0), (1, 61), (0, 1)]):
+        row = (None, b"amber", "wordfeed.a", partition, offset, T0 + dt.timedelta(minutes=minute), 0)
+        write_batch(spark, [row], inbox)
+    records = words.read_record_files(spark, inbox, files_per_batch=1)
+    words.run_word_counts(records, str(tmp_path / "out"), str(tmp_path / "ckpt"), partitions=[("wordfeed.a", 0), ("wordfeed.a", 1)])
+    # Every record lies in two windows.
+    assert words.current_counts(spark, str(tmp_path / "out")).agg(F.sum("count")).first()[0] == 8
+
+
 def test_document_stream_restart_equals_batch(spark, small_root, tmp_path):
     media = spark.read.parquet(f"{small_root}/media_docs.parquet")
     staged = tmp_path / "staged"
@@ -57,8 +68,9 @@ def test_document_stream_restart_equals_batch(spark, small_root, tmp_path):
         stream_documents(read_media_stream(spark, str(inbox), media.schema), store, ckpt).awaitTermination()
     # A replay of the same batches (a restart without progress) adds nothing.
     stream_documents(read_media_stream(spark, str(inbox), media.schema), store, ckpt).awaitTermination()
-    docs, _ = routed_documents(media)
+    docs, rejects = routed_documents(media)
     want = latest_documents(docs)
+    assert spark.read.schema(media.schema).parquet(f"{store.root}-rejected").count() == rejects.count()
     got = store.read()
     assert got.count() == want.count()
     assert got.select("index", "doc_id", "version").exceptAll(want.select("index", "doc_id", "version")).count() == 0
