@@ -47,32 +47,3 @@ def rebalance(df: DataFrame, n: int | None = None, cols: Sequence[str] = ()) ->
     if n is None:
         return df.hint("rebalance", *cols)
     return df.repartition(n, *cols) if cols else df.repartition(n)
-
-
-def _input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
-def spread_rows(df: DataFrame, min_partitions: int | None = None, max_bytes: int = 1 << 30) -> DataFrame:
-    """Spread a small input over the cluster's cores before a CPU-heavy step.
-
-    A small unsplittable input (one Parquet row group) is read by a single
-    task.  When ``df`` has fewer partitions than ``min_partitions`` (default:
-    the default parallelism) and its files hold at most ``max_bytes``, it is
-    repartitioned round robin to ``min_partitions``, a cheap shuffle.  Larger
-    inputs are returned unchanged: they are already read by many tasks, and
-    shuffling them would cost more than the parallelism gains.  Meant for a
-    freshly read input.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target or _input_bytes(df) > max_bytes:
-        return df
-    return df.repartition(target)

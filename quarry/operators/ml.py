@@ -17,10 +17,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import ChiSquareTest, Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.dataflow import spread_rows
+from quarry.session import reliable_checkpoint
 
 # White-space characters a token boundary is made of: space, tab, line feed,
 # vertical tab, form feed, carriage return.
@@ -43,10 +43,9 @@ def term_counts(df: DataFrame, id_col: str, text_col: str, num_features: int = 1
 
     ``HashingTF`` builds each document's sparse count vector; its non-zero
     entries are then unpacked with array functions.  A document's counts
-    never leave its row, so no shuffle is needed (a small input read by too
-    few tasks is spread over the cores first).
+    never leave its row, so no shuffle is needed.
     """
-    docs = spread_rows(df.where(F.col(text_col).isNotNull())).select(id_col, tokens(text_col).alias("_tokens"))
+    docs = df.where(F.col(text_col).isNotNull()).select(id_col, tokens(text_col).alias("_tokens"))
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features).transform(docs)
     counts = vector_to_array("_tf")
     entries = F.filter(
@@ -83,18 +82,44 @@ def score(model: PipelineModel, df: DataFrame, id_col: str) -> DataFrame:
     return out.select(id_col, p1.alias("probability"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
+def average_ranks(df: DataFrame, col: str) -> DataFrame:
+    """(value, rank): each distinct value of ``col`` with the mean ascending position of its rows.
+
+    Rows are counted per value first, so a frequent value is a single row.  The
+    counts before a value are those of earlier sorted partitions plus those
+    earlier in its own, which leaves no step to a single task.
+    """
+    counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ordered = reliable_checkpoint(counts.orderBy("value").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy(F.col("part").alias("of")).agg(F.sum("n").alias("rows")).select(
+        "of", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")
+    )
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = ordered.withColumn("upto", upto).join(F.broadcast(offsets), F.col("part") == F.col("of"))
+    return placed.select("value", (F.col("before") + F.col("upto") - (F.col("n") - 1) / 2).alias("rank"))
+
+
+def with_ranks(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``df`` with every feature replaced by its average rank."""
+    for i, f in enumerate(features):
+        ranks = average_ranks(df, f).select(F.col("value").alias(f"_value_{i}"), F.col("rank").alias(f"_rank_{i}"))
+        df = df.join(ranks, F.col(f) == F.col(f"_value_{i}")).drop(f"_value_{i}")
+    return df.select(*[F.col(f"_rank_{i}").alias(f) for i, f in enumerate(features)])
+
+
 def correlation_rows(df: DataFrame, features: Sequence[str], methods: Sequence[str] = ("pearson", "spearman")) -> DataFrame:
     """(method, feature_i, feature_j, r) for every pair i < j and method.
 
-    The matrices are computed by MLlib over the distributed rows (Spearman
-    ranks by a distributed sort, ties averaged); only the small matrices
-    reach the driver.
+    The matrices are computed by MLlib over the distributed rows; Spearman's is
+    that of the rows' average ranks.  Only the small matrices reach the driver.
     """
     spark = df.sparkSession
-    vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(df.select(*features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_v")
     rows = []
     for m in methods:
-        mat = Correlation.corr(vec, "_v", m).first()[0].toArray()
+        data = with_ranks(df.select(*features), features) if m == "spearman" else df.select(*features)
+        mat = Correlation.corr(assembler.transform(data), "_v", "pearson").first()[0].toArray()
         for i in range(len(features)):
             for j in range(i + 1, len(features)):
                 rows.append((m, features[i], features[j], float(mat[i][j])))

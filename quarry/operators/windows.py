@@ -31,9 +31,13 @@ def top_k_per_group(
 
 
 def gap_to_max(df: DataFrame, keys: Sequence[str], value: str, name: str = "gap") -> DataFrame:
-    """Adds the group's maximum of ``value`` minus the row's value."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn(name, F.max(value).over(w) - F.col(value))
+    """Adds the group's maximum of ``value`` minus the row's value.
+
+    The maxima are aggregated and joined back, so no task gets a whole group.
+    """
+    top = df.groupBy(*[F.col(k).alias(f"_gap_{k}") for k in keys]).agg(F.max(value).alias("_gap_top"))
+    same = [F.col(k).eqNullSafe(F.col(f"_gap_{k}")) for k in keys]
+    return df.join(top, same).select(*df.columns, (F.col("_gap_top") - F.col(value)).alias(name))
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "num") -> DataFrame:

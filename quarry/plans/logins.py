@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import epoch_seconds
 from quarry.functions.parsing import digits_to_long, parse_ipv4, strict_timestamp
-from quarry.operators.dataflow import partition_profile, rebalance, spread_rows, with_row_id
+from quarry.operators.dataflow import partition_profile, with_row_id
 from quarry.operators.joins import range_join
 from quarry.session import scratch_path
 from quarry.sources import catalog
@@ -33,21 +33,12 @@ def valid_logins(logins: DataFrame) -> DataFrame:
 
     Adds ``ip_num`` (the address as a number) and replaces ``account_id`` by
     its trimmed digits as BIGINT (NULL when not numeric; the row stays).
-
-    The parse is the costly step, so a small input read by too few tasks is
-    spread over the cores first.  The task id carried next to the parsed
-    columns is not deterministic, which keeps Catalyst from pushing the
-    validity filter (and the parse inside it) back below the spread.
+    Rows without a time or an address are left out by the scan itself.
     """
-    parsed = spread_rows(logins).select(
-        "logtime",
-        digits_to_long("account_id").alias("account_id"),
-        parse_ipv4("ip").alias("ip_num"),
-        strict_timestamp("logtime").alias("_ts"),
-        F.spark_partition_id().alias("_task"),
+    present = logins.where(F.col("logtime").isNotNull() & F.col("ip").isNotNull())
+    return present.where(strict_timestamp("logtime").isNotNull() & parse_ipv4("ip").isNotNull()).select(
+        "logtime", digits_to_long("account_id").alias("account_id"), parse_ipv4("ip").alias("ip_num")
     )
-    keep = F.col("_ts").isNotNull() & F.col("ip_num").isNotNull() & (F.col("_task") >= 0)
-    return parsed.where(keep).drop("_ts", "_task")
 
 
 def parsed_blocks(blocks: DataFrame) -> DataFrame:
@@ -159,10 +150,9 @@ def login_time_dispersion(logins: DataFrame) -> DataFrame:
     ts = strict_timestamp("logtime")
     acct = digits_to_long("account_id")
     x = epoch_seconds(ts).cast("double")
-    # As in valid_logins: spread a small input, and keep the filter above the spread.
-    parsed = spread_rows(logins).select(acct.alias("account_id"), x.alias("x"), F.spark_partition_id().alias("_task"))
+    parsed = logins.where(F.col("logtime").isNotNull() & F.col("account_id").isNotNull()).select(acct.alias("account_id"), x.alias("x"))
     return (
-        parsed.where(F.col("account_id").isNotNull() & F.col("x").isNotNull() & (F.col("_task") >= 0))
+        parsed.where(F.col("account_id").isNotNull() & F.col("x").isNotNull())
         .groupBy("account_id")
         .agg(
             F.count(F.lit(1)).alias("logins"),
@@ -176,7 +166,7 @@ def login_time_dispersion(logins: DataFrame) -> DataFrame:
 
 def login_rejection_reason(logins: DataFrame) -> DataFrame:
     """Adds ``reason``: ``bad_logtime``, else ``bad_ip``, else NULL for a valid row."""
-    return spread_rows(logins).withColumn(
+    return logins.withColumn(
         "reason",
         F.when(strict_timestamp("logtime").isNull(), F.lit("bad_logtime")).when(
             parse_ipv4("ip").isNull(), F.lit("bad_ip")
@@ -320,13 +310,11 @@ def quarantine_malformed_logins_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def login_partition_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per partition after spreading the login lines round robin over the cores.
+    """Rows per task that reads the login lines, to see whether a CPU-heavy parse would be balanced.
 
-    A balance check before a CPU-heavy parse: the counts add up to the input
-    and differ by at most one between partitions.
+    The counts add up to the rows of the table.
     """
-    spread = rebalance(read_login_log(spark, root), spark.sparkContext.defaultParallelism)
-    return partition_profile(spread)
+    return partition_profile(read_login_log(spark, root))
 
 
 def assign_row_ids_job(spark: SparkSession, root: str) -> DataFrame:

@@ -412,10 +412,14 @@ DEFAULT_TIER = "E"
 
 
 def member_totals(orders: DataFrame, name: str = "total") -> DataFrame:
-    """Sum of non-NULL price per member; members without any price left out."""
+    """Sum of non-NULL price per member; members without any price left out.
+
+    Summed as exact decimals, so that equal totals tie whatever the order of
+    the rows across tasks.
+    """
     return (
         orders.groupBy("member_id")
-        .agg(F.sum("price").alias(name), F.count("price").alias("_priced"))
+        .agg(F.sum(F.col("price").cast("decimal(38,18)")).cast("double").alias(name), F.count("price").alias("_priced"))
         .where(F.col("_priced") > 0)
         .drop("_priced")
     )
@@ -443,7 +447,7 @@ def rank_tiers(orders: DataFrame, bands=TIER_BANDS, default: str = DEFAULT_TIER)
 
 
 RANK_TIERS_SQL = """
-WITH t AS (SELECT member_id, sum(price) AS score FROM shop_orders GROUP BY member_id HAVING count(price) > 0),
+WITH t AS (SELECT member_id, CAST(sum(CAST(price AS DECIMAL(20,6))) AS DOUBLE) AS score FROM shop_orders GROUP BY member_id HAVING count(price) > 0),
 r AS (SELECT member_id, score, row_number() OVER (ORDER BY score DESC, member_id) AS num, count(*) OVER () AS total FROM t)
 SELECT member_id, score, num,
        CASE WHEN 100 * num <= total THEN 'A'
@@ -467,7 +471,7 @@ def top_spenders(orders: DataFrame, n: int = 100) -> DataFrame:
 
 
 TOP_SPENDERS_SQL = """
-WITH t AS (SELECT member_id, sum(price) AS total FROM shop_orders GROUP BY member_id HAVING count(price) > 0)
+WITH t AS (SELECT member_id, CAST(sum(CAST(price AS DECIMAL(20,6))) AS DOUBLE) AS total FROM shop_orders GROUP BY member_id HAVING count(price) > 0)
 SELECT CAST(row_number() OVER (ORDER BY total DESC, member_id) AS INTEGER) AS position, member_id, total
 FROM t ORDER BY total DESC, member_id LIMIT 100
 """
@@ -482,7 +486,7 @@ def brand_item_revenue(lines: DataFrame) -> DataFrame:
     complete = lines.where(
         F.col("brand").isNotNull() & F.col("item_id").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
     )
-    amount = F.col("price").cast("decimal(20,6)") * F.col("quantity").cast("decimal(12,0)")
+    amount = F.col("price").cast("decimal(25,12)") * F.col("quantity").cast("decimal(12,0)")
     return complete.groupBy("brand", "item_id").agg(F.sum(amount).cast("double").alias("revenue"))
 
 

@@ -76,10 +76,9 @@ def test_global_row_number_plan_avoids_single_partition_sort(spark, small_root):
     assert "SinglePartition" not in plan_of(ranked).split("BroadcastExchange")[0]
 
 
-def test_spread_only_small_inputs(spark, small_root):
-    from quarry.operators.dataflow import spread_rows
+def test_missing_values_are_left_out_by_the_login_scan(spark, small_root):
+    from quarry.plans.logins import valid_logins
+    from quarry.sources.tables import read_login_log
 
-    raw = spark.read.parquet(f"{small_root}/login_log.parquet")
-    assert "RoundRobinPartitioning" in plan_of(spread_rows(raw, min_partitions=4))
-    assert "Exchange" not in plan_of(spread_rows(raw, min_partitions=4, max_bytes=0))
-    assert "Exchange" not in plan_of(spread_rows(raw, min_partitions=1))
+    plan = plan_of(valid_logins(read_login_log(spark, small_root)))
+    assert "IsNotNull(logtime)" in plan.split("PushedFilters")[1] and "Exchange" not in plan
