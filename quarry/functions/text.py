@@ -16,7 +16,8 @@ def double_text(c: Column | str) -> Column:
     Values between 1e-3 and 1e7 use the shortest round-trip form of the cast
     (``100.0``, ``39.87``).  Outside that band the cast would switch to
     scientific notation (``1.0E7``), so the value goes through an exact
-    decimal and trailing zeros are trimmed down to one fraction digit.
+    decimal and trailing zeros are trimmed down to one fraction digit.  A value
+    that the decimal cannot hold exactly keeps the scientific form.
     NaN and the infinities keep their names; NULL stays NULL.
     """
     c = _col(c)
@@ -27,7 +28,7 @@ def double_text(c: Column | str) -> Column:
     )
     scientific = (a >= F.lit(1e7)) | ((a < F.lit(1e-3)) & (a > F.lit(0.0)))
     finite = ~F.isnan(c) & (a != F.lit(float("inf")))
-    return F.when(finite & scientific & exact.isNotNull(), exact).otherwise(plain)
+    return F.when(finite & scientific & (exact.cast("double") == c), exact).otherwise(plain)
 
 
 def prefixed_join(values: Column, sep: str, null_text: str = "null") -> Column:

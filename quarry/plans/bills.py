@@ -81,7 +81,7 @@ def daily_gift_totals(bills: DataFrame) -> DataFrame:
     Groups whose amounts are all NULL are left out, so no ``NULL`` text is
     written; totals use the shortest round-trip decimal form.
     """
-    per_day = bills.groupBy(F.date_format("created_at", "yyyy-MM-dd").alias("a"), F.col("gid").cast("string").alias("b")).agg(
+    per_day = bills.groupBy(utc_day("created_at").cast("string").alias("a"), F.col("gid").cast("string").alias("b")).agg(
         F.sum("amount").alias("_total")
     )
     return per_day.where(F.col("_total").isNotNull()).select("a", "b", double_text("_total").alias("c"))

@@ -54,7 +54,7 @@ def archive_visits(visits: DataFrame, path: str) -> DataFrame:
 
     Returns the archive read back (all writes so far).
     """
-    dated = visits.select("visit_time", "user_id", "page", "referrer", "site", *date_parts("visit_time"))
+    dated = visits.select("visit_time", "user_id", "page", "referrer", "site", *date_parts(utc_day("visit_time")))
     write_partitioned(dated, path, ["site", "year", "month", "day"], mode="append")
     spark = visits.sparkSession
     return spark.read.schema(VISIT_ARCHIVE_SCHEMA).parquet(path)

@@ -7,6 +7,7 @@ as well as with a Hive metastore.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 
@@ -101,20 +102,16 @@ def insert_into(spark: SparkSession, df: DataFrame, table: str, overwrite: bool
 
 
 def copy_table(spark: SparkSession, source: DataFrame, target: str, location: str | None = None) -> DataFrame:
-    """Drop ``target`` if it exists, then create it from all rows of ``source``.
+    """Replace ``target`` by a table with all rows of ``source``; returns the new table.
 
-    Equivalent to ``DROP TABLE IF EXISTS`` plus ``CREATE TABLE ... AS SELECT``;
-    returns the new table.
+    Each copy is written to a new folder below ``location`` (by default the
+    warehouse).  The old table is dropped once that has succeeded, so a failed
+    copy leaves it whole and ``source`` may read it.
     """
-    view = f"_copy_src_{abs(hash(target)) % 10**9}"
-    source.createOrReplaceTempView(view)
-    loc = f" LOCATION {_sql_text(location)}" if location else ""
-    try:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(target)}")
-        spark.sql(f"CREATE TABLE {_quote(target)} USING parquet{loc} AS SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-    return spark.table(target)
+    folder = f"{(location or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/{target}-{uuid.uuid4().hex}"
+    source.write.parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(target)}")
+    return spark.catalog.createTable(target, path=folder, source="parquet", schema=source.schema)
 
 
 def inspect_table(spark: SparkSession, name: str) -> DataFrame:

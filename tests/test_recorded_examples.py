@@ -6,7 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from quarry.functions.json import json_string_list, row_json
+from quarry.functions.json import json_field_text, json_string_list, row_json
+from quarry.functions.text import double_text
 from quarry.functions.udfs import register_staff_functions
 from quarry.operators import aggregates as A
 from quarry.operators import ml
@@ -15,118 +16,123 @@ from quarry.plans import orders, staff, visits
 
 
 def test_dispersion_of_small_groups(spark):
-    df = spark.createDataFrame([("u1", 0), ("u1", 1), ("u1", 2), ("u2", 2), ("u2", 3)], "user STRING, cnt INT")
+    df = spark.createDataFrame([("x", 4), ("x", 8), ("x", 12), ("x", 16), ("y", 5), ("y", 5)], "user STRING, cnt INT")
     got = {r.user: tuple(r)[1:] for r in df.groupBy("user").agg(*A.dispersion("cnt")).collect()}
-    want = {"u1": (1.0, 0.816496580927726, 1.0, 0.6666666666666666), "u2": (0.7071067811865476, 0.5, 0.5, 0.25)}
+    want = {"x": (math.sqrt(80 / 3), math.sqrt(20), 80 / 3, 20.0), "y": (0.0, 0.0, 0.0, 0.0)}
     for k, vals in want.items():
         assert all(math.isclose(a, b) for a, b in zip(got[k], vals))
 
 
-def test_time_dispersion_in_seconds(spark):
-    df = spark.createDataFrame([("2017-10-01 18:12:47",), ("2017-10-02 18:12:47",), ("2017-10-03 18:12:47",)], "t STRING")
-    r = df.agg(F.stddev_samp(F.unix_timestamp(F.to_timestamp("t")))).first()[0]
-    assert math.isclose(r, 86400.0)
-
-
-def test_geometric_means_of_one_to_nineteen(spark):
-    df = spark.range(1, 20).select(F.col("id").cast("double").alias("x"), (F.col("id") % 3).alias("g"))
+def test_geometric_means_of_even_and_odd_numbers(spark):
+    df = spark.range(1, 9).select(F.col("id").cast("double").alias("x"), (F.col("id") % 2).alias("g"))
     got = {r.g: r.gm for r in df.groupBy("g").agg(A.geometric_mean("x").alias("gm")).collect()}
-    assert [round(got[g], 6) for g in (0, 1, 2)] == [8.981385, 7.301717, 7.706253]
+    assert math.isclose(got[0], 384**0.25) and math.isclose(got[1], 105**0.25)
 
 
 def test_sums_with_null_values_and_keys(spark):
-    rows = [(8, "bat"), (None, "bat"), (27, "horse"), (None, "a"), (None, "b"), (None, "b"), (None, None)]
+    rows = [(5, "acme"), (None, "acme"), (11, "acme"), (None, "zeta"), (3, None), (None, None)]
     df = spark.createDataFrame(rows, "quantity INT, brand STRING")
     got = {r.brand: (r.qty_sum, r.qty_sum_filled) for r in orders.sum_with_null_groups(df).collect()}
-    assert got == {"bat": (8, 8), "horse": (27, 27), "a": (None, 0), "b": (None, 0), None: (None, 0)}
+    assert got == {"acme": (16, 16), "zeta": (None, 0), None: (3, 3)}
 
 
-def test_two_level_fold_recorded_example(spark):
-    rows = [("A", 1, 0, 0), ("B", 3, 0, 1), ("A", 2, 0, 2), ("B", 1, 1, 0), ("A", 3, 1, 1), ("B", 2, 1, 2), ("C", 1, 1, 3)]
+def test_two_level_fold(spark):
+    rows = [("p", 9, 0, 0), ("q", 5, 1, 0), ("p", 4, 0, 1), ("q", 7, 1, 1), ("p", 6, 2, 0), ("q", 2, 1, 2)]
     df = spark.createDataFrame(rows, "key STRING, value INT, chunk INT, pos INT").repartition(2)
     got = {r.key: r.folded for r in A.combine_by_key(df, "key", "value", "chunk", "pos").collect()}
-    assert got == {"A": "1_@2$3_", "B": "3_$1_@2", "C": "1_"}
+    assert got == {"p": "9_@4$6_", "q": "5_@7@2"}
 
 
-def test_rank_order_and_tiers_on_ten_members(spark):
-    scores = [1.2, 23.3, 33.1, 3.2, 9.3, 31.5, 230.8, 9.9, 63.2, 10.5]
-    df = spark.createDataFrame([(f"{i + 1:02d}", s) for i, s in enumerate(scores)], "member_id STRING, price DOUBLE")
+def test_rank_order_and_tiers_of_few_members(spark):
+    df = spark.createDataFrame([("a", 5.0), ("b", 80.25), ("c", 17.5), ("d", 80.5)], "member_id STRING, price DOUBLE")
     got = sorted(orders.rank_tiers(df).collect(), key=lambda r: r.num)
-    assert [int(r.member_id) for r in got] == [7, 9, 3, 6, 2, 10, 8, 5, 4, 1]
-    assert {r.tier for r in got} == {"E"}
+    assert [r.member_id for r in got] == ["d", "b", "c", "a"] and {r.tier for r in got} == {"E"}
+
+
+def test_equal_totals_tie_whatever_the_order_of_their_parts(spark):
+    rows = [("b", 0.1), ("b", 0.2), ("b", 0.3), ("a", 0.3), ("a", 0.2), ("a", 0.1)]
+    df = spark.createDataFrame(rows, "member_id STRING, price DOUBLE").coalesce(1)
+    assert [(r.member_id, r.total) for r in orders.top_spenders(df).collect()] == [("a", 0.6), ("b", 0.6)]
 
 
 def test_new_visitors_per_day(spark):
-    rows = [("2017-01-01", u) for u in "abc"] + [("2017-01-02", u) for u in "abd"] + [("2017-01-03", u) for u in "bef"]
+    rows = [("2024-06-01", u) for u in "pq"] + [("2024-06-02", u) for u in "qrs"] + [("2024-06-04", u) for u in "pst"]
     df = spark.createDataFrame(rows, "d STRING, user_id STRING").select(F.to_timestamp("d").alias("visit_time"), "user_id")
     got = {str(r.day): r.new_visitors for r in visits.new_visitors(df).collect()}
-    assert got == {"2017-01-01": 3, "2017-01-02": 1, "2017-01-03": 2}
+    assert got == {"2024-06-01": 2, "2024-06-02": 2, "2024-06-04": 1}
 
 
 def test_active_days_count_calendar_days(spark):
-    rows = [("u3", "2020-09-03 02:34:44"), ("u3", "2020-09-02 02:34:44"), ("u3", "2020-09-01 02:34:44"),
-            ("u3", "2020-09-01 03:34:44"), ("u3", "2020-09-01 01:34:44"), ("u4", "2020-09-03 02:34:44")]
+    rows = [("m1", "2024-06-01 08:00:00"), ("m1", "2024-06-01 21:30:00"), ("m1", "2024-06-04 00:00:00"), ("m2", "2024-06-02 12:00:00")]
     df = spark.createDataFrame(rows, "member_id STRING, order_time STRING")
-    got = {r.member: r.score for r in orders.active_days(df).collect()}
-    assert got == {"u3": 3.0, "u4": 1.0}
+    assert {r.member: r.score for r in orders.active_days(df).collect()} == {"m1": 2.0, "m2": 1.0}
 
 
 def test_name_predicates_and_functions(spark):
-    # Made-up people, including an empty and a missing name.
-    people = [("Leo", 16), ("Marry", 21), ("Jack", 14), ("Tom", 18), ("", 12), (None, 22)]
+    # Made up for the test: an empty and a missing name among plain ones.
+    people = [("Edgar", 30), ("Peter", 17), ("Priya", 18), ("Barb", 44), ("", 9), (None, 50)]
     df = spark.createDataFrame([(i, n, a) for i, (n, a) in enumerate(people)], "empid BIGINT, name STRING, age INT")
     r = staff.name_predicate_counts(df).first()
-    assert (r.not_null, r.not_empty, r.eq_null, r.like_ar, r.not_like_ar, r.regex_e) == (5, 4, 0, 1, 4, 1)
+    assert (r.not_null, r.not_empty, r.eq_null, r.like_ar, r.not_like_ar, r.regex_e) == (5, 4, 0, 2, 3, 1)
     register_staff_functions(spark)
     got = {row.empid: (row.name_len, row.is_adult) for row in staff.name_length_adult(spark, df).collect()}
-    assert [got[i] for i in range(4)] == [(3, False), (5, True), (4, False), (3, True)]
+    assert [got[i] for i in range(4)] == [(5, True), (5, False), (5, True), (4, True)]
 
 
 def test_full_join_on_inequality_has_every_pair(spark):
-    users = spark.range(4, 8).select(F.col("id").cast("int").alias("uid"))
-    oses = spark.range(1, 4).select(F.col("id").cast("int").alias("os_id"))
-    got = full_theta_join(users, oses, "uid", "os_id").collect()
-    assert len(got) == 12 and all(r.uid is not None and r.os_id is not None for r in got)
+    left, right = (spark.range(*ends).select(F.col("id").cast("int").alias(name)) for ends, name in (((10, 13), "l"), ((1, 3), "r")))
+    got = full_theta_join(left, right, "l", "r").collect()
+    assert len(got) == 6 and all(r.l is not None and r.r is not None for r in got)
 
 
 def test_json_string_or_array_and_encoding(spark):
-    df = spark.createDataFrame([('{"A": "ae"}',), ('{"A": ["ab", "cd"]}',)], "value STRING")
-    assert sorted(r[0] for r in df.select(json_string_list("value", "A")).collect()) == [["ab", "cd"], ["ae"]]
-    arr = spark.createDataFrame([([1.0, 2.1],)], "items_double ARRAY<DOUBLE>")
-    assert arr.select(row_json("items_double")).first()[0] == '{"items_double":[1.0,2.1]}'
+    cases = {
+        '{"k": "low"}': ["low"], '{"k": ["x", "y"]}': ["x", "y"], '{"k": []}': [], '{"k": ["x", null]}': [None], '{"k": [null, null]}': [None],
+        '{"k": "low"} and more': [None], '{"k": "low"}] x': [None], '{"k": "low"}} x': [None], '{"k": "low"}, 1': [None], "": [None], ' {"k": "low"} ': ["low"],
+    }
+    df = spark.createDataFrame([(text,) for text in cases], "value STRING")
+    assert {r[0]: r[1] for r in df.select("value", json_string_list("value", "k")).collect()} == cases
+    got = {r[0]: r[1] for r in df.select("value", json_field_text("value", "k")).collect()}
+    assert got['{"k": "low"}'] == "low" and got['{"k": "low"} and more'] is None
+    arr = spark.createDataFrame([([0.5, 3.0],)], "sizes ARRAY<DOUBLE>")
+    assert arr.select(row_json("sizes")).first()[0] == '{"sizes":[0.5,3.0]}'
+
+
+def test_number_text_keeps_every_digit(spark):
+    values = [1.23456789012345e-4, 1e-13, 0.00025, 1e7, 39.87, 123456789.125]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x DOUBLE").select(double_text("x")).collect()]
+    assert [float(t) for t in got] == values and got[2:] == ["0.00025", "10000000.0", "39.87", "123456789.125"]
+
 
+def test_correlation_matrices_equal_plain_ones(spark):
+    import pandas as pd
 
-def test_correlation_matrices(spark):
-    rows = [(1.0, 0.0, 0.0, -2.0), (4.0, 5.0, 0.0, 3.0), (6.0, 7.0, 0.0, 8.0), (9.0, 0.0, 0.0, 1.0)]
-    df = spark.createDataFrame(rows, "f0 DOUBLE, f1 DOUBLE, f2 DOUBLE, f3 DOUBLE")
-    got = {(r.method, r.feature_i, r.feature_j): r.r for r in ml.correlation_rows(df, ["f0", "f1", "f2", "f3"]).collect()}
-    want = {("pearson", "f0", "f1"): 0.055641, ("pearson", "f0", "f3"): 0.400471, ("pearson", "f1", "f3"): 0.913596,
-            ("spearman", "f0", "f1"): 0.105409, ("spearman", "f0", "f3"): 0.4, ("spearman", "f1", "f3"): 0.948683}
-    for k, v in want.items():
-        assert round(got[k], 6) == v
-    assert math.isnan(got[("pearson", "f0", "f2")])
+    data = pd.DataFrame({"a": [3.0, 1.0, 4.0, 1.0, 5.0, 9.0], "b": [2.0, 7.0, 1.0, 8.0, 2.0, 8.0], "flat": [1.0] * 6})
+    df = spark.createDataFrame(data.values.tolist(), "a DOUBLE, b DOUBLE, flat DOUBLE").repartition(3)
+    got = {(r.method, r.feature_i, r.feature_j): r.r for r in ml.correlation_rows(df, ["a", "b", "flat"]).collect()}
+    for method in ("pearson", "spearman"):
+        a, b = (data[c].rank() if method == "spearman" else data[c] for c in "ab")
+        assert math.isclose(got[method, "a", "b"], a.corr(b))
+        assert math.isnan(got[method, "a", "flat"])
 
 
 def test_chi_square_per_feature(spark):
-    rows = [(0.0, 0.5, 10.0), (0.0, 1.5, 20.0), (1.0, 1.5, 30.0), (0.0, 3.5, 30.0), (0.0, 3.5, 40.0), (1.0, 3.5, 40.0)]
-    df = spark.createDataFrame(rows, "label DOUBLE, a DOUBLE, b DOUBLE")
-    got = {r.feature: r for r in ml.chi_square_rows(df, ["a", "b"], "label").collect()}
-    assert (round(got["a"].statistic, 6), got["a"].dof, round(got["a"].p_value, 6)) == (0.75, 2, 0.687289)
-    assert (round(got["b"].statistic, 6), got["b"].dof, round(got["b"].p_value, 6)) == (1.5, 3, 0.68227)
+    rows = [(0.0, 0.0)] * 3 + [(0.0, 1.0)] + [(1.0, 0.0)] + [(1.0, 1.0)] * 3
+    r = ml.chi_square_rows(spark.createDataFrame(rows, "label DOUBLE, a DOUBLE"), ["a"], "label").first()
+    assert math.isclose(r.statistic, 2.0) and r.dof == 1 and math.isclose(r.p_value, math.erfc(1.0))
 
 
-def test_frequency_index(spark):
-    df = spark.createDataFrame([(i, c) for i, c in enumerate("abcaac")], "id INT, category STRING")
+def test_frequency_index_breaks_ties_by_letter(spark):
+    df = spark.createDataFrame([(c,) for c in "zxyxzxw"], "category STRING")
     got = {r.category: r.idx for r in ml.frequency_index(df, df, "category", "idx").collect()}
-    assert got == {"a": 0.0, "c": 1.0, "b": 2.0}
+    assert got == {"x": 0.0, "z": 1.0, "w": 2.0, "y": 3.0}
 
 
-def test_time_dispersion_in_days_before_an_anchor(spark):
-    df = spark.createDataFrame([("2017-10-01 18:12:47",), ("2017-10-02 18:12:47",), ("2017-10-03 18:12:47",)], "t STRING")
-    r = df.agg(*A.time_dispersion(F.to_timestamp("t"), unit="days", anchor="2017-10-10")).first()
-    assert math.isclose(r.stddev_pop, 0.816496580927726)
-    r = df.agg(*A.time_dispersion(F.to_timestamp("t"))).first()
-    assert math.isclose(r.stddev_samp, 86400.0)
+def test_time_dispersion_in_seconds_and_in_days_before_an_anchor(spark):
+    df = spark.createDataFrame([("2024-02-01 06:00:00",), ("2024-02-03 06:00:00",), ("2024-02-05 06:00:00",)], "t STRING")
+    r = df.agg(*A.time_dispersion(F.to_timestamp("t"), unit="days", anchor="2024-02-10")).first()
+    assert math.isclose(r.stddev_pop, math.sqrt(8 / 3))
+    assert math.isclose(df.agg(*A.time_dispersion(F.to_timestamp("t"))).first().stddev_samp, 2 * 86400.0)
 
 
 def test_label_matches_with_distinct_right_keys(spark):

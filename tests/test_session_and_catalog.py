@@ -20,7 +20,7 @@ def test_cluster_profile_sizes_partitions_for_large_inputs():
 def test_copy_table_twice_gives_the_same_target(spark, small_root, tmp_path):
     staff = spark.read.parquet(f"{small_root}/staff_base.parquet")
     first = sorted(map(tuple, catalog.copy_table(spark, staff, "staff_copy_twice", str(tmp_path / "a")).collect()))
-    second = sorted(map(tuple, catalog.copy_table(spark, staff, "staff_copy_twice", str(tmp_path / "b")).collect()))
+    second = sorted(map(tuple, catalog.copy_table(spark, staff, "staff_copy_twice", str(tmp_path / "a")).collect()))
     assert first == second == sorted(map(tuple, staff.collect()))
     spark.sql("DROP TABLE staff_copy_twice")
 
