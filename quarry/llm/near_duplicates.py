@@ -28,6 +28,8 @@ from quarry.session import reliable_checkpoint
 SHINGLE = 5
 BANDS, VALUES = 20, 6
 BATCH = 24
+# Rows compared at once with all of their bucket; bounds a worker's memory.
+ROWS = 64
 _RANDOM = np.random.default_rng(7)
 _FLIP = _RANDOM.integers(0, 1 << 32, BANDS * VALUES, dtype=np.uint32)
 _FACTOR = _RANDOM.integers(0, 1 << 31, BANDS * VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -132,8 +134,8 @@ def _pairs(similarity: float, miss: float, joining: bool):
             values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 found = []
-                for at in range(a, b, 256):
-                    i, j = np.divmod(np.arange(min(256, b - at) * (b - at)), b - at)
+                for at in range(a, b, ROWS):
+                    i, j = np.divmod(np.arange(min(ROWS, b - at) * (b - at)), b - at)
                     later = i < j
                     i, j = i[later] + at, j[later] + at
                     meet = (group[i] != group[j]) & ((tile[i] != tile[j]) | within[i])
