@@ -16,6 +16,7 @@ from quarry.plans import media as M
 from quarry.plans import orders as O
 from quarry.plans import reviews as R
 from quarry.plans import staff as S
+from quarry.plans import trends as T
 from quarry.plans import visits as V
 
 CASES = {
@@ -85,6 +86,10 @@ CASES = {
     "word_count": (R.word_count_job, R.WORD_COUNT_SQL),
     "index_order_codes": (R.index_order_codes_job, R.INDEX_ORDER_CODES_SQL),
     "index_all_string_columns": (R.index_all_string_columns_job, R.INDEX_ALL_STRING_COLUMNS_SQL),
+    "media_tag_counts": (T.media_tag_counts_job, T.MEDIA_TAG_COUNTS_SQL),
+    "trip_daily_rollup": (T.trip_daily_rollup_job, T.TRIP_DAILY_ROLLUP_SQL),
+    "visitor_retention": (T.visitor_retention_job, T.VISITOR_RETENTION_SQL),
+    "category_revenue_trend": (T.category_revenue_trend_job, T.CATEGORY_REVENUE_TREND_SQL),
 }
 
 
