@@ -66,12 +66,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... values modulo 2**64; every bit counts, so equal sets have equal differences."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     salt = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for batch in batches:
         for part in slices(batch, "text"):
             sets, first = shingle_sets(part.column("text"))
-            upto = np.concatenate([[0], np.cumsum(mix(sets))]).astype(np.uint64), np.concatenate([[0], np.cumsum(mix(sets ^ np.uint64(0x5555)))]).astype(np.uint64)
+            upto = _running_sums(mix(sets)), _running_sums(mix(sets ^ np.uint64(0x5555)))
             prints = [pa.array((u[first[1:]] - u[first[:-1]]).view(np.int64)) for u in upto]
             values = np.stack([signature(sets[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)])
             key = np.zeros((len(values), BANDS), np.uint64) + salt

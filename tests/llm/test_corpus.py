@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 DOCS = "doc_id LONG, text STRING, lang STRING, source STRING, id STRING"
@@ -82,6 +83,17 @@ def test_near_duplicates_keep_one(docs):
     assert found[5].n_shingles == 0 and found[8].n_shingles == 1 and found[None].kept
 
 
+def test_copies_have_equal_fingerprints_wherever_they_stand():
+    from quarry.llm.near_duplicates import _features
+
+    texts = [prose(1, 40), prose(2, 300), prose(1, 40), prose(3, 900), prose(1, 40), prose(2, 300)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(6)), "text": texts})
+    (found,) = _features(iter([batch]))
+    prints = list(zip(found.column("print1").to_pylist(), found.column("print2").to_pylist(), strict=True))
+    assert prints[0] == prints[2] == prints[4] and prints[1] == prints[5]
+    assert len(set(prints)) == 3
+
+
 def test_near_vectors_in_small_tiles(spark, monkeypatch):
     from quarry.llm import groups
     from quarry.llm.vectors import find_near_vectors
