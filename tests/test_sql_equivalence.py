@@ -15,6 +15,7 @@ from quarry.plans import logins as L
 from quarry.plans import media as M
 from quarry.plans import orders as O
 from quarry.plans import reviews as R
+from quarry.plans import sequences as Q
 from quarry.plans import staff as S
 from quarry.plans import trends as T
 from quarry.plans import visits as V
@@ -90,6 +91,11 @@ CASES = {
     "trip_daily_rollup": (T.trip_daily_rollup_job, T.TRIP_DAILY_ROLLUP_SQL),
     "visitor_retention": (T.visitor_retention_job, T.VISITOR_RETENTION_SQL),
     "category_revenue_trend": (T.category_revenue_trend_job, T.CATEGORY_REVENUE_TREND_SQL),
+    "visit_sessions": (Q.visit_sessions_job, Q.VISIT_SESSIONS_SQL),
+    "items_bought_together": (Q.items_bought_together_job, Q.ITEMS_BOUGHT_TOGETHER_SQL),
+    "member_purchase_sequence": (Q.member_purchase_sequence_job, Q.MEMBER_PURCHASE_SEQUENCE_SQL),
+    "staff_change_history": (Q.staff_change_history_job, Q.STAFF_CHANGE_HISTORY_SQL),
+    "member_geometric_mean": (Q.member_geometric_mean_job, O.MEMBER_PRICE_GEOMEAN_SQL),
 }
 
 
