@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -73,7 +73,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _hash_slice(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = word_bounds(data, offsets)
-    up, down = _powers(max(21, int(len(data)).bit_length()))
+    up, down = _powers(max(SLICE_BYTES.bit_length(), int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[: len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts]), first
