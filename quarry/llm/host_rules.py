@@ -2,8 +2,9 @@
 
 Every document is measured once with column expressions.  Two base rules
 reject it outright: too few words, or too many of them in repeated passages.
-Softer rules (symbols between words, repeated lines) reject it only on a poor
-host: one whose share of failing documents is high even after shrinking it
+Softer rules (symbols between words, repeated lines) have limits that fall with
+the host's share of failing documents: what clearly breaks them is rejected on
+any host, a borderline document only on a worse one.  The share is shrunk
 towards the rate of all hosts, so that a host with few documents is not judged
 by chance.
 """
@@ -88,18 +89,26 @@ def judge_hosts(measured: DataFrame, max_rate: float = 0.5) -> DataFrame:
     return hosts.select("host", F.col("n").alias("n_documents"), shrunk.alias("failure_rate"), (shrunk > max_rate).alias("poor_host"))
 
 
+def breaks_soft_rules(strictness: Column | float = 1.0) -> Column:
+    """Whether a measured document has too many symbols or repeated lines; the limits are divided by ``strictness``."""
+    factor = F.lit(strictness) if isinstance(strictness, float) else strictness
+    return (10 * F.col("n_symbols") * factor > F.col("word_chars")) | (100 * F.col("n_dup_lines") * factor > 10 * F.col("n_words"))
+
+
 def apply_host_rules(docs: DataFrame, max_rate: float = 0.5, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Measure and judge every document; one row per input row.
 
-    Returns the id, :data:`MEASURES`, base_failed, soft_failed, the host's
-    shrunk failure_rate, poor_host and kept.  Documents without a host form a
-    host of their own.  Other columns are ignored.
+    Returns the id, :data:`MEASURES`, base_failed, soft_failed (by the limits of
+    a host without failures), the host's shrunk failure_rate, poor_host and
+    kept.  The soft limits fall evenly with the failure rate, down to half of
+    them at ``max_rate`` and on all poorer hosts.  Documents without a host
+    form a host of their own.  Other columns are ignored.
     """
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    soft = (10 * F.col("n_symbols") > F.col("word_chars")) | (100 * F.col("n_dup_lines") > 10 * F.col("n_words"))
-    measured = measure_documents(docs, id_col, text_col, host_col).withColumns({"base_failed": base, "soft_failed": soft})
+    measured = measure_documents(docs, id_col, text_col, host_col).withColumns({"base_failed": base, "soft_failed": breaks_soft_rules()})
     measured = reliable_checkpoint(measured.withColumn("failed", F.col("base_failed") | F.col("soft_failed")))
     hosts = judge_hosts(measured, max_rate).withColumnRenamed("host", "judged")
     joined = measured.join(hosts, F.col("host").eqNullSafe(F.col("judged")), "left")
-    kept = ~F.col("base_failed") & ~(F.col("poor_host") & F.col("soft_failed"))
+    strictness = F.when(F.col("failure_rate") >= max_rate, 2.0).otherwise(1 / (1 - F.col("failure_rate") / (2 * max_rate)))
+    kept = ~F.col("base_failed") & ~breaks_soft_rules(strictness)
     return joined.select(F.col("id").alias(id_col), *MEASURES, "base_failed", "soft_failed", "failure_rate", "poor_host", kept.alias("kept"))

@@ -131,6 +131,19 @@ def test_samples_are_distinct_and_spell_the_text():
     assert abs(np.mean([sum(np.exp(p) / q for _, p, q in found) for found in drawn]) - 1) < 0.03
 
 
+def test_symbol_junk_fails_on_any_host_and_borderline_texts_on_worse_ones(spark):
+    from quarry.llm.host_rules import apply_host_rules
+
+    # Made-up texts of 100 words of four characters; up to every third word is a run of symbols.
+    text = lambda n: " ".join("####" if i % 3 == 0 and i < 3 * n else f"a{i:03d}" for i in range(100))
+    good = [("good", text(0))] * 40 + [("good", text(30)), ("good", text(7))]
+    bad = [("bad", text(0))] * 10 + [("bad", text(30))] * 30 + [("bad", text(7))]
+    rows = [(i, *row) for i, row in enumerate(good + bad)]
+    found = apply_host_rules(spark.createDataFrame(rows, "doc_id LONG, source STRING, text STRING")).collect()
+    kept = {(rows[r.doc_id][1], r.n_symbols // 4): r.kept for r in found}
+    assert kept == {("good", 0): True, ("good", 7): True, ("good", 30): False, ("bad", 0): True, ("bad", 7): False, ("bad", 30): False}
+
+
 def test_every_row_gets_a_verdict_and_empty_tables_work(spark, docs):
     from pyspark.sql import functions as F
 
