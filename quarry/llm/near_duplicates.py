@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,6 +140,7 @@ def _pairs(similarity: float, miss: float, joining: bool):
         for table, bounds in whole_groups(batches, "key"):
             ids, group, band, tile, within = (table.column(c).to_numpy() for c in ("rep", "group", "band", "tile", "within"))
             values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+            bands = pc.list_flatten(table.column("bands")).to_numpy().reshape(-1, BANDS)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 found = []
                 for at in range(a, b, ROWS):
@@ -147,7 +149,8 @@ def _pairs(similarity: float, miss: float, joining: bool):
                     i, j = i[later] + at, j[later] + at
                     meet = (group[i] != group[j]) & ((tile[i] != tile[j]) | within[i])
                     i, j, matches = _survivors(values, i[meet], j[meet], fewest)
-                    first = (values[i] == values[j]).reshape(-1, BANDS, VALUES).all(axis=2).argmax(axis=1) == band[i]
+                    # A pair counts in the first band that it shares.  The signature's short values may agree in others.
+                    first = (bands[i] == bands[j]).argmax(axis=1) == band[i]
                     found.append((i[first], j[first], matches[first]))
                 i, j, matches = (np.concatenate(x) for x in zip(*found, strict=True))
                 if joining and len(i):
@@ -189,7 +192,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-3,
     prints = ["print1", "print2", "n_shingles"]
     sets = features.filter("n_shingles > 0").groupBy(*prints).agg(F.min("id").alias("rep"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     sets = reliable_checkpoint(sets)
-    named = sets.select(F.col("rep").alias("name"), "signature")
+    named = sets.select(F.col("rep").alias("name"), "signature", "bands")
     met = reliable_checkpoint(tiled(sets.select("rep", F.posexplode("bands").alias("band", "key")), "key", "rep"))
     near = met.select(F.col("rep").alias("near")).distinct()
     texts = reliable_checkpoint(rows.join(near, F.col("id") == F.col("near")).select("id", "text"))

@@ -83,6 +83,17 @@ def test_near_duplicates_keep_one(docs):
     assert found[5].n_shingles == 0 and found[8].n_shingles == 1 and found[None].kept
 
 
+def test_near_copies_meet_although_short_values_agree_in_an_earlier_band(spark):
+    from quarry.llm.near_duplicates import find_near_duplicates
+
+    rows = []
+    for seed in (28, 225, 318):  # their MinHash values agree in the low bytes of a band that differs
+        words = prose(seed, 120).split()
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join("new" if i in (20, 90) else w for i, w in enumerate(words)))]
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
 def test_copies_have_equal_fingerprints_wherever_they_stand():
     from quarry.llm.near_duplicates import _features
 
