@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame; its
 result is written as Parquet and read again before the next one starts, so a
 run can be inspected or resumed between stages.  All stages but the last
-return the columns that they were given.
+return the columns that they were given and ``corpus_row``, a key for every
+row: ids may repeat or be null, and each row is judged for itself.
 """
 
 from __future__ import annotations
@@ -21,25 +22,43 @@ from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame, kept) -> DataFrame:
-    """The documents whose id has a kept verdict; those without an id stay."""
-    dropped = verdicts.filter(~kept).select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+ROW = "corpus_row"
+
+
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for every row, written first so that all uses see the same keys."""
+    if ROW in docs.columns:
+        return docs
+    folder = scratch_path(spark, "corpus-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents but for those whose row keys are in ``rows``."""
+    return docs.join(rows.select(F.col(ROW).alias("dropped")), F.col(ROW) == F.col("dropped"), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language stays undecided."""
-    return _keep(docs, identify_languages(docs, learn_dictionaries(docs), min_margin=0.002), F.col("accepted"))
+    docs = _with_row_keys(spark, docs)
+    return _without(docs, identify_languages(docs, learn_dictionaries(docs), min_margin=0.002, id_col=ROW).filter("NOT accepted"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject, judged with their hosts."""
-    return _keep(docs, apply_host_rules(docs), F.col("kept"))
+    docs = _with_row_keys(spark, docs)
+    return _without(docs, apply_host_rules(docs, id_col=ROW).filter("NOT kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _keep(docs, find_near_duplicates(docs), F.col("kept"))
+    """Keep one row of each group of near duplicates: the one with the smallest id, null ids last."""
+    docs = _with_row_keys(spark, docs)
+    named = docs.select(F.col(ROW).alias("row"), "doc_id")
+    grouped = find_near_duplicates(docs, id_col=ROW).join(named, F.col(ROW) == F.col("row"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = grouped.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    return _without(docs, docs.select(ROW).join(first, F.col(ROW) == F.col("row"), "left_anti"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -155,6 +155,17 @@ def test_symbol_junk_fails_on_any_host_and_borderline_texts_on_worse_ones(spark)
     assert kept == {("good", 0): True, ("good", 7): True, ("good", 30): False, ("bad", 0): True, ("bad", 7): False, ("bad", 30): False}
 
 
+def test_pipeline_stages_judge_rows_and_keep_one_copy(spark):
+    import corpus_pipeline
+
+    # Made-up rows: copies under one id and without an id, and a poor text that shares its id with a good one.
+    texts = [(7, prose(11, 80)), (7, prose(11, 80)), (None, prose(12, 80)), (None, prose(12, 80)), (8, prose(13, 80)), (8, "too short"), (None, "short too")]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in texts], "doc_id LONG, text STRING, source STRING")
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.drop_repeated_passages):
+        docs = stage(spark, docs, "")
+    assert Counter((r.doc_id, " ".join(r.text.split())) for r in docs.collect()) == Counter({texts[0]: 1, texts[2]: 1, texts[4]: 1})
+
+
 def test_every_row_gets_a_verdict_and_empty_tables_work(spark, docs):
     from pyspark.sql import functions as F
 
