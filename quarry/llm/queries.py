@@ -101,6 +101,12 @@ def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """Four random segmentations of every conversation turn, to vary what fine-tuning sees."""
+    """Four random segmentations of every document and conversation turn, to vary what training sees.
+
+    A document's rows have its doc_id, a turn's rows its conv_id and turn.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(read_table(spark, root, "conversations"), model, key_cols=("conv_id", "turn"))
+    documents = sample_segmentations(read_table(spark, root, "documents"), model)
+    turns = sample_segmentations(read_table(spark, root, "conversations"), model, key_cols=("conv_id", "turn"))
+    both = documents.unionByName(turns, allowMissingColumns=True)
+    return both.select("doc_id", "conv_id", "turn", "sample", "ids", "log_prob", "inclusion")

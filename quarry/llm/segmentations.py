@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.shipping import ship_package
+from quarry.llm.words import slices
 
 SPACE = "▁"
 # Bounds on the words whose lattices a worker keeps, and on their length.
@@ -165,14 +166,13 @@ def sample_segmentations(rows: DataFrame, model: str, k: int = 4, sharpness: flo
     """
     ship_package(rows.sparkSession)
     seed = F.to_json(F.struct(*key_cols), {"ignoreNullFields": "false"})
-    chosen = rows.select(F.struct(*key_cols).alias("key"), seed.alias("seed"), F.col(text_col).alias("text"))
+    chosen = rows.select(F.struct(*key_cols).alias("key"), seed.alias("seed"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())]))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = segmenter(model, sharpness)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in slices(batch, "text"):
                 found = [[dict(zip(("ids", "log_prob", "inclusion"), s, strict=True)) for s in own.sample(text, k, key)] for text, key in zip(part.column("text").to_pylist(), part.column("seed").to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(found, kind)], names=["key", "samples"])
 

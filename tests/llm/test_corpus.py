@@ -166,6 +166,17 @@ def test_pipeline_stages_judge_rows_and_keep_one_copy(spark):
     assert Counter((r.doc_id, " ".join(r.text.split())) for r in docs.collect()) == Counter({texts[0]: 1, texts[2]: 1, texts[4]: 1})
 
 
+def test_documents_and_turns_are_segmented(spark, tmp_path):
+    from quarry.llm.queries import sampled_segmentations
+
+    # Made-up texts and chat turns.
+    spark.createDataFrame([(1, prose(1, 5000)), (2, None), (3, "some text")], "doc_id LONG, text STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0, "hello there"), (1, 1, "hi")], "conv_id LONG, turn INT, text STRING").write.parquet(f"{tmp_path}/conversations.parquet")
+    found = Counter((r.doc_id, r.conv_id, r.turn) for r in sampled_segmentations(spark, str(tmp_path)).collect())
+    assert found.keys() == {(1, None, None), (2, None, None), (3, None, None), (None, 1, 0), (None, 1, 1)}
+    assert found[1, None, None] == 4 and found[2, None, None] == 1
+
+
 def test_every_row_gets_a_verdict_and_empty_tables_work(spark, docs):
     from pyspark.sql import functions as F
 
