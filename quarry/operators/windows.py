@@ -7,7 +7,7 @@ rows from a range-partitioned sort instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,3 +118,36 @@ def group_row_number(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
     return out.withColumn(name, seq).drop(
         "_grn_id", "_grn_part", "_grn_first", "_grn_off", *[f"_grn_k{i}" for i in range(len(keys))]
     )
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], sums: Mapping[str, Column]) -> DataFrame:
+    """Adds ``name`` and ``name_total`` for each ``name: value`` of ``sums``.
+
+    ``name`` is the sum of ``value`` over the earlier rows of the row's group,
+    0 for the first; ``name_total`` is the whole group's sum.  NULL keys form
+    a group, NULL values count as 0.  Without ``keys`` the table is one group.
+    ``order_by`` should be a total order.
+
+    The rows are range-partitioned on (keys, order_by) and checkpointed, so a
+    group that holds most rows spreads over many tasks.  Each task sums its
+    own rows; one row per (partition, group) carries the sums before it.
+    """
+    names = list(sums)
+    ordered = df.withColumns({f"_rt_{n}": F.coalesce(c, F.lit(0)) for n, c in sums.items()})
+    ordered = ordered.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order_by).withColumn("_rt_id", F.monotonically_increasing_id())
+    ordered = reliable_checkpoint(ordered).withColumn("_rt_part", F.shiftright("_rt_id", 33))
+    stats = ordered.groupBy("_rt_part", *keys).agg(*[F.sum(f"_rt_{n}").alias(f"_rt_own_{n}") for n in names])
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        F.col("_rt_part").alias("_rt_of"), *[F.col(k).alias(f"_rt_k{i}") for i, k in enumerate(keys)],
+        *[F.coalesce(F.sum(f"_rt_own_{n}").over(earlier), F.lit(0)).alias(f"_rt_off_{n}") for n in names],
+        *[F.sum(f"_rt_own_{n}").over(group).alias(f"{n}_total") for n in names],
+    )
+    same = F.col("_rt_part") == F.col("_rt_of")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_rt_k{i}"))
+    here = Window.partitionBy("_rt_part", *keys).orderBy("_rt_id").rowsBetween(Window.unboundedPreceding, -1)
+    own = ordered.withColumns({n: F.coalesce(F.sum(f"_rt_{n}").over(here), F.lit(0)) for n in names})
+    joined = own.join(offsets, same).withColumns({n: F.col(n) + F.col(f"_rt_off_{n}") for n in names})
+    return joined.select(*df.columns, *names, *[f"{n}_total" for n in names])

@@ -194,3 +194,20 @@ def test_string_aggregates_equal_python(spark, rows):
         prefixed = "".join("|" + (r[1] if r[1] is not None else "null") for r in ordered)
         want[o] = (plain, prefixed)
     assert got == want
+
+
+def test_running_totals_per_group_and_over_the_table(spark):
+    from quarry.operators.windows import running_totals
+
+    rows = [(k, i, i % 5 or None) for i in range(200) for k in (["hot"] if i % 3 else ["a", None])]
+    df = spark.createDataFrame(rows, "k STRING, i INT, n INT").repartition(7)
+    for keys in (["k"], []):
+        sums, want = {}, []
+        for k, i, n in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
+            group = k if keys else 0
+            want.append((k, i, sums.get(group, (0, 0))))
+            sums[group] = tuple(a + b for a, b in zip(sums.get(group, (0, 0)), (1, n or 0)))
+        order = [F.col("i")] if keys else [F.col("k").asc_nulls_first(), F.col("i")]
+        found = running_totals(df, keys, order, {"place": F.lit(1), "total": F.col("n")}).collect()
+        assert {(r.k, r.i, (r.place, r.total), (r.place_total, r.total_total)) for r in found} == {(k, i, before, sums[k if keys else 0]) for k, i, before in want}
+    assert running_totals(df.limit(0), ["k"], [F.col("i")], {"place": F.lit(1)}).count() == 0
