@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.llm.host_rules import MEASURES, apply_host_rules, split_words
 from quarry.llm.katz import score_texts
 from quarry.llm.language import identify_languages, learn_dictionaries
+from quarry.llm.merkle import fold_proof, merkle_proofs, proof_digest, row_digest
 from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import score_quality
@@ -110,3 +111,21 @@ def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     turns = sample_segmentations(read_table(spark, root, "conversations"), model, key_cols=("conv_id", "turn"))
     both = documents.unionByName(turns, allowMissingColumns=True)
     return both.select("doc_id", "conv_id", "turn", "sample", "ids", "log_prob", "inclusion")
+
+
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle digests and proofs of all documents, and whether each stands up to a check.
+
+    To show that the proofs find changes, a third of the documents, chosen by
+    the CRC-32 of their ids, are checked with their text in lower case.
+    """
+    lower = F.translate("text", LETTERS, LETTERS.lower())
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    seen = row_digest([F.when(changed, lower).otherwise(F.col("text")) if c == "text" else F.col(c) for c in MANIFEST_COLUMNS])
+    proofs = merkle_proofs(read_table(spark, root, "documents").withColumn("seen", seen), MANIFEST_COLUMNS, keep=("seen",))
+    folded = proofs.withColumn("folded_root", fold_proof(F.col("seen"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
