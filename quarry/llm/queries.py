@@ -16,6 +16,7 @@ from quarry.llm.host_rules import MEASURES, apply_host_rules, split_words
 from quarry.llm.katz import score_texts
 from quarry.llm.language import identify_languages, learn_dictionaries
 from quarry.llm.merkle import fold_proof, merkle_proofs, proof_digest, row_digest
+from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import score_quality
@@ -129,3 +130,9 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     proofs = merkle_proofs(read_table(spark, root, "documents").withColumn("seen", seen), MANIFEST_COLUMNS, keep=("seen",))
     folded = proofs.withColumn("folded_root", fold_proof(F.col("seen"), F.col("path")))
     return folded.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and what its source was due."""
+    pieces = mix_sources(read_table(spark, root, "documents"))
+    return pieces.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("length").alias("taken")).drop("row")
