@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.collocations import mine_collocations
 from quarry.llm.host_rules import MEASURES, apply_host_rules, split_words
 from quarry.llm.katz import score_texts
 from quarry.llm.language import identify_languages, learn_dictionaries
@@ -136,3 +137,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, and what its source was due."""
     pieces = mix_sources(read_table(spark, root, "documents"))
     return pieces.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("length").alias("taken")).drop("row")
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return mine_collocations(read_table(spark, root, "documents"))
