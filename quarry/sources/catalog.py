@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import session_settings
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -44,19 +45,6 @@ def create_partitioned_table(
     )
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def conform_to_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Reorder and cast ``df``'s columns (matched by name) to ``table``'s schema."""
     target = spark.table(table).schema
@@ -71,7 +59,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None
     restored.
     """
     data = conform_to_table(spark, df, table)
-    with _session_conf(spark, _OVERWRITE_MODE, "dynamic"):
+    with session_settings(spark, {_OVERWRITE_MODE: "dynamic"}):
         data.write.insertInto(table, overwrite=True)
 
 

@@ -2,27 +2,26 @@
 
 The stream's records carry the broker's columns (``key``, ``value``,
 ``topic``, ``partition``, ``offset``, ``timestamp``).  Values are decoded to
-words before grouping; counts are kept per sliding event-time window with a
-watermark that bounds lateness and lets Spark drop finished windows' state.
-
-Results leave the stream in update mode through ``foreachBatch``: each
-micro-batch's changed counts are written as the folder ``batch=<id>``
-(replacing that folder, so a replayed batch is idempotent), and the current
-count of a (window, word) is the one from its latest batch.
+words before grouping.  Records are in order within a topic partition only, so
+each partition's newest event time decides which of its records are late; it
+is kept in the stream's state.
+
+What is on time is counted per sliding window as it arrives: each micro-batch
+writes its own counts as the folder ``batch=<id>`` (replacing that folder, so
+a replayed batch is idempotent), and a window's count is the sum over its
+batches.  So no window's counts stay in memory, however long records may be
+late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import latest_row
-from quarry.session import scratch_path
+from quarry.session import scratch_path, session_settings
 from quarry.sources.files import path_exists
 from quarry.sources.tables import table_path
+from quarry.streaming.lateness import drop_late_records
 
 WORD_STREAM_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
@@ -43,65 +42,50 @@ def decode_words(records: DataFrame) -> DataFrame:
     )
 
 
-def windowed_word_count(
+def windowed_word_count(words: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Counts per (sliding window, word) of (timestamp, word) rows.
+
+    On a stream, give the words a watermark first: it bounds the windows that
+    Spark keeps open.
+    """
+    counts = words.groupBy(F.window("timestamp", size, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
+
+
+def run_word_counts(
     records: DataFrame,
+    output: str,
+    checkpoint: str,
     size: str = "10 minutes",
     slide: str = "5 minutes",
     lateness: str = "10 minutes",
-    partitions: Sequence[tuple[str, int]] = (),
-) -> DataFrame:
-    """Counts per (sliding window, word) with an event-time watermark of ``lateness``.
-
-    Records are in order within a topic partition only.  Name all (topic,
-    partition) pairs in ``partitions`` to give each a watermark of its own: the
-    slowest one then decides what is late, so a partition that runs ahead
-    cannot make another's records late.
+    state_partitions: int | None = None,
+) -> None:
+    """Count a streaming DataFrame's words into ``output`` until its input is consumed.
+
+    Progress and state live in ``checkpoint``; a restart with the same
+    checkpoint resumes after the last committed batch.  ``state_partitions``
+    (by default the session's number of shuffle partitions) is how many tasks
+    share the topic partitions; it is fixed by the first start.
     """
-    parts = [records.where(F.col("topic").eqNullSafe(t) & F.col("partition").eqNullSafe(n)) for t, n in partitions]
-    words = reduce(DataFrame.unionAll, [decode_words(p).withWatermark("timestamp", lateness) for p in parts or [records]])
-    counts = words.groupBy(F.window("timestamp", size, slide).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
-    )
 
-
-def _batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(path)
-        )
-
-    return write
+        counts = windowed_word_count(decode_words(batch), size, slide).withColumn("batch", F.lit(int(batch_id)))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output)
 
-
-def run_word_counts(records: DataFrame, output: str, checkpoint: str, **window_args) -> None:
-    """Run the windowed count over a streaming DataFrame until its input is consumed.
-
-    Progress and window state live in ``checkpoint``; a restart with the same
-    checkpoint resumes after the last committed batch.
-    """
-    counts = windowed_word_count(records, **window_args)
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(output))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    on_time = drop_late_records(records.select("topic", "partition", "timestamp", "value"), ["topic", "partition"], "timestamp", lateness)
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(records.sparkSession, settings):
+        query = on_time.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest count of every (window, word) written so far."""
+    """The count of every (window, word) over all batches written so far."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], COUNT_SCHEMA).drop("batch")
     written = spark.read.schema(COUNT_SCHEMA).parquet(output)
-    latest = latest_row(written, ["window_start", "word"], [F.col("batch")])
-    return latest.select("window_start", "window_end", "word", "count")
+    return written.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
 
 
 def read_record_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -137,6 +121,5 @@ def windowed_word_count_stream_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "word-counts")
     # A glob keeps the single table file readable by the directory-based file source.
     records = read_record_files(spark, table_path(root, "word_stream")[:-1] + "[t]")
-    partitions = spark.read.parquet(table_path(root, "word_stream")).select("topic", "partition").distinct().collect()
-    run_word_counts(records, f"{work}/out", f"{work}/checkpoint", partitions=[tuple(p) for p in partitions])
+    run_word_counts(records, f"{work}/out", f"{work}/checkpoint")
     return current_counts(spark, f"{work}/out")

@@ -36,7 +36,7 @@ def test_windowed_counts_respect_lateness(spark, tmp_path):
     words.run_word_counts(words.read_record_files(spark, inbox), out, ckpt)
     got = {(r.window_start.replace(tzinfo=None), r.word): r["count"] for r in words.current_counts(spark, out).collect()}
     w = lambda m: (T0 + dt.timedelta(minutes=m)).replace(tzinfo=None)
-    assert got[(w(-5), "amber")] == 2 and got[(w(0), "amber")] in (2, 3)
+    assert got[(w(-5), "amber")] == 2 and got[(w(0), "amber")] == 2
     assert got[(w(30), "amber")] == 1 and got[(w(35), "amber")] == 1
     assert got[(w(25), "Amber")] == 1 and got[(w(30), "Amber")] == 1
     assert not any(word == "" for _, word in got)
@@ -48,11 +48,33 @@ def test_a_partition_ahead_makes_no_other_record_late(spark, tmp_path):
         row = (None, b"amber", "wordfeed.a", partition, offset, T0 + dt.timedelta(minutes=minute), 0)
         write_batch(spark, [row], inbox)
     records = words.read_record_files(spark, inbox, files_per_batch=1)
-    words.run_word_counts(records, str(tmp_path / "out"), str(tmp_path / "ckpt"), partitions=[("wordfeed.a", 0), ("wordfeed.a", 1)])
+    words.run_word_counts(records, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     # Every record lies in two windows.
     assert words.current_counts(spark, str(tmp_path / "out")).agg(F.sum("count")).first()[0] == 8
 
 
+def test_word_counts_read_the_source_once(spark, tmp_path):
+    from quarry.streaming.lateness import drop_late_records
+
+    inbox = str(tmp_path / "in")
+    write_batch(spark, [record(0, 0, b"amber")], inbox)
+    kept = drop_late_records(words.read_record_files(spark, inbox), ["topic", "partition"], "timestamp")
+    assert kept.columns == words.read_record_files(spark, inbox).columns
+    assert kept._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
+
+
+def test_windowed_count_of_a_stream_with_one_watermark(spark, tmp_path):
+    inbox = str(tmp_path / "in")
+    for offset, minute in enumerate([0, 1, 60, 61, 2, 120]):
+        write_batch(spark, [record(offset, minute, b"amber")], inbox)
+    stream = words.decode_words(words.read_record_files(spark, inbox, files_per_batch=1)).withWatermark("timestamp", "10 minutes")
+    counts = words.windowed_word_count(stream, slide="10 minutes")
+    query = counts.writeStream.outputMode("append").format("memory").queryName("closed_windows").trigger(availableNow=True)
+    query.option("checkpointLocation", str(tmp_path / "ckpt")).start().awaitTermination()
+    found = {r.window_start.replace(tzinfo=None): r["count"] for r in spark.table("closed_windows").collect()}
+    assert found == {(T0 + dt.timedelta(minutes=m)).replace(tzinfo=None): n for m, n in ((0, 2), (60, 2))}
+
+
 def test_document_stream_restart_equals_batch(spark, small_root, tmp_path):
     media = spark.read.parquet(f"{small_root}/media_docs.parquet")
     staged = tmp_path / "staged"
