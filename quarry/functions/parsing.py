@@ -22,6 +22,8 @@ _DOTTED_SHAPE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 _INTEGER_SHAPE = r"^[0-9]{1,10}$"
 _DIGITS_SHAPE = r"^[0-9]+$"
 
+OCTET_BREAK = r"\."
+
 MAX_IPV4 = 4294967295
 
 
@@ -75,13 +77,11 @@ def digits_to_long(c: str) -> Column:
 def ipv4_sql(c: str) -> str:
     """Spark SQL text of :func:`parse_ipv4` for column ``c``."""
     t = f"trim({_name(c)})"
-    octet = [f"try_cast(split({t}, '[.]')[{i}] AS BIGINT)" for i in range(4)]
-    in_range = " AND ".join(f"{o} <= 255" for o in octet)
+    # An octet above 255 makes the sum NULL.
+    add = "(sum, octet) -> sum * 256 + CASE WHEN CAST(octet AS INT) <= 255 THEN CAST(octet AS INT) END"
     return (
-        f"CASE WHEN {t} RLIKE {_lit(_DOTTED_SHAPE)} AND {in_range} "
-        f"THEN {octet[0]} * 16777216 + {octet[1]} * 65536 + {octet[2]} * 256 + {octet[3]} "
-        f"WHEN {t} RLIKE {_lit(_INTEGER_SHAPE)} AND try_cast({t} AS BIGINT) <= {MAX_IPV4} "
-        f"THEN try_cast({t} AS BIGINT) END"
+        f"CASE WHEN {t} RLIKE {_lit(_DOTTED_SHAPE)} THEN aggregate(split({t}, {_lit(OCTET_BREAK)}), 0L, {add}) "
+        f"WHEN {t} RLIKE {_lit(_INTEGER_SHAPE)} AND CAST({t} AS BIGINT) <= {MAX_IPV4} THEN CAST({t} AS BIGINT) END"
     )
 
 

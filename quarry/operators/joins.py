@@ -1,7 +1,5 @@
 """Join operators that Spark has no single call for.
 
-* :func:`range_join` joins points to the intervals that contain them as a
-  hash equi-join on bins instead of a nested loop.
 * :func:`broadcast_if_small` broadcasts a side only after measuring it.
 * :func:`label_matches`, :func:`full_theta_join`, :func:`full_join_keep_empty`
   and :func:`semi_join_on_aggregate` cover the remaining join shapes.
@@ -14,119 +12,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension side that may be broadcast to every task.  At about
-# 100 bytes per row the bound keeps a broadcast near 50 MiB.
-BROADCAST_MAX_ROWS = 500_000
+# Data of a dimension side that may be broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes: 16 for each column, and the length of its text."""
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
+    return sum(sizes, F.lit(16 * len(df.columns))).cast("bigint")
 
-    Counting runs the side's plan once; use it only on dimension-sized inputs
-    (lookup lists, aggregated keys).  A larger side is returned unhinted
-    and joins by shuffle.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
-
-
-_CLOSED = {"neither": (1, 1), "both": (0, 0), "left": (0, 1), "right": (1, 0)}
-
-
-def _bin_levels(bin_bits: int, fanout_bits: int, value_bits: int) -> list[int]:
-    levels = [bin_bits]
-    while (1 << max(value_bits - levels[-1], 0)) + 1 > (1 << fanout_bits) + 1:
-        levels.append(levels[-1] + fanout_bits)
-    return levels
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
+    """Hint ``df`` for broadcast when its rows take at most ``max_bytes``.
 
-def range_join(
-    points: DataFrame,
-    ranges: DataFrame,
-    value: str,
-    lo: str,
-    hi: str,
-    closed: str = "neither",
-    bin_bits: int | None = None,
-    fanout_bits: int = 4,
-    value_bits: int = 32,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Inner join of every point with every range that contains it.
-
-    ``closed`` says which bounds belong to a range: ``neither`` (the default,
-    ``lo < value < hi``), ``both``, ``left`` or ``right``.  A range with a NULL
-    bound, or with no value between its bounds, contains nothing; a point
-    inside two overlapping ranges gives two rows.
-
-    Plan: values are cut into bins of ``2**bin_bits`` (by default the
-    geometric mean of the range widths, rounded down to a power of two, so a
-    typical range touches two or three bins and a few very wide ranges do not
-    inflate the bins of the others).  A range is assigned to the finest bin level at which
-    it touches at most ``2**fanout_bits + 1`` bins and is exploded over those
-    bins; coarser levels (each ``2**fanout_bits`` times wider) hold the wide
-    ranges.  Each point gets one bin per level, so a (point, range) pair meets
-    exactly once, and an exact residual predicate removes false candidates.
-
-    The exploded side has at most ``(2**fanout_bits + 1)`` rows per range, a
-    bound proven before anything is built.  When that bound is within
-    ``broadcast_max_rows`` the exploded ranges are broadcast and the large
-    point side is joined where it lies, without a shuffle; otherwise both
-    sides shuffle on (level, bin).  One small aggregate over the ranges
-    (their count and mean log width) is run to decide.
-
-    ``value``, ``lo`` and ``hi`` must be integral columns holding values below
-    ``2**value_bits``; all other columns of both sides are kept.
+    Measuring runs the side's plan once; use it only on dimension-sized inputs
+    (lookup lists, aggregated keys).  A larger side is returned unhinted
+    and joins by shuffle.
     """
-    if closed not in _CLOSED:
-        raise ValueError(f"closed must be one of {sorted(_CLOSED)}")
-    lo_pad, hi_pad = _CLOSED[closed]
-    max_bins = (1 << fanout_bits) + 1
-
-    first = F.col(lo).cast("bigint") + F.lit(lo_pad)
-    last = F.col(hi).cast("bigint") - F.lit(hi_pad)
-    valid = ranges.where(first.isNotNull() & last.isNotNull() & (first <= last))
-    stats = valid.agg(F.count(F.lit(1)).alias("n"), F.avg(F.log2(last - first + 1)).alias("log_w")).first()
-    n_ranges, log_width = stats["n"], stats["log_w"]
-    if bin_bits is None:
-        bin_bits = min(max(int(log_width or 0.0), 0), value_bits)
-    levels = _bin_levels(bin_bits, fanout_bits, value_bits)
-
-    def n_bins(bits: int) -> Column:
-        return F.shiftright(last, bits) - F.shiftright(first, bits) + 1
-
-    level = F.lit(len(levels) - 1)
-    for i in reversed(range(len(levels) - 1)):
-        level = F.when(n_bins(levels[i]) <= max_bins, F.lit(i)).otherwise(level)
-    bins = F.sequence(F.shiftright(first, levels[-1]), F.shiftright(last, levels[-1]))
-    for i in reversed(range(len(levels) - 1)):
-        bins = F.when(level == i, F.sequence(F.shiftright(first, levels[i]), F.shiftright(last, levels[i]))).otherwise(
-            bins
-        )
-
-    exploded = valid.select("*", level.alias("_rj_level"), F.explode(bins).alias("_rj_bin"))
-    if n_ranges * max_bins <= broadcast_max_rows:
-        exploded = F.broadcast(exploded)
-
-    v = F.col(value).cast("bigint")
-    keyed_points = points.select(
-        "*",
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(i).alias("_rj_plevel"), F.shiftright(v, b).alias("_rj_pbin")) for i, b in enumerate(levels)]
-            )
-        ),
-    )
-
-    inside = (v >= F.col(lo).cast("bigint") + F.lit(lo_pad)) & (v <= F.col(hi).cast("bigint") - F.lit(hi_pad))
-    joined = keyed_points.join(
-        exploded,
-        (F.col("_rj_plevel") == F.col("_rj_level")) & (F.col("_rj_pbin") == F.col("_rj_bin")) & inside,
-        "inner",
-    )
-    return joined.drop("_rj_plevel", "_rj_pbin", "_rj_level", "_rj_bin")
+    small = (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= max_bytes
+    return (F.broadcast(df) if small else df), small
 
 
 def label_matches(
@@ -152,7 +56,7 @@ def full_theta_join(
     right: DataFrame,
     left_col: str,
     right_col: str,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Full outer join of two single-column key sets on ``left != right``.
 
@@ -165,11 +69,11 @@ def full_theta_join(
     """
     lv = left.select(F.col(left_col).alias("_ft_l"))
     rv = right.select(F.col(right_col).alias("_ft_r"))
-    l_small, l_ok = broadcast_if_small(lv, broadcast_max_rows)
+    l_small, l_ok = broadcast_if_small(lv, broadcast_max_bytes)
     if l_ok:
         inner = rv.join(l_small, F.col("_ft_l") != F.col("_ft_r"), "inner")
     else:
-        r_small, _ = broadcast_if_small(rv, broadcast_max_rows)
+        r_small, _ = broadcast_if_small(rv, broadcast_max_bytes)
         inner = lv.join(r_small, F.col("_ft_l") != F.col("_ft_r"), "inner")
 
     # A value has an unequal partner unless the other side's non-NULL values

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import epoch_seconds
 from quarry.functions.parsing import digits_to_long, parse_ipv4, strict_timestamp
 from quarry.operators.dataflow import partition_profile, with_row_id
-from quarry.operators.joins import range_join
+from quarry.operators.ranges import range_join
 from quarry.session import scratch_path
 from quarry.sources import catalog
 from quarry.sources.files import path_exists
@@ -28,19 +28,25 @@ from quarry.sources.tables import read_ip_blocks, read_login_log
 LOGIN_TABLE_DDL = "logtime STRING, account_id BIGINT, province STRING, log_date STRING"
 
 
-def valid_logins(logins: DataFrame) -> DataFrame:
-    """Login rows with a strict ``yyyy-MM-dd HH:mm:ss`` time and a parsable address.
+def timed_logins(logins: DataFrame) -> DataFrame:
+    """Login rows with a strict ``yyyy-MM-dd HH:mm:ss`` time.
 
-    Adds ``ip_num`` (the address as a number) and replaces ``account_id`` by
-    its trimmed digits as BIGINT (NULL when not numeric; the row stays).
-    Rows without a time or an address are left out by the scan itself.
+    Adds ``ip_num`` (the address as a number, NULL if it can't be parsed) and
+    replaces ``account_id`` by its trimmed digits as BIGINT (NULL when not
+    numeric; the row stays).  Rows without a time or an address are left out by
+    the scan itself.
     """
     present = logins.where(F.col("logtime").isNotNull() & F.col("ip").isNotNull())
-    return present.where(strict_timestamp("logtime").isNotNull() & parse_ipv4("ip").isNotNull()).select(
+    return present.where(strict_timestamp("logtime").isNotNull()).select(
         "logtime", digits_to_long("account_id").alias("account_id"), parse_ipv4("ip").alias("ip_num")
     )
 
 
+def valid_logins(logins: DataFrame) -> DataFrame:
+    """The rows of :func:`timed_logins` whose address could be parsed."""
+    return timed_logins(logins).where(F.col("ip_num").isNotNull())
+
+
 def parsed_blocks(blocks: DataFrame) -> DataFrame:
     """Address blocks with numeric bounds; unparsable bounds become NULL."""
     return blocks.select(
@@ -56,9 +62,8 @@ def geolocate_logins(logins: DataFrame, blocks: DataFrame) -> DataFrame:
 
     Columns: logtime (input text), account_id BIGINT, country, province.
     """
-    joined = range_join(
-        valid_logins(logins), parsed_blocks(blocks), "ip_num", "block_lo", "block_hi", closed="neither"
-    )
+    # A row without a number is in no block; a filter on it would parse every address twice.
+    joined = range_join(timed_logins(logins), parsed_blocks(blocks), "ip_num", "block_lo", "block_hi", closed="neither")
     return joined.select("logtime", "account_id", "country", "province")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from quarry.operators.joins import full_join_keep_empty, full_theta_join, label_matches, range_join
+from quarry.operators.joins import full_join_keep_empty, full_theta_join, label_matches
+from quarry.operators.ranges import range_join, sweep_join
 
 VALUES = st.one_of(st.none(), st.integers(min_value=0, max_value=255))
 
@@ -35,7 +36,7 @@ def test_range_join_equals_nested_loop(spark, points, ranges, closed):
     r = [(j, lo, hi) for j, (lo, hi) in enumerate(ranges)]
     pdf = spark.createDataFrame(p, "pid INT, v BIGINT")
     rdf = spark.createDataFrame(r, "rid INT, lo BIGINT, hi BIGINT")
-    got = range_join(pdf, rdf, "v", "lo", "hi", closed=closed, bin_bits=2, fanout_bits=2, value_bits=8)
+    got = range_join(pdf, rdf, "v", "lo", "hi", closed=closed, bin_bits=2, fanout_bits=2)
     rows = sorted((row.pid, row.rid) for row in got.select("pid", "rid").collect())
     assert rows == brute_range(p, r, closed)
 
@@ -92,7 +93,7 @@ def test_range_join_with_bins_from_typical_width(spark, points, ranges):
     r = [(j, lo, hi) for j, (lo, hi) in enumerate(ranges)]
     pdf = spark.createDataFrame(p, "pid INT, v BIGINT")
     rdf = spark.createDataFrame(r, "rid INT, lo BIGINT, hi BIGINT")
-    got = range_join(pdf, rdf, "v", "lo", "hi", fanout_bits=2, value_bits=8, broadcast_max_rows=20)
+    got = range_join(pdf, rdf, "v", "lo", "hi", fanout_bits=2)
     rows = sorted((row.pid, row.rid) for row in got.select("pid", "rid").collect())
     assert rows == brute_range(p, r, "neither")
 
@@ -106,3 +107,36 @@ def test_semi_join_on_aggregate_keeps_detail_rows_of_qualifying_keys(spark):
     qualifying = detail.groupBy("item").agg(F.count_distinct("member").alias("n")).where("n > 1")
     got = sorted(tuple(r) for r in semi_join_on_aggregate(detail, qualifying, ["item"]).collect())
     assert got == [("i1", "u1"), ("i1", "u1"), ("i1", "u2")]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    points=st.lists(VALUES, max_size=40),
+    ranges=st.lists(st.tuples(VALUES, VALUES), max_size=12),
+    closed=st.sampled_from(["neither", "both", "left", "right"]),
+)
+def test_range_join_without_a_broadcast(spark, points, ranges, closed):
+    # Half of the points have one value, which fills several cells.
+    p = [(i, v if i % 2 else 100) for i, v in enumerate(points)]
+    r = [(j, lo, hi) for j, (lo, hi) in enumerate(ranges)]
+    pdf, rdf = spark.createDataFrame(p, "pid INT, v BIGINT"), spark.createDataFrame(r, "rid INT, lo BIGINT, hi BIGINT")
+    got = range_join(pdf, rdf, "v", "lo", "hi", closed=closed, broadcast_max_bytes=-1, cell_rows=5)
+    assert sorted((row.pid, row.rid) for row in got.select("pid", "rid").collect()) == brute_range(p, r, closed)
+
+
+def test_sweep_copies_ranges_only_to_the_cells_they_cross(spark):
+    points = spark.range(1000).selectExpr("id AS pid", "IF(id < 500, 7, id) AS v")
+    narrow = [(j, 500 + j, 500 + j) for j in range(0, 500, 2)]
+    swept = sweep_join(points, spark.createDataFrame(narrow, "rid INT, first BIGINT, last BIGINT"), "v", "first", "last", cell_rows=50)
+    assert swept.count() == 250
+    plan = swept._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "NestedLoop" not in plan
+    hot = spark.createDataFrame([(0, 7, 7), (1, 0, 2000)], "rid INT, first BIGINT, last BIGINT")
+    assert sweep_join(points, hot, "v", "first", "last", cell_rows=50).count() == 1500
+
+
+def test_broadcasts_are_sized_in_bytes(spark):
+    from quarry.operators.joins import broadcast_if_small
+
+    wide = spark.createDataFrame([("x" * 5000,)] * 3, "text STRING")
+    assert broadcast_if_small(wide, 20_000)[1] and not broadcast_if_small(wide, 10_000)[1]

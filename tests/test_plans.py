@@ -82,3 +82,13 @@ def test_missing_values_are_left_out_by_the_login_scan(spark, small_root):
 
     plan = plan_of(valid_logins(read_login_log(spark, small_root)))
     assert "IsNotNull(logtime)" in plan.split("PushedFilters")[1] and "Exchange" not in plan
+
+
+def test_an_address_is_parsed_once_per_login(spark, small_root):
+    from quarry.functions.parsing import _DOTTED_SHAPE
+    from quarry.plans.logins import geolocate_logins
+    from quarry.sources.tables import read_ip_blocks, read_login_log
+
+    located = geolocate_logins(read_login_log(spark, small_root), read_ip_blocks(spark, small_root))
+    lines = located._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum(line.count(_DOTTED_SHAPE) for line in lines if "logtime" in line) == 1
