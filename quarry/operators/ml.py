@@ -20,6 +20,7 @@ from pyspark.ml.stat import ChiSquareTest, Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.windows import group_row_number
 from quarry.session import reliable_checkpoint
 
 # White-space characters a token boundary is made of: space, tab, line feed,
@@ -41,18 +42,14 @@ def tokens(text: Column | str) -> Column:
 def term_counts(df: DataFrame, id_col: str, text_col: str, num_features: int = 1000) -> DataFrame:
     """(id, bucket, tf): hashed term counts per document, one row per non-empty bucket.
 
-    ``HashingTF`` builds each document's sparse count vector; its non-zero
-    entries are then unpacked with array functions.  A document's counts
-    never leave its row, so no shuffle is needed.
+    ``HashingTF`` builds each document's sparse count vector, whose entries are
+    read as they are stored.  A document's counts never leave its row, so no
+    shuffle is needed.
     """
     docs = df.where(F.col(text_col).isNotNull()).select(id_col, tokens(text_col).alias("_tokens"))
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features).transform(docs)
-    counts = vector_to_array("_tf")
-    entries = F.filter(
-        F.transform(counts, lambda x, i: F.struct(i.cast("int").alias("bucket"), x.alias("tf"))),
-        lambda e: e["tf"] > 0,
-    )
-    return hashed.select(id_col, F.inline(entries))
+    vector = F.unwrap_udt("_tf")
+    return hashed.select(id_col, F.inline(F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("tf"))))
 
 
 def text_classifier(text_col: str, label_col: str, num_features: int = 1000, max_iter: int = 10, reg: float = 0.001) -> Pipeline:
@@ -147,20 +144,43 @@ def chi_square_rows(df: DataFrame, features: Sequence[str], label: str) -> DataF
     return spark.createDataFrame(rows, "feature STRING, statistic DOUBLE, dof INT, p_value DOUBLE")
 
 
-def frequency_index(fit_on: DataFrame, apply_to: DataFrame, col: str, out_col: str, handle_invalid: str = "skip") -> DataFrame:
-    """Index ``col`` by descending frequency in ``fit_on`` (ties alphabetical); apply to ``apply_to``.
+def frequency_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, value, index) for every distinct non-NULL text of each column.
 
-    ``skip`` drops rows whose value is NULL or unseen; ``keep`` gives them
-    the index equal to the number of fitted values.
+    The most frequent value of a column has index 0.0, the next 1.0, ties in
+    alphabetical order.  All columns are counted in one pass and numbered from
+    one range-partitioned sort; no list of values is collected anywhere.
     """
-    model = StringIndexer(inputCol=col, outputCol=out_col, handleInvalid=handle_invalid, stringOrderType="frequencyDesc").fit(fit_on)
-    return model.transform(apply_to)
+    cells = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(cols)])
+    counts = df.select(F.inline(cells)).where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    numbered = group_row_number(counts, ["column"], [F.col("n").desc(), F.col("value")], "place")
+    return numbered.select("column", "value", (F.col("place") - 1).cast("double").alias("index"))
+
+
+def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: dict[str, str], handle_invalid: str = "keep") -> DataFrame:
+    """Adds the index of each column's value: ``columns`` names the new column of each.
+
+    The columns are those that the dictionary was made of, in the same order.
+    ``skip`` drops rows with a NULL or unknown value; ``keep`` gives them the
+    number of values that the dictionary has for the column.
+    """
+    if handle_invalid not in ("keep", "skip"):
+        raise ValueError("handle_invalid is keep or skip")
+    sizes = {}
+    if handle_invalid == "keep":
+        sizes = {r["column"]: r["n"] for r in dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for i, (col, name) in enumerate(columns.items()):
+        own = dictionary.where(F.col("column") == i).select(F.col("value").alias("_value"), F.col("index").alias("_index"))
+        joined = df.join(own, F.col(col).cast("string") == F.col("_value"), "left" if handle_invalid == "keep" else "inner")
+        df = joined.withColumn(name, F.coalesce("_index", F.lit(float(sizes.get(i, 0))))).drop("_value", "_index")
+    return df
+
+
+def frequency_index(fit_on: DataFrame, apply_to: DataFrame, col: str, out_col: str, handle_invalid: str = "skip") -> DataFrame:
+    """Index ``col`` by descending frequency in ``fit_on``; apply to ``apply_to``."""
+    return apply_dictionary(apply_to, frequency_dictionary(fit_on, [col]), {col: out_col}, handle_invalid)
 
 
 def index_columns(df: DataFrame, cols: Sequence[str], handle_invalid: str = "keep") -> DataFrame:
-    """Index every column of ``cols`` into ``<col>_index`` with one multi-column indexer."""
-    model = StringIndexer(
-        inputCols=list(cols), outputCols=[f"{c}_index" for c in cols], handleInvalid=handle_invalid,
-        stringOrderType="frequencyDesc",
-    ).fit(df)
-    return model.transform(df)
+    """Index every column of ``cols`` into ``<col>_index``, all counted in one pass."""
+    return apply_dictionary(df, frequency_dictionary(df, cols), {c: f"{c}_index" for c in cols}, handle_invalid)

@@ -80,3 +80,27 @@ def test_chi_square_matches_hand_computation(spark, small_root):
     assert math.isclose(rows["channel"].statistic, stat, rel_tol=1e-9)
     assert rows["channel"].dof == (len(row_tot) - 1) * (len(col_tot) - 1)
     assert 0.0 <= rows["channel"].p_value <= 1.0
+
+
+def test_indexes_equal_the_library_indexer_and_nothing_is_collected(spark, monkeypatch):
+    from pyspark.ml.feature import StringIndexer
+
+    from quarry.operators import ml
+
+    rows = [(i, ["b", "a", "c", None, "", "é"][i * i % 6], f"v{i % 40}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id INT, x STRING, y STRING").repartition(5)
+    model = StringIndexer(inputCols=["x", "y"], outputCols=["x_index", "y_index"], handleInvalid="keep", stringOrderType="frequencyDesc").fit(df)
+    assert sorted(map(repr, ml.index_columns(df, ["x", "y"]).collect())) == sorted(map(repr, model.transform(df).collect()))
+    seen = df.where("id < 20")
+    found = ml.frequency_index(seen, df, "y", "i", "skip")
+    assert found.count() == 160 and found.select("i").distinct().count() == 20
+    assert ml.index_columns(df.limit(0), ["x"]).count() == 0
+
+
+def test_term_counts_read_sparse_entries(spark):
+    from quarry.operators import ml
+
+    df = spark.createDataFrame([(1, "red fox red"), (2, ""), (3, None)], "id INT, text STRING")
+    found = ml.term_counts(df, "id", "text", 1 << 18)
+    assert sorted((r.id, r.tf) for r in found.collect()) == [(1, 1.0), (1, 2.0), (2, 1.0)]
+    assert "vector_to_array" not in found._jdf.queryExecution().optimizedPlan().toString()
