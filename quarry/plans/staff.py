@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from quarry.functions.udfs import register_staff_functions
 from quarry.session import scratch_path
 from quarry.sources import catalog
-from quarry.sources.keyed import incremental_merge, write_snapshot
+from quarry.sources.keyed import merge_bucketed, write_bucketed
 from quarry.sources.tables import read_table
 
 STAFF_DDL = "empid BIGINT, name STRING, dept STRING, age INT, salary DOUBLE, cr_date TIMESTAMP"
+STAFF_BUCKETS = 16
 MERGE_SINCE = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
@@ -64,9 +65,9 @@ SELECT empid, CAST(length(name) AS INTEGER) AS name_len, age >= 18 AS is_adult F
 """
 
 
-def merge_staff(base: DataFrame, delta: DataFrame, since: datetime = MERGE_SINCE) -> DataFrame:
+def merge_staff(snapshot: DataFrame, delta: DataFrame, since: datetime = MERGE_SINCE) -> DataFrame:
     """Staff rows changed since ``since`` merged into the snapshot, latest change winning."""
-    return incremental_merge(base, delta, "empid", "cr_date", since)
+    return merge_bucketed(snapshot, delta, "empid", "cr_date", since)
 
 
 INCREMENTAL_MERGE_STAFF_SQL = """
@@ -81,10 +82,14 @@ SELECT empid, name, dept, age, salary, cr_date FROM r WHERE rn = 1
 def incremental_merge_staff_job(spark: SparkSession, root: str) -> DataFrame:
     """Staff rows changed since ``since`` merged into the snapshot, latest change winning.
 
-    Reads the tables of the data set folder ``root``; see :func:`merge_staff`.
+    The staff table is imported as a bucketed snapshot; the merge writes the
+    next one beside it, in the same buckets.  See :func:`merge_staff`.
     """
-    merged = merge_staff(_base(spark, root), read_table(spark, root, "staff_delta"))
-    return write_snapshot(merged, scratch_path(spark, "staff-snapshot"))
+    folder = scratch_path(spark, "staff-snapshot")
+    name = "staff_snapshot_" + folder.rsplit("-", 1)[-1]
+    snapshot = write_bucketed(_base(spark, root), f"{name}_0", f"{folder}/0", "empid", STAFF_BUCKETS)
+    merged = merge_staff(snapshot, read_table(spark, root, "staff_delta"))
+    return write_bucketed(merged, f"{name}_1", f"{folder}/1", "empid", STAFF_BUCKETS, placed=True)
 
 
 def name_predicate_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,32 @@ def incremental_merge(
     return merged.select(*base.columns)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int, placed: bool = False) -> DataFrame:
+    """Write ``df`` as a new catalog table in ``buckets`` buckets by ``key``, one sorted file each; returns the table.
+
+    ``placed`` says that each task already has whole buckets, as after a join
+    with a table of as many buckets, so that the rows needn't be shuffled.
+    """
+    rows = df if placed else df.repartition(buckets, key)
+    rows.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def merge_bucketed(base: DataFrame, source: DataFrame, key: str, check_col: str, since: datetime | str) -> DataFrame:
+    """The result of :func:`incremental_merge` for a base read from a table of :func:`write_bucketed`.
+
+    Only the changed source rows are shuffled, to the base's buckets; the base
+    is merged where it lies, however large it is.  A source row without a key
+    names no row and is left out.
+    """
+    changed = latest_row(source.where((F.col(check_col) >= F.lit(since)) & F.col(key).isNotNull()), [key], [F.col(check_col)])
+    news = changed.select(F.col(key).alias("_key"), F.struct(*[F.col(c) for c in base.columns]).alias("_new"))
+    kept = latest_row(base, [key], [F.col(check_col)]).select(F.col(key).alias("_of"), F.struct(*[F.col(c) for c in base.columns]).alias("_old"))
+    joined = kept.join(news, F.col("_of") == F.col("_key"), "full")
+    newer = F.col("_old").isNull() | F.coalesce(F.col(f"_new.{check_col}") >= F.col(f"_old.{check_col}"), F.col("_new").isNotNull())
+    return joined.select(F.when(newer, F.col("_new")).otherwise(F.col("_old")).alias("_row")).select("_row.*")
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new snapshot folder (failing if it exists) and read it back."""
     df.write.mode("errorifexists").parquet(path)

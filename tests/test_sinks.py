@@ -162,3 +162,34 @@ def test_keyed_table_write_replaces_earlier_content(spark, tmp_path):
     write_keyed_table(first, path, "uuid", "ts", "partitionpath")
     out = write_keyed_table(second, path, "uuid", "ts", "partitionpath")
     assert [tuple(r) for r in out.collect()] == [("u2", 4, "a/b/c")]
+
+
+def test_bucketed_merge_leaves_the_base_where_it_lies(spark, tmp_path):
+    import uuid
+
+    from quarry.sources.keyed import merge_bucketed, write_bucketed
+
+    # Made-up staff: ties, an undated base row, unchanged and new keys, a change that is too old.
+    rows = [(i, f"old {i}", "2026-03-05 00:00:00" if i % 2 else None) for i in range(60)]
+    news = [(3, "tie", "2026-03-05 00:00:00"), (4, "dated", "2026-03-02 00:00:00"), (5, "early", "2026-03-02 00:00:00"),
+            (7, "too old", "2026-02-01 00:00:00"), (99, "new", "2026-03-02 00:00:00"), (99, "newer", "2026-03-03 00:00:00"),
+            (8, "undated", None), (None, "nobody", "2026-03-09 00:00:00")]
+    schema = "id LONG, name STRING, at STRING"
+    base, delta = (spark.createDataFrame(r, schema).selectExpr("id", "name", "CAST(at AS TIMESTAMP) AS at") for r in (rows, news))
+    name = f"merge_{uuid.uuid4().hex[:8]}"
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")  # more than there are buckets
+    try:
+        table = write_bucketed(base, f"{name}_0", str(tmp_path / "0"), "id", 6)
+        merged = merge_bucketed(table, delta, "id", "at", "2026-03-01 00:00:00")
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        after = write_bucketed(merged, f"{name}_1", str(tmp_path / "1"), "id", 6, placed=True)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    above_base, changes = plan.split("FileScan parquet")
+    assert "Bucketed: true" in changes and "Exchange" not in above_base and "Exchange" in changes
+    found = {r.id: r.name for r in after.collect()}
+    want = {i: f"old {i}" for i in range(60)} | {3: "tie", 4: "dated", 99: "newer"}
+    assert found == want and after.columns == base.columns
+    assert len(list((tmp_path / "1").glob("*.parquet"))) == 6
+    assert {r.id: r.name for r in table.collect()} == {i: f"old {i}" for i in range(60)}
