@@ -67,7 +67,7 @@ SELECT empid, CAST(length(name) AS INTEGER) AS name_len, age >= 18 AS is_adult F
 
 def merge_staff(snapshot: DataFrame, delta: DataFrame, since: datetime = MERGE_SINCE) -> DataFrame:
     """Staff rows changed since ``since`` merged into the snapshot, latest change winning."""
-    return merge_bucketed(snapshot, delta, "empid", "cr_date", since)
+    return merge_bucketed(snapshot, delta, "empid", "cr_date", since, STAFF_BUCKETS)
 
 
 INCREMENTAL_MERGE_STAFF_SQL = """

@@ -64,15 +64,15 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int,
     return df.sparkSession.table(table)
 
 
-def merge_bucketed(base: DataFrame, source: DataFrame, key: str, check_col: str, since: datetime | str) -> DataFrame:
+def merge_bucketed(base: DataFrame, source: DataFrame, key: str, check_col: str, since: datetime | str, buckets: int) -> DataFrame:
     """The result of :func:`incremental_merge` for a base read from a table of :func:`write_bucketed`.
 
-    Only the changed source rows are shuffled, to the base's buckets; the base
+    Only the changed source rows are shuffled, to the base's ``buckets``; the base
     is merged where it lies, however large it is.  A source row without a key
     names no row and is left out.
     """
     changed = latest_row(source.where((F.col(check_col) >= F.lit(since)) & F.col(key).isNotNull()), [key], [F.col(check_col)])
-    news = changed.select(F.col(key).alias("_key"), F.struct(*[F.col(c) for c in base.columns]).alias("_new"))
+    news = changed.select(F.col(key).alias("_key"), F.struct(*[F.col(c) for c in base.columns]).alias("_new")).repartition(buckets, "_key")
     kept = latest_row(base, [key], [F.col(check_col)]).select(F.col(key).alias("_of"), F.struct(*[F.col(c) for c in base.columns]).alias("_old"))
     joined = kept.join(news, F.col("_of") == F.col("_key"), "full")
     newer = F.col("_old").isNull() | F.coalesce(F.col(f"_new.{check_col}") >= F.col(f"_old.{check_col}"), F.col("_new").isNotNull())

@@ -181,7 +181,7 @@ def test_bucketed_merge_leaves_the_base_where_it_lies(spark, tmp_path):
     spark.conf.set("spark.sql.shuffle.partitions", "20")  # more than there are buckets
     try:
         table = write_bucketed(base, f"{name}_0", str(tmp_path / "0"), "id", 6)
-        merged = merge_bucketed(table, delta, "id", "at", "2026-03-01 00:00:00")
+        merged = merge_bucketed(table, delta, "id", "at", "2026-03-01 00:00:00", 6)
         plan = merged._jdf.queryExecution().executedPlan().toString()
         after = write_bucketed(merged, f"{name}_1", str(tmp_path / "1"), "id", 6, placed=True)
     finally:
