@@ -19,9 +19,12 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_timestamp(_col(ts))
 
 
-def epoch_text(seconds: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Epoch seconds as text in ``fmt`` (session time zone)."""
-    return F.from_unixtime(_col(seconds), fmt)
+def epoch_text(seconds: Column | str) -> Column:
+    """Whole epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's time zone."""
+    s = _col(seconds)
+    part = lambda unit, size: F.lpad(F.pmod(F.floor(s / unit), F.lit(size)).cast("string"), 2, "0")
+    day = F.date_from_unix_date(F.floor(s / 86400).cast("int")).cast("string")
+    return F.concat(day, F.lit(" "), part(3600, 24), F.lit(":"), part(60, 60), F.lit(":"), part(1, 60))
 
 
 def date_parts(ts: Column | str, names: tuple[str, str, str] = ("year", "month", "day")) -> list[Column]:

@@ -93,6 +93,28 @@ FROM bill_records GROUP BY 1, 2 HAVING sum(amount) IS NOT NULL
 """
 
 
+def receiver_statement(bills: DataFrame) -> DataFrame:
+    """Each receiver's gifts per month: latest known nickname, gifts, distinct senders and total amount.
+
+    All columns are partial aggregates, so a receiver with very many gifts is
+    reduced before the shuffle; senders are deduplicated first.
+    """
+    named = F.col("dstnickname").isNotNull()
+    per_sender = bills.groupBy("bill_month", "dstuid", "srcuid").agg(
+        F.max(F.when(named, F.struct("id", "dstnickname"))).alias("name"), F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
+    return per_sender.groupBy("bill_month", "dstuid").agg(
+        F.max("name")["dstnickname"].alias("nickname"), F.sum("n").alias("gifts"), F.count("srcuid").alias("senders"), F.sum("amount").alias("total")
+    )
+
+
+RECEIVER_STATEMENT_SQL = """
+SELECT bill_month, dstuid, arg_max(dstnickname, id) FILTER (WHERE dstnickname IS NOT NULL) AS nickname,
+       count(*) AS gifts, count(DISTINCT srcuid) AS senders, sum(amount) AS total
+FROM bill_records GROUP BY bill_month, dstuid
+"""
+
+
 def most_frequent_nickname(bills: DataFrame, month: str) -> str | None:
     """The most frequent non-NULL receiver nickname of a month (ties: smallest text)."""
     row = (

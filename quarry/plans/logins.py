@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import epoch_seconds
 from quarry.functions.parsing import digits_to_long, parse_ipv4, strict_timestamp
+from quarry.operators.bitmaps import count_keys, key_bitmaps
 from quarry.operators.dataflow import partition_profile, with_row_id
 from quarry.operators.ranges import range_join
 from quarry.session import scratch_path
@@ -100,6 +101,20 @@ def approx_daily_unique_accounts(located: DataFrame, lg_k: int = 14) -> DataFram
     )
 
 
+def daily_account_bitmaps(located: DataFrame) -> DataFrame:
+    """The accounts of each (pt, province) as bitmaps, to be stored by day and added up later."""
+    return key_bitmaps(located, [F.substring("logtime", 1, 10).alias("pt"), "province"], "account_id")
+
+
+def monthly_unique_accounts(days: DataFrame) -> DataFrame:
+    """Distinct accounts per (month, province), added up from the days' stored bitmaps.
+
+    An account seen on several days of a month counts once, a NULL account
+    counts as one.
+    """
+    return count_keys(days, [F.substring("pt", 1, 7).alias("month"), "province"], "accounts")
+
+
 def first_logins_wide(located: DataFrame, n: int = 3) -> DataFrame:
     """Per province the ``n`` earliest distinct (account, logtime) pairs, as one wide row.
 
@@ -273,6 +288,16 @@ def approx_daily_unique_accounts_job(spark: SparkSession, root: str) -> DataFram
     return approx_daily_unique_accounts(_located(spark, root))
 
 
+def monthly_unique_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct accounts per province and month, from bitmaps stored for each day.
+
+    The logins are read once, to store the days; see :func:`monthly_unique_accounts`.
+    """
+    folder = scratch_path(spark, "account-bitmaps")
+    daily_account_bitmaps(_located(spark, root)).write.parquet(folder)
+    return monthly_unique_accounts(spark.read.parquet(folder))
+
+
 def first_logins_wide_job(spark: SparkSession, root: str) -> DataFrame:
     """Per province the ``n`` earliest distinct (account, logtime) pairs, as one wide row.
 
@@ -447,3 +472,11 @@ WITH g AS ({GEOLOCATE_LOGINS_SQL})
 SELECT logtime, account_id, province, substr(logtime, 1, 10) AS log_date FROM g
 WHERE substr(logtime, 1, 10) = '2026-03-15'
 """
+
+
+MONTHLY_UNIQUE_ACCOUNTS_SQL = f"""
+WITH located AS ({GEOLOCATE_LOGINS_SQL})
+SELECT left(logtime, 7) AS month, province,
+       count(DISTINCT account_id) + max(CASE WHEN account_id IS NULL THEN 1 ELSE 0 END) AS accounts
+FROM located GROUP BY 1, 2
+"""

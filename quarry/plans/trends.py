@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import utc_day
+from quarry.functions.dates import epoch_text, utc_day
 from quarry.functions.parsing import strict_timestamp
 from quarry.session import scratch_path
 from quarry.sources.files import write_parquet
@@ -63,6 +63,33 @@ FROM x WHERE place IS NOT NULL GROUP BY day, level, place
 """
 
 
+def driver_day_sheet(trips: DataFrame) -> DataFrame:
+    """When each driver was first and last active on each UTC day, their trips and longest break in seconds.
+
+    All versions of a trip show its driver active, but count as one trip.  A
+    break lies between two successive times of one day.  The window holds one
+    driver's day.
+    """
+    second = F.floor(F.col("ts") / 1000)
+    times = trips.select("driver", F.substring(epoch_text(second), 1, 10).alias("day"), second.alias("s"), "uuid").distinct()
+    gap = F.col("s") - F.lag("s").over(Window.partitionBy("driver", "day").orderBy("s"))
+    return times.withColumn("gap", gap).groupBy("driver", "day").agg(
+        epoch_text(F.min("s")).alias("first_time"), epoch_text(F.max("s")).alias("last_time"),
+        F.count_distinct("uuid").alias("trips"), F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_break"),
+    )
+
+
+DRIVER_DAY_SHEET_SQL = """
+WITH t AS (SELECT driver, uuid, CAST(floor(ts / 1000) AS BIGINT) AS s FROM trip_records),
+d AS (SELECT driver, uuid, s, strftime(make_timestamp(s * 1000000), '%Y-%m-%d') AS day FROM t),
+g AS (SELECT *, s - lag(s) OVER (PARTITION BY driver, day ORDER BY s) AS gap FROM d)
+SELECT driver, day, strftime(make_timestamp(min(s) * 1000000), '%Y-%m-%d %H:%M:%S') AS first_time,
+       strftime(make_timestamp(max(s) * 1000000), '%Y-%m-%d %H:%M:%S') AS last_time,
+       count(DISTINCT uuid) AS trips, coalesce(max(gap), 0) AS longest_break
+FROM g GROUP BY driver, day
+"""
+
+
 def visitor_retention(visits: DataFrame) -> DataFrame:
     """Of the users first seen on each UTC day, how many come back each number of days later."""
     days = visits.where(F.col("visit_time").isNotNull()).select("user_id", utc_day("visit_time").alias("day")).distinct()
@@ -119,6 +146,11 @@ def trip_daily_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     return trip_daily_rollup(read_table(spark, root, "trip_records"))
 
 
+def driver_day_sheet_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's first and last time, trips and longest break per UTC day; see :func:`driver_day_sheet`."""
+    return driver_day_sheet(read_table(spark, root, "trip_records"))
+
+
 def visitor_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Returning visitors among the page views in the folder ``root``."""
     return visitor_retention(read_table(spark, root, "site_visits"))

@@ -52,13 +52,36 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: Mappi
     return spark.read.jdbc(url, f"({query}) pushed_query", properties=dict(properties or {}))
 
 
+def id_ranges(id_col: str, lo: int | None, hi: int | None, n: int) -> list[str]:
+    """Conditions that part the rows into at most ``n`` ranges of ids of equal width.
+
+    Every row meets exactly one of them, also one without an id or with an id
+    beyond ``lo`` and ``hi`` (rows that came after these were looked up).
+    """
+    if lo is None or hi is None:
+        return ["1 = 1"]
+    bounds = sorted({lo + (hi - lo + 1) * k // n for k in range(1, n)} - {lo})
+    if not bounds:
+        return ["1 = 1"]
+    between = [f"{id_col} >= {a} AND {id_col} < {b}" for a, b in zip(bounds, bounds[1:])]
+    return [f"{id_col} < {bounds[0]} OR {id_col} IS NULL", *between, f"{id_col} >= {bounds[-1]}"]
+
+
 def jdbc_shard_reader(
-    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, id_col: str = "id"
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, id_col: str = "id", connections: int = 8
 ) -> ShardReader:
-    """A shard reader that runs ``id > last`` inside the database."""
+    """A shard reader that runs ``id > last`` inside the database.
+
+    The database is asked for the smallest and largest id above ``last``; the
+    rows between are read over up to ``connections`` connections at once, each
+    for a range of ids.
+    """
 
     def read(table: str, last_id: int) -> DataFrame:
-        return read_jdbc_query(spark, url, f"SELECT * FROM {table} WHERE {id_col} > {int(last_id)}", properties)
+        above = f"FROM {table} WHERE {id_col} > {int(last_id)}"
+        lo, hi = read_jdbc_query(spark, url, f"SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi {above}", properties).first()
+        ranges = id_ranges(id_col, None if lo is None else int(lo), None if hi is None else int(hi), connections)
+        return spark.read.jdbc(url, f"(SELECT * {above}) pushed_query", predicates=ranges, properties=dict(properties or {}))
 
     return read
 

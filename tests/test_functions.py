@@ -107,3 +107,14 @@ def test_utc_day_ignores_the_session_zone(spark):
         assert str(rows.select(utc_day("t")).first()[0]) == "1970-01-10"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_epoch_text_is_utc_in_every_session_zone(spark):
+    from quarry.functions.dates import epoch_text
+    from quarry.session import session_settings
+
+    rows = [(0, "1970-01-01 00:00:00"), (-1, "1969-12-31 23:59:59"), (1772937000, "2026-03-08 02:30:00"), (None, None)]
+    df = spark.createDataFrame(rows, "s BIGINT, want STRING")
+    for zone in ("UTC", "America/New_York"):
+        with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+            assert all(r.want == r.got for r in df.withColumn("got", epoch_text("s")).collect())

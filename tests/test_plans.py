@@ -49,25 +49,43 @@ def test_shard_filters_reach_the_source(spark, small_root):
     assert "ReadSchema: struct<gid:bigint,srcuid:bigint,dstuid:bigint,dstnickname:string>" in plan
 
 
-def test_jdbc_shard_reader_sends_subqueries(spark, monkeypatch):
+def test_jdbc_shards_are_read_in_id_ranges(spark, monkeypatch):
     from pyspark.sql.readwriter import DataFrameReader
 
     calls = []
 
     def fake_jdbc(self, url, table, *args, **kwargs):
-        calls.append((url, table, kwargs.get("properties")))
-        return spark.createDataFrame([(1,)], "id BIGINT")
+        calls.append((url, table, kwargs.get("predicates"), kwargs["properties"]))
+        return spark.createDataFrame([(101, 400) if "202603" in table else (None, None)], "lo BIGINT, hi BIGINT")
 
     monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
-    reader = jdbc.jdbc_shard_reader(spark, "jdbc:example://db", {"user": "u"})
-    out = jdbc.import_shards(reader, {"bill_202603": 100, "bill_202604": 50})
-    assert out.count() == 2
+    reader = jdbc.jdbc_shard_reader(spark, "jdbc:example://db", {"user": "u"}, connections=3)
+    jdbc.import_shards(reader, {"bill_202603": 100, "bill_202604": 50})
+    rows, bounds = ("(SELECT * FROM bill_{} WHERE id > {}) pushed_query", "(SELECT MIN(id) AS lo, MAX(id) AS hi FROM bill_{} WHERE id > {}) pushed_query")
     assert calls == [
-        ("jdbc:example://db", "(SELECT * FROM bill_202603 WHERE id > 100) pushed_query", {"user": "u"}),
-        ("jdbc:example://db", "(SELECT * FROM bill_202604 WHERE id > 50) pushed_query", {"user": "u"}),
+        ("jdbc:example://db", bounds.format(202603, 100), None, {"user": "u"}),
+        ("jdbc:example://db", rows.format(202603, 100), ["id < 201 OR id IS NULL", "id >= 201 AND id < 301", "id >= 301"], {"user": "u"}),
+        ("jdbc:example://db", bounds.format(202604, 50), None, {"user": "u"}),
+        ("jdbc:example://db", rows.format(202604, 50), ["1 = 1"], {"user": "u"}),
     ]
 
 
+def test_id_ranges_hold_every_row_once(spark):
+    ids = spark.createDataFrame([(i,) for i in [*range(-3, 40), 10**12, None]], "id BIGINT")
+    for lo, hi, n in ((0, 30, 7), (5, 5, 4), (0, 2, 8), (-3, 10**12, 3), (None, None, 5), (0, 9, 1)):
+        found = [r.id for condition in jdbc.id_ranges("id", lo, hi, n) for r in ids.where(condition).collect()]
+        assert len(found) == 45 and len(set(found)) == 45 and len(jdbc.id_ranges("id", lo, hi, n)) <= n
+
+
+def test_database_append_passes_mode_and_types(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, url, table, **kwargs: calls.append((url, table, kwargs)))
+    jdbc.write_jdbc(spark.range(3), "jdbc:example://db", "gifts", {"user": "u"}, column_types="id VARCHAR(9)")
+    assert calls == [("jdbc:example://db", "gifts", {"properties": {"user": "u"}})]
+
+
 def test_global_row_number_plan_avoids_single_partition_sort(spark, small_root):
     totals = orders.member_totals(spark.read.parquet(f"{small_root}/shop_orders.parquet"))
     from quarry.operators.windows import global_row_number

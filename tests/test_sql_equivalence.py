@@ -23,6 +23,9 @@ from quarry.plans import visits as V
 CASES = {
     "geolocate_logins": (L.geolocate_logins_job, L.GEOLOCATE_LOGINS_SQL),
     "daily_unique_accounts": (L.daily_unique_accounts_job, L.DAILY_UNIQUE_ACCOUNTS_SQL),
+    "monthly_unique_accounts": (L.monthly_unique_accounts_job, L.MONTHLY_UNIQUE_ACCOUNTS_SQL),
+    "driver_day_sheet": (T.driver_day_sheet_job, T.DRIVER_DAY_SHEET_SQL),
+    "receiver_statement": (lambda spark, root: B.receiver_statement(spark.read.parquet(f"{root}/bill_records.parquet")), B.RECEIVER_STATEMENT_SQL),
     "first_logins_wide": (L.first_logins_wide_job, L.FIRST_LOGINS_WIDE_SQL),
     "province_daily_trend": (L.province_daily_trend_job, L.PROVINCE_DAILY_TREND_SQL),
     "province_top_accounts": (L.province_top_accounts_job, L.PROVINCE_TOP_ACCOUNTS_SQL),
