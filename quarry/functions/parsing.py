@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_day
+
 # Text layouts of timestamps and dates in the raw exports.
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -38,7 +40,7 @@ def _lit(pattern: str) -> str:
 
 
 def strict_timestamp(c: str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` naming a real instant (session zone), else NULL.
+    """``yyyy-MM-dd HH:mm:ss`` naming a real instant in UTC, else NULL, whatever the session's zone.
 
     The shape check rejects other layouts that the lenient parser would accept
     (``2026/03/01``, single-digit fields, trailing text).  Once the shape is
@@ -46,7 +48,7 @@ def strict_timestamp(c: str) -> Column:
     impossible values such as February 30 or hour 24.
     """
     n = _name(c)
-    return F.expr(f"CASE WHEN {n} RLIKE {_lit(_DATETIME_SHAPE)} THEN try_cast({n} AS TIMESTAMP) END")
+    return F.expr(f"CASE WHEN {n} RLIKE {_lit(_DATETIME_SHAPE)} THEN try_cast({n} || 'Z' AS TIMESTAMP) END")
 
 
 def is_strict_timestamp(c: str) -> Column:
@@ -55,17 +57,17 @@ def is_strict_timestamp(c: str) -> Column:
 
 
 def day_or_datetime(c: str) -> Column:
-    """Timestamp of text in ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``, else NULL."""
+    """UTC timestamp of text in ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``, else NULL."""
     n = _name(c)
     return F.expr(
-        f"CASE WHEN {n} RLIKE {_lit(_DATETIME_SHAPE)} THEN try_cast({n} AS TIMESTAMP) "
-        f"WHEN {n} RLIKE {_lit(_DATE_SHAPE)} THEN try_cast({n} AS TIMESTAMP) END"
+        f"CASE WHEN {n} RLIKE {_lit(_DATETIME_SHAPE)} THEN try_cast({n} || 'Z' AS TIMESTAMP) "
+        f"WHEN {n} RLIKE {_lit(_DATE_SHAPE)} THEN try_cast({n} || ' 00:00:00Z' AS TIMESTAMP) END"
     )
 
 
 def day_of(c: str) -> Column:
     """Calendar date of text in either accepted layout, else NULL."""
-    return F.to_date(day_or_datetime(c))
+    return utc_day(day_or_datetime(c))
 
 
 def digits_to_long(c: str) -> Column:

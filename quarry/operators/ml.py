@@ -17,11 +17,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import ChiSquareTest, Correlation
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.windows import group_row_number
 from quarry.session import reliable_checkpoint
+from quarry.sources.files import path_exists
 
 # White-space characters a token boundary is made of: space, tab, line feed,
 # vertical tab, form feed, carriage return.
@@ -64,14 +65,23 @@ def text_classifier(text_col: str, label_col: str, num_features: int = 1000, max
 
 
 def train_and_persist(train: DataFrame, text_col: str, label_col: str, model_path: str, pipeline_path: str) -> PipelineModel:
-    """Fit the classifier and save both the fitted model and the pipeline (overwriting)."""
+    """Fit the classifier and save both the fitted model and the pipeline (overwriting).
+
+    A mark beside the model tells :func:`is_saved` that both are whole.
+    """
     pipeline = text_classifier(text_col, label_col)
     model = pipeline.fit(train)
     pipeline.write().overwrite().save(pipeline_path)
     model.write().overwrite().save(model_path)
+    train.sparkSession.range(1).write.mode("overwrite").parquet(f"{model_path}-saved")
     return model
 
 
+def is_saved(spark: SparkSession, model_path: str) -> bool:
+    """Whether a model was saved to its end; a save that was cut short doesn't count."""
+    return path_exists(spark, f"{model_path}-saved/_SUCCESS")
+
+
 def score(model: PipelineModel, df: DataFrame, id_col: str) -> DataFrame:
     """(id, probability of label 1.0, prediction) for every row."""
     out = model.transform(df)

@@ -26,7 +26,6 @@ from quarry.functions.dates import day_diff
 from quarry.functions.parsing import day_of, day_or_datetime
 from quarry.functions.text import double_text
 from quarry.operators import aggregates as A
-from quarry.operators.dataflow import map_partitions
 from quarry.operators.joins import label_matches
 from quarry.operators.windows import gap_to_max, global_row_number, group_row_number, top_k_per_group
 from quarry.session import scratch_path
@@ -341,8 +340,8 @@ def salt_blank_keys(df: DataFrame, key: str, prefix: str = "nomid", row_key: str
 def conform_schema(df: DataFrame, ddl: str) -> DataFrame:
     """Re-type columns to the schema in ``ddl``; values that do not fit become NULL.
 
-    Timestamps are read from ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` text in
-    the session zone; decimals round half up; other casts use ``try_cast``.
+    Timestamps are read from ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` text as
+    UTC; decimals round half up; other casts use ``try_cast``.
     """
     schema = StructType.fromDDL(ddl) if hasattr(StructType, "fromDDL") else df.sparkSession.createDataFrame([], ddl).schema
     cols = []
@@ -373,29 +372,9 @@ def attach_random_score(orders: DataFrame, seed: int = 1, scale: float = 20.0) -
 
 
 def price_square_pairs(orders: DataFrame) -> DataFrame:
-    """Per row: price, price squared and qty + 1, via a per-partition Arrow function.
-
-    The function is nested so that it travels to the executors by value and
-    needs nothing installed there but pyarrow.
-    """
-
-    def square_batches(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        for b in batches:
-            price = b.column("price")
-            qty = b.column("qty")
-            yield pa.RecordBatch.from_arrays(
-                [b.column("order_id"), price, pc.multiply(price, price), pc.add(qty, pa.scalar(1, pa.int32()))],
-                names=["order_id", "price", "price_sq", "qty_plus_one"],
-            )
-
-    return map_partitions(
-        orders.select("order_id", "price", "qty"),
-        square_batches,
-        "order_id STRING, price DOUBLE, price_sq DOUBLE, qty_plus_one INT",
-    )
+    """Per row: price, price squared and qty + 1."""
+    price = F.col("price")
+    return orders.select("order_id", "price", (price * price).alias("price_sq"), (F.col("qty") + 1).alias("qty_plus_one"))
 
 
 PRICE_SQUARE_PAIRS_SQL = """

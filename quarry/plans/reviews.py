@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ml
 from quarry.session import checkpoint_root
-from quarry.sources.files import path_exists
 from quarry.sources.tables import read_table
 
 
@@ -64,23 +63,26 @@ SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word
 """
 
 
-def model_paths(spark: SparkSession, root: str, name: str = "review-classifier") -> tuple[str, str]:
+def labelled(reviews: DataFrame) -> DataFrame:
+    """The reviews to learn from: those with a text and a label."""
+    return reviews.where(F.col("label").isNotNull() & F.col("text").isNotNull())
+
+
+def model_paths(reviews: DataFrame, name: str = "review-classifier") -> tuple[str, str]:
     """(fitted model path, unfitted pipeline path) in the shared checkpoint storage.
 
-    The location is derived from the training data's folder, so models of
-    different data sets never overwrite each other.
+    The location is derived from the labelled reviews themselves, so a model is
+    found again only for the rows that it was fitted on.
     """
-    import hashlib
-
-    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    base = f"{checkpoint_root(spark).rstrip('/')}/models/{name}-{tag}"
+    prints = F.xxhash64("review_id", "text", "label")
+    n, low, high = labelled(reviews).agg(F.count(F.lit(1)), F.sum(F.shiftrightunsigned(prints, 32)), F.sum(prints.bitwiseAND(F.lit(0xFFFFFFFF)))).first()
+    base = f"{checkpoint_root(reviews.sparkSession).rstrip('/')}/models/{name}-{n}-{low or 0:x}-{high or 0:x}"
     return f"{base}/model", f"{base}/pipeline"
 
 
 def train_text_classifier(reviews: DataFrame, model_path: str, pipeline_path: str) -> DataFrame:
     """Fit on labelled reviews, persist, reload, and score the unlabelled ones."""
-    train = reviews.where(F.col("label").isNotNull() & F.col("text").isNotNull())
-    ml.train_and_persist(train, "text", "label", model_path, pipeline_path)
+    ml.train_and_persist(labelled(reviews), "text", "label", model_path, pipeline_path)
     model = PipelineModel.load(model_path)
     unlabelled = reviews.where(F.col("label").isNull() & F.col("text").isNotNull())
     return ml.score(model, unlabelled, "review_id")
@@ -130,17 +132,16 @@ def train_text_classifier_job(spark: SparkSession, root: str) -> DataFrame:
 
     Reads the tables of the data set folder ``root``; see :func:`train_text_classifier`.
     """
-    model_path, pipeline_path = model_paths(spark, root)
-    return train_text_classifier(_reviews(spark, root), model_path, pipeline_path)
+    reviews = _reviews(spark, root)
+    return train_text_classifier(reviews, *model_paths(reviews))
 
 
 def score_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    """Scores with the persisted classifier, training and saving it first when absent."""
+    """Scores with the classifier persisted for these reviews, training and saving it first when absent."""
     reviews = _reviews(spark, root)
-    model_path, pipeline_path = model_paths(spark, root)
-    if not path_exists(spark, model_path):
-        train = reviews.where(F.col("label").isNotNull() & F.col("text").isNotNull())
-        ml.train_and_persist(train, "text", "label", model_path, pipeline_path)
+    model_path, pipeline_path = model_paths(reviews)
+    if not ml.is_saved(spark, model_path):
+        ml.train_and_persist(labelled(reviews), "text", "label", model_path, pipeline_path)
     return score_reviews(reviews, model_path)
 
 

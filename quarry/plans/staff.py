@@ -110,9 +110,7 @@ def name_length_adult_job(spark: SparkSession, root: str) -> DataFrame:
 
 def copy_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace a catalog table with a full copy of the staff table."""
-    location = scratch_path(spark, "staff-copy")
-    target = "staff_copy_" + location.rsplit("-", 1)[-1]
-    return catalog.copy_table(spark, _base(spark, root), target, location)
+    return catalog.copy_table(spark, _base(spark, root), "staff_copy")
 
 
 COPY_TABLE_SQL = "SELECT empid, name, dept, age, salary, cr_date FROM staff_base"

@@ -89,17 +89,19 @@ def insert_into(spark: SparkSession, df: DataFrame, table: str, overwrite: bool
     conform_to_table(spark, df, table).write.insertInto(table, overwrite=overwrite)
 
 
-def copy_table(spark: SparkSession, source: DataFrame, target: str, location: str | None = None) -> DataFrame:
+def copy_table(spark: SparkSession, source: DataFrame, target: str) -> DataFrame:
     """Replace ``target`` by a table with all rows of ``source``; returns the new table.
 
-    Each copy is written to a new folder below ``location`` (by default the
-    warehouse).  The old table is dropped once that has succeeded, so a failed
-    copy leaves it whole and ``source`` may read it.
+    The new table is created from the query under a name of its own.  The old
+    one is dropped once that has succeeded, with its data if the catalog
+    manages them, and the new one takes its name.  So a failed copy leaves the
+    target whole, and ``source`` may read it.
     """
-    folder = f"{(location or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/{target}-{uuid.uuid4().hex}"
-    source.write.parquet(folder)
+    staged = f"{target}_{uuid.uuid4().hex}"
+    source.writeTo(_quote(staged)).using("parquet").create()
     spark.sql(f"DROP TABLE IF EXISTS {_quote(target)}")
-    return spark.catalog.createTable(target, path=folder, source="parquet", schema=source.schema)
+    spark.sql(f"ALTER TABLE {_quote(staged)} RENAME TO {_quote(target)}")
+    return spark.table(target)
 
 
 def inspect_table(spark: SparkSession, name: str) -> DataFrame:

@@ -70,21 +70,24 @@ class FileDocumentStore:
         return current.where(query) if query is not None else current
 
 
-def write_to_search_cluster(docs: DataFrame, options: dict[str, str]) -> None:
+def write_to_search_cluster(docs: DataFrame, fields: str, options: dict[str, str]) -> None:
     """Index documents through the Elasticsearch connector, one index per row's ``index``.
 
-    ``options`` holds connection settings (``es.nodes``, credentials).  The
-    document id and version come from the ``doc_id`` and ``version`` columns,
-    the body from the JSON text in ``doc``.
+    ``fields`` names the documents' fields and types, as DDL text; they are
+    read from the JSON text in ``doc`` and sent as the document.  Its id and
+    version come from ``doc_id`` and ``version`` and aren't part of it.
+    ``options`` holds connection settings (``es.nodes``, credentials).
     """
+    own = {"quarry_index": "index", "quarry_id": "doc_id", "quarry_version": "version"}
+    body = docs.select(*[F.col(c).alias(name) for name, c in own.items()], F.from_json("doc", fields).alias("body"))
     (
-        docs.select("index", "doc_id", "version", "doc")
+        body.select(*own, "body.*")
         .write.format("org.elasticsearch.spark.sql")
         .options(**options)
-        .option("es.resource", "{index}")
-        .option("es.mapping.id", "doc_id")
-        .option("es.mapping.version", "version")
-        .option("es.input.json", "false")
+        .option("es.resource", "{quarry_index}")
+        .option("es.mapping.id", "quarry_id")
+        .option("es.mapping.version", "quarry_version")
+        .option("es.mapping.exclude", ",".join(own))
         .mode("append")
         .save()
     )

@@ -70,20 +70,23 @@ def read_csv(
     sep: str = ",",
     schema: str | None = None,
     keep_empty_strings: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """CSV with every column as text (header names, else ``_c0``..), or typed by ``schema``.
 
     With ``DROPMALFORMED`` the reader's column pruning is switched off, so
     the rows dropped do not depend on which columns a query reads.  With
     ``keep_empty_strings`` a quoted empty field stays ``''`` and only an
-    unquoted empty field is NULL (by default both are NULL).
+    unquoted empty field is NULL (by default both are NULL).  ``multi_line``
+    allows line breaks within quoted fields, but then a file can't be split: one
+    task reads it whole.
     """
     reader = (
         spark.read.option("header", header)
         .option("mode", mode)
         .option("sep", sep)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("columnPruning", mode.upper() != "DROPMALFORMED")
     )
     if keep_empty_strings:
@@ -105,17 +108,18 @@ def read_csv_ddl(
     ddl: str,
     sep: str = ",",
     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Header-less delimited text typed by a schema given as DDL text.
 
-    Leading and trailing spaces of values are kept; quoted fields may span
-    lines.
+    Leading and trailing spaces of values are kept.  Quoted fields may span
+    lines with ``multi_line``, at the cost of one task per file.
     """
     return (
         spark.read.schema(ddl_schema(spark, ddl))
         .option("sep", sep)
         .option("header", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -149,8 +153,14 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
 
 def _guard_target(spark: SparkSession, df: DataFrame, target: str) -> None:
-    for src in df.inputFiles():
-        if same_location(spark, src, target) or _qualified(spark, src).startswith(_qualified(spark, target) + "/"):
+    """Refuse a target that is an input, or a folder above one; looks up each input folder once."""
+    files = df.inputFiles()
+    folders = {f.rpartition("/")[0] for f in files}
+    own, name = _qualified(spark, target), target.rstrip("/").rpartition("/")[2]
+    inputs = [f"{_qualified(spark, folder)}/" for folder in folders]
+    inputs += [_qualified(spark, f) + "/" for f in files if f.endswith(f"/{name}")]
+    for src in inputs:
+        if src.startswith(own + "/"):
             raise ValueError(f"target {target} is (or holds) an input of the data being written")
 
 

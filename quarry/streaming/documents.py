@@ -30,6 +30,7 @@ def stream_documents(source: DataFrame, store: FileDocumentStore, checkpoint: st
     )
 
 
-def read_media_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Media rows arriving as Parquet files, one or more files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_media_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Media rows arriving as Parquet files; ``files_per_batch`` may limit a micro-batch."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from quarry.session import CLUSTER_CONF, checkpoint_root, scratch_path
 from quarry.sources import catalog
 
@@ -17,11 +19,16 @@ def test_cluster_profile_sizes_partitions_for_large_inputs():
     assert CLUSTER_CONF["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
 
 
-def test_copy_table_twice_gives_the_same_target(spark, small_root, tmp_path):
+def test_copy_table_twice_gives_the_same_target(spark, small_root):
     staff = spark.read.parquet(f"{small_root}/staff_base.parquet")
-    first = sorted(map(tuple, catalog.copy_table(spark, staff, "staff_copy_twice", str(tmp_path / "a")).collect()))
-    second = sorted(map(tuple, catalog.copy_table(spark, staff, "staff_copy_twice", str(tmp_path / "a")).collect()))
+    first = sorted(map(tuple, catalog.copy_table(spark, staff, "staff_copy_twice").collect()))
+    (old,) = {f.rsplit("/", 1)[0] for f in spark.table("staff_copy_twice").inputFiles()}
+    second = sorted(map(tuple, catalog.copy_table(spark, staff, "staff_copy_twice").collect()))
     assert first == second == sorted(map(tuple, staff.collect()))
+    # One folder is left, and a table can be replaced by rows of its own.
+    tables = Path(old.removeprefix("file:")).parent
+    assert [p.name for p in tables.glob("staff_copy_twice*")] == ["staff_copy_twice"]
+    assert catalog.copy_table(spark, spark.table("staff_copy_twice").limit(3), "staff_copy_twice").count() == 3
     spark.sql("DROP TABLE staff_copy_twice")
 
 

@@ -77,3 +77,55 @@ def test_partition_level_functions(spark):
     prof = partition_profile(rebalance(df, 4)).collect()
     assert sum(r.rows for r in prof) == 100 and len(prof) == 4
     assert df.select(F.spark_partition_id()).distinct().count() == 5
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    from quarry.session import session_settings
+
+    path = tmp_path / "in.csv"
+    path.write_text("a,b\n" + "".join(f"{i},{'x' * 50}\n" for i in range(20_000)), encoding="utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.files.openCostInBytes": "0"}):
+        df = files.read_csv(spark, str(path))
+        assert df.rdd.getNumPartitions() > 3 and df.count() == 20_000
+        assert files.read_csv(spark, str(path), multi_line=True).rdd.getNumPartitions() == 1
+
+
+def test_targets_that_hold_an_input_are_refused(spark, tmp_path):
+    import pytest
+
+    spark.range(3).coalesce(1).write.parquet(str(tmp_path / "in" / "k=1"))
+    df = spark.read.parquet(str(tmp_path / "in"))
+    (file,) = (tmp_path / "in" / "k=1").glob("*.parquet")
+    for target in (tmp_path / "in", tmp_path / "in" / "k=1", tmp_path, file):
+        with pytest.raises(ValueError):
+            files.write_parquet(df, str(target), mode="overwrite")
+    files.write_parquet(df, str(tmp_path / "in2"))
+
+
+def test_search_cluster_gets_the_documents_own_fields(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from quarry.sources.documents import write_to_search_cluster
+
+    sent = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *args, **kwargs: sent.append(self._df.collect()))
+    docs = spark.createDataFrame([("books", "d1", 3, '{"title": "a tale", "version": 9}')], "index STRING, doc_id STRING, version BIGINT, doc STRING")
+    write_to_search_cluster(docs, "title STRING, version INT", {"es.nodes": "nowhere"})
+    assert [tuple(r) for r in sent[0]] == [("books", "d1", 3, "a tale", 9)]
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark, odd_root):
+    from quarry.plans import logins, orders, sequences, trends, visits
+    from quarry.session import session_settings
+
+    jobs = [logins.login_time_dispersion_job, orders.conform_orders_schema_job, orders.daily_volume_spine_job, orders.date_gaps_job,
+            orders.active_days_to_sorted_set_job, trends.driver_day_sheet_job, trends.visitor_retention_job, sequences.member_purchase_sequence_job,
+            visits.new_visitors_job]
+    # Times are compared as seconds: how they are shown does depend on the zone.
+    seconds = lambda df: df.selectExpr(*[f"unix_micros({c}) AS {c}" if t == "timestamp" else c for c, t in df.dtypes])
+    for job in jobs:
+        found = []
+        for zone in ("UTC", "America/New_York"):
+            with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+                found.append(sorted(map(repr, seconds(job(spark, odd_root)).collect())))
+        assert found[0] == found[1], job.__name__

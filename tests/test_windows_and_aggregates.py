@@ -55,15 +55,17 @@ def test_global_row_number_plan_has_no_single_partition_window(spark):
 
 
 def test_prefixed_and_plain_string_aggregates(spark):
-    lines = spark.createDataFrame(
-        [("o1", "i1", "2019-07-01"), ("o1", "i2", "2019-07-01"), ("o2", "i1", "2019-07-02"), ("o3", "i3", "2019-06-01"),
-         ("o4", None, "2019-06-01")],
-        "order_id STRING, item STRING, t STRING",
+    # Made-up harvests: two crops picked on one morning, a bed without a name for its crop.
+    picked = spark.createDataFrame(
+        [("north bed", "leek", 8), ("north bed", "chard", 6), ("north bed", "kale", 6), ("pots", "basil", 7), ("trench", None, 5)],
+        "bed STRING, crop STRING, hour INT",
     )
-    got = {r.order_id: r.items for r in lines.groupBy("order_id").agg(A.prefixed_string_agg("item", "|", ["t", "item"]).alias("items")).collect()}
-    assert got == {"o1": "|i1|i2", "o2": "|i1", "o3": "|i3", "o4": "|null"}
-    got = {r.order_id: r.items for r in lines.groupBy("order_id").agg(A.string_agg("item", ",", ["item"]).alias("items")).collect()}
-    assert got["o1"] == "i1,i2" and got["o4"] == ""
+    joined = picked.groupBy("bed").agg(
+        A.prefixed_string_agg("crop", "/", ["hour", "crop"]).alias("marked"), A.string_agg("crop", ";", ["crop"]).alias("plain")
+    )
+    assert {r.bed: (r.marked, r.plain) for r in joined.collect()} == {
+        "north bed": ("/chard/kale/leek", "chard;kale;leek"), "pots": ("/basil", "basil"), "trench": ("/null", ""),
+    }
 
 
 def test_combine_by_key_example(spark):
