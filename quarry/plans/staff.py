@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +111,7 @@ def name_length_adult_job(spark: SparkSession, root: str) -> DataFrame:
 
 def copy_table_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace a catalog table with a full copy of the staff table."""
-    return catalog.copy_table(spark, _base(spark, root), "staff_copy")
+    return catalog.copy_table(spark, _base(spark, root), f"staff_copy_{uuid.uuid4().hex[:12]}")
 
 
 COPY_TABLE_SQL = "SELECT empid, name, dept, age, salary, cr_date FROM staff_base"

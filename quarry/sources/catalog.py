@@ -95,7 +95,8 @@ def copy_table(spark: SparkSession, source: DataFrame, target: str) -> DataFrame
     The new table is created from the query under a name of its own.  The old
     one is dropped once that has succeeded, with its data if the catalog
     manages them, and the new one takes its name.  So a failed copy leaves the
-    target whole, and ``source`` may read it.
+    target whole, and ``source`` may read it.  The warehouse must not hold a
+    folder of the target's name that the catalog doesn't know.
     """
     staged = f"{target}_{uuid.uuid4().hex}"
     source.writeTo(_quote(staged)).using("parquet").create()
