@@ -87,6 +87,11 @@ def ipv4_sql(c: str) -> str:
     )
 
 
+def ipv4_text(number: Column) -> Column:
+    """The dotted quad of an address given as a number."""
+    return F.concat_ws(".", *[F.shiftright(number, bits).bitwiseAND(F.lit(255)).cast("string") for bits in (24, 16, 8, 0)])
+
+
 def parse_ipv4(c: str) -> Column:
     """IPv4 address as an unsigned number in a BIGINT, else NULL.
 

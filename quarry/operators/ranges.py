@@ -4,6 +4,7 @@
 into bins, so that points find them by equal bins where they lie.  Ranges too
 large for that are met by a sweep (:func:`sweep_join`): points are dealt into
 cells by value, and a range is copied only to the cells that it crosses.
+:func:`coverage_gaps` finds what no range covers.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,3 +137,33 @@ def sweep_join(points: DataFrame, ranges: DataFrame, value: str, first: str, las
     copies = crossed.withColumn("_rj_cell", F.explode(F.sequence("_rj_from", "_rj_to"))).drop("_rj_from", "_rj_to")
     schema = T.StructType([*points.schema.fields, *ranges.schema.fields])
     return dealt.groupBy("_rj_cell").cogroup(copies.groupBy("_rj_cell")).applyInArrow(sweep, schema)
+
+
+def coverage_gaps(ranges: DataFrame, first: str, last: str, low: int, high: int, cells: int = 256) -> DataFrame:
+    """(first, last) of every longest run of whole numbers from ``low`` to ``high`` that no range covers.
+
+    Ranges include both ends; one without an end, or with its ends swapped,
+    covers nothing.  The numbers are parted into ``cells``, ranges are cut at
+    the cells' ends, and each cell finds its own gaps in one pass over its
+    ranges.  Only gaps that touch a cell's end, two per cell at most, are then
+    joined with their neighbours.
+    """
+    width = -(-(high - low + 1) // cells)
+    clipped = ranges.select(F.greatest(F.col(first).cast("bigint"), F.lit(low)).alias("lo"), F.least(F.col(last).cast("bigint"), F.lit(high)).alias("hi"), first, last)
+    valid = clipped.where(F.col(first).isNotNull() & F.col(last).isNotNull() & (F.col("lo") <= F.col("hi")))
+    cell_of = lambda c: F.floor((F.col(c) - low) / width)
+    start = F.col("cell") * width + low
+    end = F.least(start + width - 1, F.lit(high))
+    cut = valid.select("lo", "hi", F.explode(F.sequence(cell_of("lo"), cell_of("hi"))).alias("cell"))
+    pieces = cut.select("cell", F.greatest("lo", start).alias("lo"), F.least("hi", end).alias("hi"))
+    # A piece behind each cell's last number closes its last gap.
+    closing = ranges.sparkSession.range(cells).select(F.col("id").alias("cell")).where(start <= high).select("cell", (end + 1).alias("lo"), (end + 1).alias("hi"))
+    marks = pieces.union(closing).groupBy("cell", "lo").agg(F.max("hi").alias("hi"))
+    before = F.max("hi").over(Window.partitionBy("cell").orderBy("lo").rowsBetween(Window.unboundedPreceding, -1))
+    gaps = marks.select("cell", (F.coalesce(before, start - 1) + 1).alias("first"), (F.col("lo") - 1).alias("last")).where("first <= last")
+    at_end = (F.col("first") == start) | (F.col("last") == end)
+    order = Window.orderBy("first")
+    fresh = F.coalesce(F.col("first") != F.lag("last").over(order) + 1, F.lit(True)).cast("int")
+    chained = gaps.where(at_end).select("first", "last", fresh.alias("fresh")).withColumn("run", F.sum("fresh").over(order))
+    joined = chained.groupBy("run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+    return gaps.where(~at_end).select("first", "last").union(joined)

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import epoch_seconds
-from quarry.functions.parsing import digits_to_long, parse_ipv4, strict_timestamp
+from quarry.functions.parsing import MAX_IPV4, digits_to_long, ipv4_text, parse_ipv4, strict_timestamp
 from quarry.operators.bitmaps import count_keys, key_bitmaps
 from quarry.operators.dataflow import partition_profile, with_row_id
-from quarry.operators.ranges import range_join
+from quarry.operators.ranges import coverage_gaps, range_join
 from quarry.session import scratch_path
 from quarry.sources import catalog
 from quarry.sources.files import path_exists
@@ -68,6 +68,22 @@ def geolocate_logins(logins: DataFrame, blocks: DataFrame) -> DataFrame:
     return joined.select("logtime", "account_id", "country", "province")
 
 
+def ip_coverage_gaps(logins: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Address ranges that no block holds, with the valid logins that can't be located because of each.
+
+    Columns: first_ip, last_ip (dotted quads), logins, accounts (distinct,
+    only numeric ones).  Gaps without logins are left out.  A block holds the
+    addresses between its bounds, so a bound may lie in a gap.
+    """
+    held = parsed_blocks(blocks).select((F.col("block_lo") + 1).alias("first"), (F.col("block_hi") - 1).alias("last"))
+    gaps = coverage_gaps(held, "first", "last", 0, MAX_IPV4).toDF("gap_first", "gap_last")
+    lost = range_join(timed_logins(logins), gaps, "ip_num", "gap_first", "gap_last", closed="both")
+    per_account = lost.groupBy("gap_first", "gap_last", "account_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_account.groupBy("gap_first", "gap_last").agg(F.sum("n").alias("logins"), F.count("account_id").alias("accounts")).select(
+        ipv4_text(F.col("gap_first")).alias("first_ip"), ipv4_text(F.col("gap_last")).alias("last_ip"), "logins", "accounts"
+    )
+
+
 def daily_unique_accounts(located: DataFrame) -> DataFrame:
     """Distinct accounts per (pt, province); pt is the first 10 characters of logtime.
 
@@ -298,6 +314,11 @@ def monthly_unique_accounts_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_unique_accounts(spark.read.parquet(folder))
 
 
+def ip_coverage_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Address ranges outside all blocks and the logins from them; see :func:`ip_coverage_gaps`."""
+    return ip_coverage_gaps(read_login_log(spark, root), read_ip_blocks(spark, root))
+
+
 def first_logins_wide_job(spark: SparkSession, root: str) -> DataFrame:
     """Per province the ``n`` earliest distinct (account, logtime) pairs, as one wide row.
 
@@ -480,3 +501,17 @@ SELECT left(logtime, 7) AS month, province,
        count(DISTINCT account_id) + max(CASE WHEN account_id IS NULL THEN 1 ELSE 0 END) AS accounts
 FROM located GROUP BY 1, 2
 """
+
+
+def _sql_quad(x: str) -> str:
+    return f"concat_ws('.', {x} // 16777216, {x} // 65536 % 256, {x} // 256 % 256, {x} % 256)"
+
+
+IP_COVERAGE_GAPS_SQL = f"""
+WITH b AS (SELECT {_sql_ipv4('ip_start')} + 1 AS a, {_sql_ipv4('ip_end')} - 1 AS z FROM ip_blocks),
+c AS (SELECT a, z FROM b WHERE a <= z UNION ALL SELECT 4294967296, 4294967296),
+g AS (SELECT coalesce(max(z) OVER (ORDER BY a, z ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1) + 1 AS first, a - 1 AS last FROM c),
+l AS (SELECT {_SQL_ACCOUNT} AS account_id, {_sql_ipv4('ip')} AS ip_num FROM login_log WHERE {_SQL_STRICT_LOGTIME})
+SELECT {_sql_quad('first')} AS first_ip, {_sql_quad('last')} AS last_ip, count(*) AS logins, count(DISTINCT account_id) AS accounts
+FROM g JOIN l ON ip_num BETWEEN first AND last WHERE first <= last GROUP BY first, last
+"""

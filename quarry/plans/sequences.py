@@ -58,6 +58,40 @@ FROM s GROUP BY user_id, session
 """
 
 
+def page_transitions(visits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Where users go from each page: (from_site, from_page, to_site, to_page, moves, share).
+
+    A page is taken without its query string; the next view counts if it comes
+    within ``gap_s`` seconds, else the user leaves (to_site and to_page NULL).
+    Views are put in order within each day; a day's last view finds the next
+    day's first, so a very active user is spread over the days.  Views without
+    a time lead nowhere.
+    """
+    at, page = F.unix_micros("visit_time"), F.substring_index("page", "?", 1)
+    views = visits.select("user_id", utc_day("visit_time").alias("day"), at.alias("at"), "site", page.alias("page")).distinct()
+    view = F.struct("at", "site", "page")
+    following = F.lead(view).over(Window.partitionBy("user_id", "day").orderBy("at", "site", "page"))
+    ordered = views.withColumn("next", F.when(F.col("at").isNotNull(), following))
+    firsts = views.groupBy(F.col("user_id").alias("of"), F.date_sub("day", 1).alias("before")).agg(F.min(view).alias("first"))
+    last = ordered.where(F.col("next").isNull()).drop("next").join(firsts, F.col("user_id").eqNullSafe(F.col("of")) & (F.col("day") == F.col("before")), "left")
+    both = ordered.where(F.col("next").isNotNull()).unionByName(last.select(*views.columns, F.col("first").alias("next")))
+    to = F.when(F.col("next.at") - F.col("at") <= gap_s * 1_000_000, F.col("next"))
+    moves = both.select(F.col("site").alias("from_site"), F.col("page").alias("from_page"), to["site"].alias("to_site"), to["page"].alias("to_page"))
+    counts = moves.groupBy(*moves.columns).agg(F.count(F.lit(1)).alias("moves"))
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_site", "from_page")))
+
+
+PAGE_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, visit_time AS t, site, split_part(page, '?', 1) AS page FROM site_visits),
+n AS (SELECT *, lead(t) OVER w AS t2, lead(site) OVER w AS site2, lead(page) OVER w AS page2 FROM v
+      WINDOW w AS (PARTITION BY user_id ORDER BY t, site, page)),
+m AS (SELECT site AS from_site, page AS from_page, CASE WHEN t2 - t <= INTERVAL 30 MINUTE THEN site2 END AS to_site,
+             CASE WHEN t2 - t <= INTERVAL 30 MINUTE THEN page2 END AS to_page FROM n),
+c AS (SELECT from_site, from_page, to_site, to_page, count(*) AS moves FROM m GROUP BY ALL)
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_site, from_page) AS share FROM c
+"""
+
+
 def items_bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of items in one order: how many orders hold both, and how much more often than by chance (lift)."""
     held = lines.where(F.col("item_id").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "item_id").distinct()
@@ -194,6 +228,11 @@ def visit_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return visit_sessions(read_table(spark, root, "site_visits"))
 
 
+def page_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages users open next from each page, and how often they leave; see :func:`page_transitions`."""
+    return page_transitions(read_table(spark, root, "site_visits"))
+
+
 def items_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
     """Item pairs over all order lines of the data set folder ``root``."""
     return items_bought_together(read_table(spark, root, "order_lines"))

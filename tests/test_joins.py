@@ -140,3 +140,14 @@ def test_broadcasts_are_sized_in_bytes(spark):
 
     wide = spark.createDataFrame([("x" * 5000,)] * 3, "text STRING")
     assert broadcast_if_small(wide, 20_000)[1] and not broadcast_if_small(wide, 10_000)[1]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ranges=st.lists(st.tuples(VALUES, VALUES), max_size=8), cells=st.sampled_from([1, 7, 300]))
+def test_coverage_gaps_are_the_runs_without_a_range(spark, ranges, cells):
+    from quarry.operators.ranges import coverage_gaps
+
+    free = [i for i in range(10, 201) if not any(a is not None and b is not None and a <= i <= b for a, b in ranges)]
+    runs = [(i, next(j for j in range(i, 202) if j + 1 not in free)) for i in free if i - 1 not in free]
+    found = coverage_gaps(spark.createDataFrame(ranges, "a BIGINT, b BIGINT"), "a", "b", 10, 200, cells)
+    assert sorted(map(tuple, found.collect())) == runs

@@ -19,10 +19,14 @@ from quarry.plans import sequences as Q
 from quarry.plans import staff as S
 from quarry.plans import trends as T
 from quarry.plans import visits as V
+from quarry.streaming import traffic as W
 
 CASES = {
     "geolocate_logins": (L.geolocate_logins_job, L.GEOLOCATE_LOGINS_SQL),
     "daily_unique_accounts": (L.daily_unique_accounts_job, L.DAILY_UNIQUE_ACCOUNTS_SQL),
+    "ip_coverage_gaps": (L.ip_coverage_gaps_job, L.IP_COVERAGE_GAPS_SQL),
+    "page_transitions": (Q.page_transitions_job, Q.PAGE_TRANSITIONS_SQL),
+    "hourly_site_traffic": (W.hourly_site_traffic_job, W.HOURLY_TRAFFIC_SQL),
     "monthly_unique_accounts": (L.monthly_unique_accounts_job, L.MONTHLY_UNIQUE_ACCOUNTS_SQL),
     "driver_day_sheet": (T.driver_day_sheet_job, T.DRIVER_DAY_SHEET_SQL),
     "receiver_statement": (lambda spark, root: B.receiver_statement(spark.read.parquet(f"{root}/bill_records.parquet")), B.RECEIVER_STATEMENT_SQL),

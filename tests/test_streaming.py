@@ -134,3 +134,21 @@ def test_stream_counts_lie_between_bounds(spark, odd_root):
             assert key in got
         if key in got:
             assert lo <= got[key] <= hi
+
+
+def test_traffic_report_is_the_same_however_views_arrive(spark, odd_root, tmp_path):
+    from quarry.streaming import traffic
+
+    visits = spark.read.parquet(f"{odd_root}/site_visits.parquet")
+    want = sorted(map(repr, traffic.hourly_traffic(visits).collect()))
+    inbox, store, ckpt = (str(tmp_path / name) for name in ("in", "store", "ckpt"))
+    # Dealt at random, every arrival has views of all days; the last repeats earlier ones.
+    parts = visits.randomSplit([1.0, 1.0], seed=3)
+    for arrival in (parts[0], parts[1], visits.limit(200)):
+        arrival.coalesce(1).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(visits.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+        traffic.run_site_traffic(stream, store, ckpt)
+    assert sorted(map(repr, traffic.current_traffic(spark, store).collect())) == want
+    # A batch that is played again changes nothing.
+    traffic.update_traffic(visits.limit(200), 2, store)
+    assert sorted(map(repr, traffic.current_traffic(spark, store).collect())) == want
