@@ -20,6 +20,7 @@ from quarry.functions.dates import epoch_seconds
 from quarry.functions.parsing import MAX_IPV4, digits_to_long, ipv4_text, parse_ipv4, strict_timestamp
 from quarry.operators.bitmaps import count_keys, key_bitmaps
 from quarry.operators.dataflow import partition_profile, with_row_id
+from quarry.operators.graph import linked_groups
 from quarry.operators.ranges import coverage_gaps, range_join
 from quarry.session import scratch_path
 from quarry.sources import catalog
@@ -84,6 +85,22 @@ def ip_coverage_gaps(logins: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def linked_accounts(logins: DataFrame) -> DataFrame:
+    """Accounts that belong together: (account_id, group_id, accounts).
+
+    Two accounts are linked if both log in from one address on one day, and
+    links chain.  All accounts of an address and day are linked with the
+    smallest of them, which joins the same groups as all pairs would.
+    """
+    known = valid_logins(logins).where(F.col("account_id").isNotNull())
+    seen = known.select("account_id", "ip_num", F.substring("logtime", 1, 10).alias("day")).distinct()
+    least = seen.groupBy(F.col("ip_num").alias("ip"), F.col("day").alias("on")).agg(F.min("account_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    same = (F.col("ip_num") == F.col("ip")) & (F.col("day") == F.col("on"))
+    groups = linked_groups(seen.join(least.where("n > 1"), same).select("account_id", "least"))
+    sizes = groups.groupBy(F.col("group").alias("of")).agg(F.count(F.lit(1)).alias("accounts"))
+    return groups.join(sizes, F.col("group") == F.col("of")).select(F.col("node").alias("account_id"), F.col("group").alias("group_id"), "accounts")
+
+
 def daily_unique_accounts(located: DataFrame) -> DataFrame:
     """Distinct accounts per (pt, province); pt is the first 10 characters of logtime.
 
@@ -319,6 +336,11 @@ def ip_coverage_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return ip_coverage_gaps(read_login_log(spark, root), read_ip_blocks(spark, root))
 
 
+def linked_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that log in from the same addresses on the same days; see :func:`linked_accounts`."""
+    return linked_accounts(read_login_log(spark, root))
+
+
 def first_logins_wide_job(spark: SparkSession, root: str) -> DataFrame:
     """Per province the ``n`` earliest distinct (account, logtime) pairs, as one wide row.
 
@@ -515,3 +537,13 @@ l AS (SELECT {_SQL_ACCOUNT} AS account_id, {_sql_ipv4('ip')} AS ip_num FROM logi
 SELECT {_sql_quad('first')} AS first_ip, {_sql_quad('last')} AS last_ip, count(*) AS logins, count(DISTINCT account_id) AS accounts
 FROM g JOIN l ON ip_num BETWEEN first AND last WHERE first <= last GROUP BY first, last
 """
+
+LINKED_ACCOUNTS_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT DISTINCT {_SQL_ACCOUNT} AS account_id, {_sql_ipv4('ip')} AS ip_num, left(logtime, 10) AS day
+  FROM login_log WHERE {_SQL_STRICT_LOGTIME} AND {_SQL_ACCOUNT} IS NOT NULL AND {_sql_ipv4('ip')} IS NOT NULL),
+e AS (SELECT DISTINCT a.account_id AS a, b.account_id AS b FROM s a JOIN s b USING (ip_num, day) WHERE a.account_id <> b.account_id),
+r(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM r JOIN e ON r.b = e.a),
+g AS (SELECT a AS account_id, least(a, min(b)) AS group_id FROM r GROUP BY a)
+SELECT account_id, group_id, count(*) OVER (PARTITION BY group_id) AS accounts FROM g
+"""

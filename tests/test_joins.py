@@ -151,3 +151,17 @@ def test_coverage_gaps_are_the_runs_without_a_range(spark, ranges, cells):
     runs = [(i, next(j for j in range(i, 202) if j + 1 not in free)) for i in free if i - 1 not in free]
     found = coverage_gaps(spark.createDataFrame(ranges, "a BIGINT, b BIGINT"), "a", "b", 10, 200, cells)
     assert sorted(map(tuple, found.collect())) == runs
+
+
+def test_linked_groups_follow_chains_and_stars(spark):
+    import random
+
+    from quarry.operators.graph import linked_groups
+
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 230)]
+    pairs = [*chain, *star, (229, 230), (5, 5), (300, 301), (301, 300), (300, 301)]
+    random.Random(1).shuffle(pairs)
+    found = {r.node: r.group for r in linked_groups(spark.createDataFrame(pairs, "a BIGINT, b BIGINT")).collect()}
+    assert found == {i: 100 for i in range(100, 141)} | {i: 7 for i in [7, *range(200, 231)]} | {300: 300, 301: 300}
+    assert linked_groups(spark.createDataFrame([], "a BIGINT, b BIGINT")).count() == 0

@@ -24,6 +24,7 @@ from quarry.streaming import traffic as W
 CASES = {
     "geolocate_logins": (L.geolocate_logins_job, L.GEOLOCATE_LOGINS_SQL),
     "daily_unique_accounts": (L.daily_unique_accounts_job, L.DAILY_UNIQUE_ACCOUNTS_SQL),
+    "linked_accounts": (L.linked_accounts_job, L.LINKED_ACCOUNTS_SQL),
     "ip_coverage_gaps": (L.ip_coverage_gaps_job, L.IP_COVERAGE_GAPS_SQL),
     "page_transitions": (Q.page_transitions_job, Q.PAGE_TRANSITIONS_SQL),
     "hourly_site_traffic": (W.hourly_site_traffic_job, W.HOURLY_TRAFFIC_SQL),
