@@ -76,15 +76,18 @@ def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def judge_hosts(measured: DataFrame, max_rate: float = 0.5) -> DataFrame:
     """(host, n_documents, failure_rate, poor_host) from measured documents with ``failed``.
 
-    Rates are shrunk by a beta prior whose mean and spread are those of the
-    hosts' own rates.
+    Rates are shrunk by a beta prior with the mean of all documents.  Its
+    spread is that of the hosts' own rates, less what chance alone makes of
+    them: where hosts have few documents each, no host is judged by those.
     """
     hosts = measured.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("k"))
-    rate = F.col("k") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
-    weight = max(mean * (1 - mean) / spread - 1, 1.0) if spread else 1e6
-    weight = min(weight, 1e6)
+    n, k = F.col("n").cast("double"), F.col("k").cast("double")
+    found = hosts.agg(F.count("*"), F.sum(n), F.sum(k), F.sum(k * k / n), F.sum(n * n)).first()
+    n_hosts, total, failed, squares, sizes = (float(x or 0) for x in found)
+    mean = min(max(failed / max(total, 1.0), 1e-6), 1 - 1e-6)
+    chance = (n_hosts - 1) * mean * (1 - mean)
+    between = (squares - total * mean * mean - chance) / max(total - sizes / max(total, 1.0), 1e-9)
+    weight = min(max(mean * (1 - mean) / between - 1, 1.0), 1e6) if between > 0 else 1e6
     shrunk = (F.col("k") + F.lit(mean * weight)) / (F.col("n") + F.lit(weight))
     return hosts.select("host", F.col("n").alias("n_documents"), shrunk.alias("failure_rate"), (shrunk > max_rate).alias("poor_host"))
 

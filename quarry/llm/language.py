@@ -3,8 +3,8 @@
 Text compresses best with a dictionary of its own language.  Each language's
 dictionary is raw text from a bounded sample of labelled documents, which
 zstandard uses as if it preceded the text.  The language whose dictionary
-gives the smallest output wins, letter case aside; where the runner-up is nearly as small, the
-prediction is marked as not accepted.
+gives the smallest output wins, letter case aside; where the runner-up is
+nearly as small, the prediction is marked as not accepted.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from quarry.llm.shipping import ship_package
 UNDETERMINED = "und"
 LEVEL = 3
 CHUNK_BYTES = 1 << 14
-# Fewer bytes are too little evidence to hold a narrow margin against a text.
-MARGIN_BYTES = 200
 _LETTER = re.compile(r"[^\W\d_]")
 PREDICTION = "id LONG, lang_pred STRING, score DOUBLE, accepted BOOLEAN"
 
@@ -70,7 +68,7 @@ class Classifier:
         chunks = [data[at : at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)]
         sizes = sorted((sum(len(c.compress(x)) for x in chunks), lang) for lang, c in self.compressors.items())
         margin = 1.0 if len(sizes) == 1 else 1 - sizes[0][0] / sizes[1][0]
-        return sizes[0][1], margin, margin >= self.min_margin or len(data) < MARGIN_BYTES
+        return sizes[0][1], margin, margin >= self.min_margin and margin > 0
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,8 +76,9 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
 
     A null text, or one without a letter, is ``und`` with score 0 and not
     accepted; so is every text when there are no dictionaries.  ``score`` is
-    the share of bytes that the best dictionary saves against the next one.
-    Ties go to the language that sorts first.  Other columns are ignored.
+    the share of bytes that the best dictionary saves against the next one; it
+    has to reach ``min_margin``, whatever the text's length.  Ties go to the
+    language that sorts first and are never accepted.  Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)

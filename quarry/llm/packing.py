@@ -4,7 +4,8 @@ Each task packs its own documents as they come.  A document longer than a
 window fills whole windows first.  Its rest goes to the fill level that leaves
 the smallest sum of squares of the numbers of open windows per level: that
 keeps all levels in stock, so a fitting gap is usually at hand and few
-documents are cut.  What is still open at the end is evened out by moving
+documents are cut.  What is still open at the end, or once more than ``MOST_OPEN``
+windows are open (which bounds a task's memory), is evened out by moving
 pieces from the emptiest windows into the gaps of the fullest, and the very
 last tokens are dealt into windows whose length is a power of two.
 """

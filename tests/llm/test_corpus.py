@@ -196,3 +196,43 @@ def test_every_row_gets_a_verdict_and_empty_tables_work(spark, docs):
         assert score_quality(table, labels).filter("score BETWEEN 0 AND 1").count() == n
         assert find_near_duplicates(table).count() == n
         assert remove_repeated_spans(table).count() == n
+
+
+def test_hosts_with_one_document_are_not_judged_by_it(spark):
+    from quarry.llm.host_rules import judge_hosts
+
+    # Made-up verdicts: 15 percent of 1,000 single-document hosts fail, then one of ten large hosts often does.
+    single = spark.createDataFrame([(f"h{i}", i % 20 < 3) for i in range(1000)], "host STRING, failed BOOLEAN")
+    assert {round(r.failure_rate, 1) for r in judge_hosts(single).collect()} <= {0.1, 0.2}
+    large = spark.createDataFrame([(f"h{i % 10}", i % 10 == 0 and i % 100 < 80 or i % 97 == 0) for i in range(5000)], "host STRING, failed BOOLEAN")
+    assert {r.host for r in judge_hosts(large).collect() if r.poor_host} == {"h0"}
+
+
+def test_measures_equal_plain_counts(spark, docs):
+    import re
+
+    from quarry.llm.host_rules import MEASURES, apply_host_rules
+
+    def measures(text):
+        words = re.findall("[^\x20\x09-\x0d]+", text)
+        lines, seen, repeated = [x for x in text.split("\n") if re.search("[^\x20\x09-\x0d]", x)], Counter(), set()
+        runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        seen.update(runs)
+        for i, run in enumerate(runs):
+            if seen[run] > 1:
+                repeated.update(range(i, i + 8))
+        return len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+
+    more = ["a b c d e f g h " * 4, "x\n" * 5 + "# | é漢\n\n", "one two three four five six seven eight " * 2 + "end"]
+    rows = docs.select("doc_id", "text", "source").union(spark.createDataFrame([(100 + i, t, "host") for i, t in enumerate(more)], "doc_id LONG, text STRING, source STRING"))
+    want = Counter((r.doc_id, *measures(r.text or "")) for r in rows.collect())
+    assert Counter((r.doc_id, *(r[m] for m in MEASURES)) for r in apply_host_rules(rows).collect()) == want
+
+
+def test_ties_between_languages_are_never_accepted(spark):
+    from quarry.llm.language import identify_languages
+
+    # Two languages learnt from one text can't be told apart, however short or long a document is.
+    same = " ".join(WORDS).encode()
+    texts = spark.createDataFrame([(0, "w1 w2"), (1, "w3 w4 " * 200)], "doc_id LONG, text STRING")
+    assert not any(r.accepted for r in identify_languages(texts, {"xa": same, "xb": same}, min_margin=0.0).collect())
