@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,12 @@ def split_pieces(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.DictionaryArray,
     bounds = np.concatenate([[0], np.cumsum(ends - starts)])
     letters = data[(data != 10) & (data != 32)]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters)])
-    return words.dictionary_encode(), np.cumsum(fresh), first
+    found = words.dictionary_encode()
+    # In the order of the alphabet, words compress better.
+    order = pc.sort_indices(found.dictionary).to_numpy()
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    return pa.DictionaryArray.from_arrays(pa.array(rank[found.indices.to_numpy()]), found.dictionary.take(pa.array(order))), np.cumsum(fresh), first
 
 
 def distinct_phrases(codes: np.ndarray, piece: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +104,20 @@ def frequent_phrases(phrases: np.ndarray, counts: np.ndarray, least: int) -> tup
     return pointers[np.cumsum(sizes) - sizes], totals
 
 
+def _pack_words(words: pa.Array) -> bytes:
+    """Words as lines of one compressed text."""
+    lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(b"\n", words.type))
+    return zstandard.compress(lines[0].as_buffer(), 3)
+
+
+def _unpack_words(data: bytes) -> pa.Array:
+    """The words that :func:`_pack_words` was given, one at least."""
+    text = np.frombuffer(zstandard.decompress(data) + b"\n", np.uint8)
+    ends = np.flatnonzero(text == 10)
+    bounds = np.concatenate([[0], ends - np.arange(len(ends))])
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(text[text != 10])])
+
+
 def _send(lang: str, prefix: int, words: pa.Array, phrases: np.ndarray, counts: np.ndarray, done: int, bits: int) -> Iterator[dict]:
     """Messages to the parts below ``prefix`` (of ``done`` bits) that the phrases' words lead to, by ``bits`` bits more."""
     hashes = np.concatenate([np.zeros(1, np.uint64), word_hashes(words.cast(pa.large_string()))[0]])
@@ -106,21 +126,25 @@ def _send(lang: str, prefix: int, words: pa.Array, phrases: np.ndarray, counts:
         route = mix(route * np.uint64(31) + hashes[word])
     part = (route << np.uint64(done)) >> np.uint64(64 - bits) if bits else np.zeros(len(route), np.uint64)
     order = np.argsort(part.astype(np.uint16), kind="stable")
-    bounds = np.searchsorted(part[order], np.arange((1 << bits) + 1, dtype=np.uint64))
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(part.astype(np.int64), minlength=1 << bits))])
+    phrases, counts = np.take(phrases, order, axis=1), counts[order].astype(np.int64)
+    place = np.zeros(len(words) + 1, np.int32)
     for k in range(1 << bits):
-        own = order[bounds[k] : bounds[k + 1]]
-        if len(own):
-            used, codes = np.unique(phrases[:, own], return_inverse=True)
-            text = b"\n".join(words.take(pa.array(used[used > 0] - 1)).to_pylist())
-            codes = codes.reshape(len(phrases), -1) + (used[0] > 0)
-            yield {"lang": lang, "part": (prefix << bits) + k, "words": zstandard.compress(text, 1), "phrases": pack(codes.astype(np.int32).reshape(-1)), "counts": pack(counts[own].astype(np.int64))}
+        codes = phrases[:, bounds[k] : bounds[k + 1]]
+        if codes.shape[1]:
+            place[:] = 0
+            place[codes] = 1
+            place[0] = 0
+            used = np.flatnonzero(place)
+            place[used] = np.arange(1, len(used) + 1)
+            yield {"lang": lang, "part": (prefix << bits) + k, "words": _pack_words(words.take(pa.array(used - 1))), "phrases": pack(place[codes].reshape(-1)), "counts": pack(counts[bounds[k] : bounds[k + 1]])}
 
 
 def _receive(table: pa.Table, most: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words, phrases and counts of several messages together; a phrase may come more than once."""
     words, phrases, counts, n = [], [], [], 0
     for text, codes, count in zip(*[table.column(c).to_pylist() for c in ("words", "phrases", "counts")], strict=True):
-        words.append(pa.array(zstandard.decompress(text).split(b"\n"), pa.large_binary()))
+        words.append(_unpack_words(text))
         codes = unpack(codes, np.int32).reshape(most, -1)
         phrases.append(np.where(codes > 0, codes + n, 0))
         counts.append(unpack(count, np.int64))
@@ -178,9 +202,9 @@ def count_phrases(docs: DataFrame, most: int = 3, least: int = 10, text_col: str
         words, phrases, counts = _receive(table, most)
         pointers, totals = frequent_phrases(phrases, counts, least)
         found = phrases[:, pointers]
-        text = np.array(["", *words.cast(pa.large_string()).to_pylist()], object) if len(pointers) else np.array([""], object)
-        joined = [" ".join(w for w in some if w) for some in text[found].T]
-        return pa.table({"lang": pa.array([key[0].as_py()] * len(joined), pa.string()), "phrase": pa.array(joined, pa.string()), "n_words": pa.array((found > 0).sum(axis=0), pa.int32()), "a": pa.array(totals, pa.int64())})
+        columns = [words.take(pa.array(word - 1, mask=word == 0)) for word in found]
+        joined = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+        return pa.table({"lang": pa.array([key[0].as_py()] * len(joined), pa.string()), "phrase": joined.cast(pa.string()), "n_words": pa.array((found > 0).sum(axis=0), pa.int32()), "a": pa.array(totals, pa.int64())})
 
     return sent.groupBy("lang", "part").applyInArrow(count, "lang STRING, phrase STRING, n_words INT, a LONG")
 
