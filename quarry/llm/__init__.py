@@ -13,6 +13,9 @@ takes and returns DataFrames:
 * :mod:`~quarry.llm.vectors`: near-duplicate embeddings.
 * :mod:`~quarry.llm.segmentations`: sampled subword segmentations.
 * :mod:`~quarry.llm.quality`: a quality classifier over text statistics.
+* :mod:`~quarry.llm.mixing`: sources mixed to target weights.
+* :mod:`~quarry.llm.collocations`: phrases that occur more often than by chance.
+* :mod:`~quarry.llm.merkle`: digests and proofs for the rows of a table.
 
 :mod:`~quarry.llm.queries` applies them to a folder of tables.
 """
