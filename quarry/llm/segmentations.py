@@ -38,11 +38,11 @@ from quarry.llm.words import mix, slices
 
 SPACE = "▁"
 # Bytes of text searched together.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 20
 # Pieces after a split whose noise is drawn at first; more are only where these don't settle the order.
 WINDOW = 256
-# No noise drawn from 52 random bits is larger.
-MOST_NOISE = 37.0
+# No noise drawn from 32 random bits is larger.
+MOST_NOISE = 23.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,7 +52,7 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
 
 
 def _gumbel(seeds: np.ndarray) -> np.ndarray:
-    return -np.log(-np.log(_uniform(seeds)))
+    return -np.log(-np.log(((mix(seeds) >> np.uint64(32)).astype(np.float64) + 0.5) * 2.0**-32))
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
