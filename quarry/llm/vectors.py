@@ -3,13 +3,16 @@
 Vectors are scaled to length 1, so that a high cosine is a short distance.
 Each table projects them on random directions and rounds with a step: near
 vectors fall into the same bucket of at least one table with a probability
-that the numbers below fix, far ones rarely do.  Vectors in a bucket are then
+that the numbers below fix, far ones rarely do, however many there are.  Vectors in a bucket are then
 compared by their cosine in double precision.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,41 +25,70 @@ from quarry.llm.shipping import ship_package
 from quarry.llm.words import mix
 from quarry.session import reliable_checkpoint
 
-# With 10 projections rounded in steps of 2, two vectors of cosine 0.95 share
-# one of 24 buckets with probability 0.999, nearer ones more often.
-TABLES, PROJECTIONS, STEP = 24, 10, 2.0
+STEP = 2.0
+# Chance that two vectors of the least cosine share no bucket, and unrelated vectors that one meets in a bucket.
+MISS, STRANGERS = 1e-3, 0.5
 BLOCK = 512
+# Bytes of rounded projections compared at once.
+PAIR_BYTES = 1 << 24
 
 
-def _rounded(vectors: np.ndarray) -> np.ndarray:
+class Hashing(NamedTuple):
+    """How many tables there are, and how many projections make up a bucket's key."""
+
+    tables: int
+    projections: int
+
+
+def _same_step(cosine: float) -> float:
+    """Chance that one rounded projection is equal for two unit vectors."""
+    width = STEP / math.sqrt(2 - 2 * cosine)
+    return 1 - 2 * NormalDist().cdf(-width) - 2 / (math.sqrt(2 * math.pi) * width) * (1 - math.exp(-width * width / 2))
+
+
+def choose_hashing(n_vectors: int, min_cosine: float) -> Hashing:
+    """Enough projections to keep unrelated vectors apart however many there are, and enough tables to find links.
+
+    Projections grow with the logarithm of the number of vectors, tables with a small power of it.
+    """
+    near = _same_step(min(min_cosine, 0.9999))
+    projections = max(1, math.ceil(math.log(max(n_vectors, 2) / STRANGERS) / -math.log(_same_step(0.0))))
+    return Hashing(math.ceil(math.log(MISS) / math.log1p(-(near**projections))), projections)
+
+
+def _rounded(vectors: np.ndarray, hashing: Hashing) -> np.ndarray:
     """Rounded projections in every table: (vectors, tables, projections)."""
     random = np.random.default_rng([11, vectors.shape[1]])
-    directions = random.normal(size=(vectors.shape[1], TABLES * PROJECTIONS))
-    shift = random.uniform(0, STEP, TABLES * PROJECTIONS)
-    return np.floor((vectors @ directions + shift) / STEP).astype(np.int8).reshape(-1, TABLES, PROJECTIONS)
-
-
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salt = np.arange(TABLES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for batch in batches:
-        raw = [np.array(v, np.float64) if v is not None else np.zeros(0) for v in batch.column("vector").to_pylist()]
-        for size in {len(v) for v in raw} - {0}:
-            rows = np.array([k for k, v in enumerate(raw) if len(v) == size])
-            vectors = np.stack([raw[k] for k in rows])
-            with np.errstate(all="ignore"):
-                vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            sound = np.isfinite(vectors).all(axis=1)
-            rows, vectors = rows[sound], vectors[sound]
-            codes = _rounded(vectors)
-            key = np.zeros((len(rows), TABLES), np.uint64) + salt + np.uint64(size)
-            for k in range(PROJECTIONS):
-                key = mix(key + codes[:, :, k].astype(np.int64).view(np.uint64))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * TABLES, pa.int32()), pa.array(key.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("rep").take(pa.array(rows)), batch.column("copies").take(pa.array(rows)), pa.array([v.tobytes() for v in vectors], pa.binary()), lists], names=["rep", "copies", "unit", "buckets"])
-
-
-def _compare(min_cosine: float):
+    size = hashing.tables * hashing.projections
+    directions = random.normal(size=(vectors.shape[1], size))
+    shift = random.uniform(0, STEP, size)
+    return np.floor((vectors @ directions + shift) / STEP).astype(np.int8).reshape(-1, *hashing)
+
+
+def _hashed(hashing: Hashing):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salt = np.arange(hashing.tables, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for batch in batches:
+            raw = [np.array(v, np.float64) if v is not None else np.zeros(0) for v in batch.column("vector").to_pylist()]
+            for size in {len(v) for v in raw} - {0}:
+                rows = np.array([k for k, v in enumerate(raw) if len(v) == size])
+                vectors = np.stack([raw[k] for k in rows])
+                with np.errstate(all="ignore"):
+                    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+                    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                sound = np.isfinite(vectors).all(axis=1)
+                rows, vectors = rows[sound], vectors[sound]
+                codes = _rounded(vectors, hashing)
+                key = np.zeros((len(rows), hashing.tables), np.uint64) + salt + np.uint64(size)
+                for k in range(hashing.projections):
+                    key = mix(key + codes[:, :, k].astype(np.int64).view(np.uint64))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * hashing.tables, pa.int32()), pa.array(key.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("rep").take(pa.array(rows)), batch.column("copies").take(pa.array(rows)), pa.array([v.tobytes() for v in vectors], pa.binary()), lists], names=["rep", "copies", "unit", "buckets"])
+
+    return hashed
+
+
+def _compare(min_cosine: float, hashing: Hashing):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "key"):
             ids, copies, place, tile, within = (table.column(c).to_numpy() for c in ("rep", "copies", "band", "tile", "within"))
@@ -72,10 +104,11 @@ def _compare(min_cosine: float):
                     i, j = i[meet], j[meet]
                     if not len(i):
                         continue
-                    codes = _rounded(vectors) if codes is None else codes
+                    codes = _rounded(vectors, hashing) if codes is None else codes
                     # A pair counts in the first table that brings it together.
-                    for k in range(0, len(i), 1 << 16):
-                        p, q = i[k : k + (1 << 16)], j[k : k + (1 << 16)]
+                    most = max(1, PAIR_BYTES // codes[0].size)
+                    for k in range(0, len(i), most):
+                        p, q = i[k : k + most], j[k : k + most]
                         new = (codes[p] == codes[q]).all(axis=2).argmax(axis=1) == place[a]
                         np.add.at(n_links, p[new], copies[a + q[new]])
                         np.add.at(n_links, q[new], copies[a + p[new]])
@@ -112,10 +145,11 @@ def find_near_vectors(vectors: DataFrame, min_cosine: float = 0.95, id_col: str
     whole = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x))
     distinct = rows.filter(whole).groupBy("print1", "print2").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     hashed = reliable_checkpoint(distinct.select("rep", "copies", "vector", "print1", "print2"))
-    units = reliable_checkpoint(hashed.select("rep", "copies", "vector").mapInArrow(_hashed, "rep LONG, copies LONG, unit BINARY, buckets ARRAY<LONG>"))
+    hashing = choose_hashing(hashed.count(), min_cosine)
+    units = reliable_checkpoint(hashed.select("rep", "copies", "vector").mapInArrow(_hashed(hashing), "rep LONG, copies LONG, unit BINARY, buckets ARRAY<LONG>"))
     met = tiled(units.select("rep", F.posexplode("buckets").alias("band", "key")), "key", "rep")
     met = met.join(units.select(F.col("rep").alias("name"), "copies", "unit"), F.col("rep") == F.col("name")).drop("name")
-    found = reliable_checkpoint(met.repartition("key").sortWithinPartitions("key").mapInArrow(_compare(min_cosine), "a LONG, b LONG, n LONG"))
+    found = reliable_checkpoint(met.repartition("key").sortWithinPartitions("key").mapInArrow(_compare(min_cosine, hashing), "a LONG, b LONG, n LONG"))
     counts = found.groupBy(F.col("a").alias("linked")).agg(F.sum("n").alias("n"))
     joined = connected_components(found.select("a", "b"))
     sound = units.select(F.col("rep").alias("sound"), "copies")

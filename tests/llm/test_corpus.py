@@ -236,3 +236,39 @@ def test_ties_between_languages_are_never_accepted(spark):
     same = " ".join(WORDS).encode()
     texts = spark.createDataFrame([(0, "w1 w2"), (1, "w3 w4 " * 200)], "doc_id LONG, text STRING")
     assert not any(r.accepted for r in identify_languages(texts, {"xa": same, "xb": same}, min_margin=0.0).collect())
+
+
+def test_vectors_meet_few_strangers_however_many_there_are_and_near_ones_still_meet():
+    from quarry.llm.vectors import STRANGERS, _rounded, choose_hashing
+
+    random = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    for n in (2000, 8000):
+        hashing = choose_hashing(n, 0.95)
+        vectors = unit(random.normal(size=(n, 64)))
+        codes = _rounded(vectors, hashing)
+        table = np.unique(codes[:, 0], axis=0, return_counts=True)[1]
+        assert (table * (table - 1)).sum() / n < 3 * STRANGERS
+        aside = random.normal(size=vectors.shape)
+        aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+        near = 0.951 * vectors + np.sqrt(1 - 0.951**2) * aside
+        assert (codes == _rounded(near, hashing)).all(axis=2).any(axis=1).mean() > 0.99
+
+
+def test_texts_segmented_together_get_the_samples_of_their_own_keys():
+    from quarry.llm.segmentations import Segmenter
+
+    own = Segmenter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # Made-up texts: one piece, repeated, without spaces, spelt in bytes, longer than the first look at a path.
+    texts = ["x", "same text", "same text", "a" * 700, "漢\u2603\U0001f9ff é", prose(3, 2000), " ", "\n"]
+    keys = [f"key {i}" for i in range(len(texts))]
+    alone = [own.sample(text, 4, key) for text, key in zip(texts, keys, strict=True)]
+    together = [[] for _ in texts]
+    for found in own.sample_all(texts, 4, keys):
+        for text, a, b, log_prob, inclusion in zip(found.texts, found.first[:-1], found.first[1:], found.log_prob, found.inclusion, strict=True):
+            together[text].append((found.ids[a:b].tolist(), float(log_prob), float(inclusion)))
+    for text, one, many in zip(texts, alone, together, strict=True):
+        assert [ids for ids, _, _ in one] == [ids for ids, _, _ in many]
+        assert np.allclose([s[1:] for s in one], [s[1:] for s in many])
+        assert {own.decode(ids) for ids, _, _ in one} == {text}
+    assert alone[1] != alone[2]
