@@ -36,7 +36,7 @@ def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The documents but for those whose row keys are in ``rows``."""
-    return docs.join(rows.select(F.col(ROW).alias("dropped")), F.col(ROW) == F.col("dropped"), "left_anti")
+    return docs.join(rows.select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
