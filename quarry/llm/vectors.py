@@ -29,6 +29,8 @@ STEP = 2.0
 # Chance that two vectors of the least cosine share no bucket, and unrelated vectors that one meets in a bucket.
 MISS, STRANGERS = 1e-3, 0.5
 BLOCK = 512
+# Groups of so many vectors are looked through together first.
+SMALL = 16
 # Bytes of rounded projections compared at once.
 PAIR_BYTES = 1 << 24
 
@@ -88,12 +90,28 @@ def _hashed(hashing: Hashing):
     return hashed
 
 
+def _worth_comparing(units: list[bytes], bounds: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Which groups of vectors are large or hold a pair that may be linked; most small groups hold strangers only."""
+    sizes = np.diff(bounds)
+    worth, group = sizes > SMALL, np.repeat(np.arange(len(sizes)), sizes)
+    lengths = np.array([len(u) for u in units])
+    for length in np.unique(lengths[~worth[group]]).tolist():
+        rows = np.flatnonzero((lengths == length) & ~worth[group])
+        vectors, of = np.frombuffer(b"".join([units[k] for k in rows])).reshape(len(rows), -1), group[rows]
+        for apart in range(1, int(sizes[of].max())):
+            i = np.flatnonzero(of[apart:] == of[:-apart])
+            # Sums may differ in their last digits from those of the comparison itself.
+            worth[of[i[np.einsum("ij,ij->i", vectors[i], vectors[i + apart]) > min_cosine - 1e-9]]] = True
+    return worth
+
+
 def _compare(min_cosine: float, hashing: Hashing):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "key"):
             ids, copies, place, tile, within = (table.column(c).to_numpy() for c in ("rep", "copies", "band", "tile", "within"))
             units = table.column("unit").to_pylist()
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            worth = _worth_comparing(units, bounds, min_cosine)
+            for a, b in zip(bounds[:-1][worth].tolist(), bounds[1:][worth].tolist(), strict=True):
                 vectors = np.stack([np.frombuffer(u) for u in units[a:b]])
                 label, n_links, found = np.arange(b - a), np.zeros(b - a, np.int64), []
                 codes = None

@@ -272,3 +272,18 @@ def test_texts_segmented_together_get_the_samples_of_their_own_keys():
         assert np.allclose([s[1:] for s in one], [s[1:] for s in many])
         assert {own.decode(ids) for ids, _, _ in one} == {text}
     assert alone[1] != alone[2]
+
+
+def test_pipeline_stages_take_columns_named_like_their_own(spark):
+    import corpus_pipeline
+
+    # Made-up documents whose extra columns have the names of columns that the stages work with.
+    names = ("dropped", "row", "kept", "component_id", "id", "accepted")
+    rows = [(1, prose(1, 300), "a", *names), (2, prose(1, 300), "a", *names), (3, prose(2, 300), "b", *names), (4, "too short", "b", *names)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING, " + ", ".join(f"{n} STRING" for n in names))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_good_quality, corpus_pipeline.keep_one_of_near_duplicates):
+        left = stage(spark, docs.withColumn("lang", corpus_pipeline.F.lit("en")), "")
+        assert {"lang", *docs.columns} <= set(left.columns)
+        found = {r.doc_id: r.dropped for r in left.collect()}
+        assert set(found.values()) <= {"dropped"}
+    assert found.keys() == {1, 3, 4}
