@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from quarry.functions.text import double_text
+from quarry.operators.windows import running_totals
 
 
 # -- file system helpers (Hadoop FileSystem through the JVM) ---------------------------
@@ -205,17 +206,41 @@ def read_csv_text(spark: SparkSession, path: str, sep: str = ",", header: bool =
     The writers put NULL as an empty unquoted field and '' as ``""``.  The
     reader's NULL marker is set to a character that cannot occur in the text,
     so only the unquoted empty field becomes NULL and ``""`` stays ''.
+
+    A file of any size is read by many tasks.  Where values hold line breaks,
+    the lines of each row are put together first.
     """
-    return (
-        spark.read.option("sep", sep)
-        .option("nullValue", "\u0000")
-        .option("header", header)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    options = {
+        "sep": sep, "nullValue": "\u0000", "escape": '"',
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
+    lines = spark.read.option("lineSep", "\n").text(path)
+    # The plain reader takes each line as a row and skips blank ones.
+    apart = (_open_quotes("value") == 1) | F.col("value").rlike(r"\A[\x00-\x20]*\z")
+    if lines.where(apart).isEmpty():
+        return spark.read.options(**options).option("header", header).option("lineSep", "\n").csv(path)
+    names = spark.read.options(**options).option("header", header).option("multiLine", True).csv(path).columns
+    schema = ", ".join(f"`{name.replace('`', '``')}` STRING" for name in names)
+    rows = _quoted_rows(lines, header)
+    return rows.select(F.from_csv("value", schema, options | {"multiLine": "true"}).alias("row")).select("row.*")
+
+
+def _open_quotes(line: str) -> Column:
+    """1 if a line opens or closes a quoted value that spans lines, else 0."""
+    return F.length(F.regexp_replace(line, '[^"]', "")) % 2
+
+
+def _quoted_rows(lines: DataFrame, header: bool) -> DataFrame:
+    """The rows of CSV files as text (``value``), put together from their lines; empty lines between rows are skipped."""
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+    placed = lines.select("value", *place, F.monotonically_increasing_id().alias("at"))
+    order = [F.col("block"), F.col("at")]
+    marked = running_totals(placed, ["file"], order, {"quotes": _open_quotes("value")}).drop("quotes_total")
+    starts = (F.col("quotes") % 2 == 0).cast("int")
+    numbered = running_totals(marked, ["file"], order, {"before": starts}).withColumn("row", F.col("before") + starts)
+    parts = F.array_sort(F.collect_list(F.struct("block", "at", "value")))
+    rows = numbered.groupBy("file", "row").agg(F.array_join(parts["value"], "\n").alias("value"))
+    return rows.where((F.col("row") > int(header)) & (F.col("value") != ""))
 
 
 def write_single_csv(df: DataFrame, target_file: str, sep: str = ",") -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import logins, visits
+from quarry.session import session_settings
 from quarry.sources import catalog, files
 from quarry.sources.keyed import incremental_merge, write_keyed_table
 from quarry.sources.sorted_sets import FileSortedSets
@@ -35,6 +36,19 @@ def test_single_csv_is_one_file_with_one_header(spark, tmp_path):
         files.write_single_csv(df, str(target))
 
 
+@pytest.mark.parametrize("note", ["plain, text", 'two\n"lines"\r\n\n'])
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path, note):
+    rows = [(str(i), f"{note}{i}" if i % 3 else None) for i in range(300)]
+    target = str(tmp_path / "rows.csv")
+    files.write_single_csv(spark.createDataFrame(rows, "id STRING, note STRING").repartition(3), target)
+    small = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, small):
+        back = files.read_csv_text(spark, target)
+        tasks = back.select(F.spark_partition_id()).distinct().count()
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    assert tasks > 1
+
+
 def test_csv_parts_each_have_a_header(spark, tmp_path):
     df = spark.range(40).selectExpr("CAST(id AS STRING) AS id", "id * 0.5 AS half").repartition(4)
     files.write_csv(df, str(tmp_path / "parts"), sep="|")
