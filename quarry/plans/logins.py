@@ -96,9 +96,9 @@ def linked_accounts(logins: DataFrame) -> DataFrame:
     seen = known.select("account_id", "ip_num", F.substring("logtime", 1, 10).alias("day")).distinct()
     least = seen.groupBy(F.col("ip_num").alias("ip"), F.col("day").alias("on")).agg(F.min("account_id").alias("least"), F.count(F.lit(1)).alias("n"))
     same = (F.col("ip_num") == F.col("ip")) & (F.col("day") == F.col("on"))
-    groups = linked_groups(seen.join(least.where("n > 1"), same).select("account_id", "least"))
+    groups = linked_groups(seen.join(least.where("n > 1").hint("merge"), same).select("account_id", "least"))
     sizes = groups.groupBy(F.col("group").alias("of")).agg(F.count(F.lit(1)).alias("accounts"))
-    return groups.join(sizes, F.col("group") == F.col("of")).select(F.col("node").alias("account_id"), F.col("group").alias("group_id"), "accounts")
+    return groups.join(sizes.hint("merge"), F.col("group") == F.col("of")).select(F.col("node").alias("account_id"), F.col("group").alias("group_id"), "accounts")
 
 
 def daily_unique_accounts(located: DataFrame) -> DataFrame:

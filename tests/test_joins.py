@@ -165,3 +165,18 @@ def test_linked_groups_follow_chains_and_stars(spark):
     found = {r.node: r.group for r in linked_groups(spark.createDataFrame(pairs, "a BIGINT, b BIGINT")).collect()}
     assert found == {i: 100 for i in range(100, 141)} | {i: 7 for i in [7, *range(200, 231)]} | {300: 300, 301: 300}
     assert linked_groups(spark.createDataFrame([], "a BIGINT, b BIGINT")).count() == 0
+
+
+def test_linked_groups_send_no_table_through_the_driver(spark, monkeypatch):
+    from quarry.operators import graph
+
+    plans, keep = [], graph.reliable_checkpoint
+
+    def kept(df):
+        out = keep(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(graph, "reliable_checkpoint", kept)
+    graph.linked_groups(spark.range(50).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(plans) > 2 and "SortMergeJoin" in plans[1] and not any("Broadcast" in p for p in plans)
