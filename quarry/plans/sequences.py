@@ -190,23 +190,32 @@ FROM v JOIN n ON v.empid IS NOT DISTINCT FROM n.empid AND v.cr_date IS NOT DISTI
 """
 
 
-def _log_parts(values: pd.Series) -> list[float]:
-    """Of the given numbers: how many, how many zeros and negatives, and the sum of the others' logarithms."""
-    x = values.dropna().to_numpy(np.float64)
-    return [float(len(x)), float((x == 0).sum()), float((x < 0).sum()), float(np.log(np.abs(x[x != 0])).sum())]
+LOG_PARTS = "array<struct<member_id: string, n: double, zeros: double, negatives: double, logs: double>>"
+
+
+def _log_parts(members: pd.Series, values: pd.Series) -> list[dict]:
+    """Of each member's numbers: how many, how many zeros and negatives, and the sum of the others' logarithms."""
+    x = values.to_numpy(np.float64)
+    given = ~np.isnan(x)
+    logs = np.log(np.abs(x), out=np.zeros(len(x)), where=given & (x != 0))
+    parts = pd.DataFrame({"n": given * 1.0, "zeros": (x == 0) * 1.0, "negatives": (x < 0) * 1.0, "logs": logs})
+    sums = parts.groupby(members.to_numpy(object), dropna=False).sum()
+    names = [None if pd.isna(m) else m for m in sums.index]
+    return [{"member_id": m, **p} for m, p in zip(names, sums.to_dict("records"), strict=True)]
 
 
 def member_geometric_mean(spark: SparkSession, orders: DataFrame) -> DataFrame:
     """Geometric mean of each member's prices from a user-defined aggregate, ``log_parts`` in SQL text.
 
-    The aggregate sees at most ``CHUNK_ROWS`` rows of a member at once; its
-    results are then added up, so no worker loads a whole member.
+    The aggregate is called once for ``CHUNK_ROWS`` rows, whoever's they are,
+    as a call costs far more than a row; its results are then added up per
+    member, so no worker loads a whole member.
     """
-    user_aggregate(spark, "log_parts", _log_parts, "array<double>")
+    user_aggregate(spark, "log_parts", _log_parts, LOG_PARTS)
     chunk = F.floor(F.monotonically_increasing_id() / CHUNK_ROWS)
     priced = orders.select("member_id", F.col("price").cast("double").alias("price"), chunk.alias("chunk"))
-    parts = spark.sql("SELECT member_id, chunk, log_parts(price) AS p FROM {priced} GROUP BY member_id, chunk", priced=priced)
-    n, zeros, negatives, logs = (F.sum(F.col("p")[k]) for k in range(4))
+    parts = spark.sql("SELECT inline(p) FROM (SELECT log_parts(member_id, price) AS p FROM {priced} GROUP BY chunk)", priced=priced)
+    n, zeros, negatives, logs = (F.sum(c) for c in ("n", "zeros", "negatives", "logs"))
     mean = F.when(n == 0, None).when(zeros > 0, 0.0).when(negatives % 2 == 1, float("nan")).otherwise(F.exp(logs / n))
     return parts.groupBy("member_id").agg(mean.alias("gm"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 
 from quarry.plans import sequences as Q
@@ -56,6 +57,20 @@ def test_geometric_mean_does_not_depend_on_the_batches(spark, monkeypatch):
     assert math.isclose(found["a"], 1.0, rel_tol=1e-9) and math.isnan(found["b"]) and found["c"] == 0 and found["d"] is None
 
 
+def test_geometric_mean_aggregates_many_members_in_one_call(spark, monkeypatch):
+    calls, log_parts = spark.sparkContext.accumulator(0), Q._log_parts
+
+    def counted(members: pd.Series, values: pd.Series) -> list[dict]:
+        calls.add(1)
+        return log_parts(members, values)
+
+    monkeypatch.setattr(Q, "_log_parts", counted)
+    rows = [(None if i == 7 else f"m{i}", float(i + 1)) for i in range(500)] * 2
+    found = {r.member_id: r.gm for r in Q.member_geometric_mean(spark, spark.createDataFrame(rows, "member_id STRING, price DOUBLE")).collect()}
+    assert len(found) == 500 and all(math.isclose(found[m], price) for m, price in rows)
+    assert calls.value <= 8
+
+
 def test_words_are_counted_per_media_type_from_text_files(spark, tmp_path):
     rows = [("The  cat\tsat\nthe cat", "Movie"), ("cat", " movie"), ("x,", None), ("x,", " "), (None, "movie"), ("7", "007")]
     folder = str(tmp_path / "text")
