@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.memory import give_back
 from quarry.llm.shipping import ship_package
 from quarry.llm.tokens import word_encoder
 
@@ -130,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
 
         def windows() -> Iterator[list[Piece]]:
             for batch in batches:
-                for name, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
+                for name, ids in encoder.encode_batch(batch):
                     yield from packer.add(name, ids)
             yield from packer.finish()
 
@@ -146,6 +147,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
                 out = []
         if out:
             yield _batch(out, schema)
+            out = []
+        give_back()
 
     return rows.mapInArrow(pack, "doc_id LONG, start LONG, length LONG, ids_crc32 LONG, doc_tokens LONG, sequence_id LONG, offset LONG" + ", ids ARRAY<INT>" * with_ids)
 

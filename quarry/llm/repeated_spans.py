@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.blocks import in_blocks, pack, pack_bits, pack_sorted, shard_ranges, unpack, unpack_bits, unpack_sorted
+from quarry.llm.memory import give_back
 from quarry.llm.words import run_hashes, text_bytes, word_bounds, word_hashes
 
 ROWS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)  # odd factors, one for each row of the sketch
@@ -121,10 +122,16 @@ def _without(texts: pa.ChunkedArray, gone: np.ndarray) -> pa.Array:
     change[starts[gone]] += 1
     change[ends[gone]] -= 1
     kept = np.cumsum(change[:-1], dtype=np.int8) == 0
-    upto = np.concatenate([[0], np.cumsum(kept)])[offsets]
+    upto = offsets - np.concatenate([[0], np.cumsum(np.where(gone, ends - starts, 0))])[first]
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(upto.astype(np.int64).tobytes()), pa.py_buffer(data[kept].tobytes())).cast(pa.string())
 
 
+def _tidy(found: pa.Table) -> pa.Table:
+    """Pass on what a block gave, once the memory that it took is returned."""
+    give_back()
+    return found
+
+
 def remove_repeated_spans(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove repeated passages: (id, text, n_words, n_removed, columns of ``keep``), one row per input row.
 
@@ -138,9 +145,9 @@ def remove_repeated_spans(docs: DataFrame, length: int = 35, id_col: str = "doc_
     shard_bits = math.ceil(math.log2(n_blocks))
     # More cells than bytes, so several for each window.
     passes = _Passes(length, max(16, math.ceil(math.log2(max(n_bytes, 1)))), shard_bits)
-    told = blocks.groupBy("block").applyInArrow(lambda key, table: passes.sketch(key, table), MESSAGE).groupBy("shard").applyInArrow(lambda key, table: passes.merge(key, table), MESSAGE)
-    sent = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(lambda key, table, answers: passes.suspects(key, table, answers), MESSAGE)
+    told = blocks.groupBy("block").applyInArrow(lambda key, table: _tidy(passes.sketch(key, table)), MESSAGE).groupBy("shard").applyInArrow(lambda key, table: passes.merge(key, table), MESSAGE)
+    sent = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(lambda key, table, answers: _tidy(passes.suspects(key, table, answers)), MESSAGE)
     found = sent.groupBy("shard").applyInArrow(lambda key, table: passes.compare(key, table), MESSAGE)
     types = T.StructType([*[T.StructField(c, T.StringType() if c == "text" else T.LongType()) for c in ("id", "text", "n_words", "n_removed")], blocks.schema["rest"]])
-    cut = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(lambda key, table, answers: passes.cut(key, table, answers), types)
+    cut = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(lambda key, table, answers: _tidy(passes.cut(key, table, answers)), types)
     return cut.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed", *[F.col(f"rest.kept_{c}").alias(c) for c in keep])

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from quarry.llm import simple8b
+from quarry.llm.memory import give_back
 from quarry.llm.shipping import ship_package
 from quarry.llm.tokens import word_encoder
 
@@ -119,7 +120,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in batches:
-                yield from zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True)
+                yield from encoder.encode_batch(batch)
 
         found = documents()
         first = next(found, None)
@@ -129,6 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         with _open(path, write=True) as out:
             n_documents, n_ids = write_blocks(out, (x for some in ([first], found) for x in some))
         yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_documents": n_documents, "n_ids": n_ids}], pa.schema([("part", pa.int32()), ("path", pa.string()), ("n_documents", pa.int64()), ("n_ids", pa.int64())]))
+        give_back()
 
     spark.createDataFrame([], "x INT").write.parquet(folder)  # makes the folder, whatever store it is in
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -15,10 +15,13 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+
+from quarry.llm.words import slices
 
 END = None
-PARTS_KEPT = 1_000_000
-SLICE_CHARS = 1 << 20
+PARTS_KEPT = 400_000
+SLICE_CHARS = 1 << 19
 # Letters of ASCII and Latin-1, digits one by one, and runs of ASCII
 # punctuation are encoded apart from each other.  Words with apostrophes
 # (contractions), special tokens or any other character are encoded whole.
@@ -143,6 +146,11 @@ class WordEncoder:
         if owners:
             yield from flush()
 
+    def encode_batch(self, batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
+        """Each row's ``id`` and the ids of its ``text``; only a part of the batch is held as Python strings at a time."""
+        for part in slices(batch, "text", SLICE_CHARS):
+            yield from zip(part.column("id").to_pylist(), self.encode(part.column("text").to_pylist()), strict=True)
+
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str, end_id: int) -> WordEncoder:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
+import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from quarry.llm.repeated_spans import _without
+
 DOCS = "doc_id LONG, text STRING, lang STRING, source STRING, id STRING"
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -287,3 +293,45 @@ def test_pipeline_stages_take_columns_named_like_their_own(spark):
         found = {r.doc_id: r.dropped for r in left.collect()}
         assert set(found.values()) <= {"dropped"}
     assert found.keys() == {1, 3, 4}
+
+
+def test_workers_give_back_the_memory_of_packing():
+    # A process of its own, as a worker is; the words are made up for the test.
+    script = """
+import random, sys
+import pyarrow as pa
+from quarry.llm import packing, repeated_spans
+from types import SimpleNamespace as Name
+
+def held():
+    return int(open("/proc/self/statm").read().split()[1]) * 4096 / 1e6
+
+caught = []
+frame = Name(sparkSession=None, select=lambda *c: frame, mapInArrow=lambda work, schema: caught.append(work))
+packing.ship_package = lambda spark: None
+packing.F = Name(col=lambda c: Name(cast=lambda t: Name(alias=lambda n: c), alias=lambda n: c))
+packing.TaskContext = Name(get=lambda: Name(partitionId=lambda: 0))
+packing.pack_documents(frame, sys.argv[1], 2)
+rng = random.Random(3)
+words = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(150_000)]
+texts = pa.array([" ".join(rng.choices(words, k=400)) for _ in range(8_000)])
+batch = pa.record_batch({"id": pa.array(range(8_000)), "text": texts})
+before = held()
+assert sum(found.num_rows for found in caught[0](iter([batch]))) >= 8_000
+print(held() - before)
+"""
+    done = subprocess.run([sys.executable, "-c", script, tokenizer()], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[2])
+    assert float(done.stdout) < 60
+
+
+def test_cutting_a_block_takes_few_bytes_for_each_of_its_texts():
+    texts = pa.chunked_array([pa.array([prose(n, 4_000) for n in range(100)])])
+    n_words = sum(len(text.split()) for text in texts.to_pylist())
+    gone = np.arange(n_words) % 3 == 0
+    tracemalloc.start()
+    cut = _without(texts, gone)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    words = iter(gone.tolist())
+    assert [text.split() for text in cut.to_pylist()] == [[w for w in text.split() if not next(words)] for text in texts.to_pylist()]
+    assert most < 16 * texts.nbytes
