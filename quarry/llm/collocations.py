@@ -23,14 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.blocks import pack, unpack
+from quarry.llm.memory import give_back
 from quarry.llm.shipping import ship_package
 from quarry.llm.words import mix, slices, text_bytes, word_bounds, word_hashes
 from quarry.operators.windows import group_row_number
 from quarry.session import reliable_checkpoint
 
-SLICE = 16 << 20
+SLICE = 8 << 20
 PART_BYTES = 24 << 20
 STEP_BITS = 8
+# Phrases whose parts are worked out together.
+TOGETHER = 1 << 17
 # Letters in lower case; what ends a piece as a newline, a tab as a space.
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
@@ -45,9 +48,10 @@ def split_pieces(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.DictionaryArray,
     data, offsets = text_bytes(texts)
     data = FOLD[data]
     starts, ends, first = word_bounds(data, offsets)
-    breaks = np.cumsum(data == 10, dtype=np.int64)[starts]
-    fresh = np.diff(breaks, prepend=-1) != 0
-    fresh[first[:-1][first[:-1] < len(starts)]] = True
+    # A piece starts with the first word of a text and the first after a break.
+    fresh = np.zeros(len(starts) + 1, bool)
+    fresh[first[:-1]] = True
+    fresh[np.searchsorted(starts, np.flatnonzero(data == 10))] = True
     bounds = np.concatenate([[0], np.cumsum(ends - starts)])
     letters = data[(data != 10) & (data != 32)]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters)])
@@ -56,7 +60,7 @@ def split_pieces(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.DictionaryArray,
     order = pc.sort_indices(found.dictionary).to_numpy()
     rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order), dtype=np.int32)
-    return pa.DictionaryArray.from_arrays(pa.array(rank[found.indices.to_numpy()]), found.dictionary.take(pa.array(order))), np.cumsum(fresh), first
+    return pa.DictionaryArray.from_arrays(pa.array(rank[found.indices.to_numpy()]), found.dictionary.take(pa.array(order))), np.cumsum(fresh[:-1]), first
 
 
 def distinct_phrases(codes: np.ndarray, piece: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,15 +122,24 @@ def _unpack_words(data: bytes) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(text[text != 10])])
 
 
+def _parts(phrases: np.ndarray, hashes: np.ndarray, done: int, bits: int) -> np.ndarray:
+    """The part that each phrase's words lead to, given the words' hashes: ``bits`` bits after the first ``done``."""
+    part = np.zeros(phrases.shape[1], np.uint16)
+    for at in range(0, len(part) if bits else 0, TOGETHER):
+        some = phrases[:, at : at + TOGETHER]
+        route = np.zeros(some.shape[1], np.uint64)
+        for word in some:
+            route = mix(route * np.uint64(31) + hashes[word])
+        part[at : at + TOGETHER] = (route << np.uint64(done)) >> np.uint64(64 - bits)
+    return part
+
+
 def _send(lang: str, prefix: int, words: pa.Array, phrases: np.ndarray, counts: np.ndarray, done: int, bits: int) -> Iterator[dict]:
     """Messages to the parts below ``prefix`` (of ``done`` bits) that the phrases' words lead to, by ``bits`` bits more."""
     hashes = np.concatenate([np.zeros(1, np.uint64), word_hashes(words.cast(pa.large_string()))[0]])
-    route = np.zeros(phrases.shape[1], np.uint64)
-    for word in phrases:
-        route = mix(route * np.uint64(31) + hashes[word])
-    part = (route << np.uint64(done)) >> np.uint64(64 - bits) if bits else np.zeros(len(route), np.uint64)
-    order = np.argsort(part.astype(np.uint16), kind="stable")
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(part.astype(np.int64), minlength=1 << bits))])
+    part = _parts(phrases, hashes, done, bits)
+    order = np.argsort(part, kind="stable")
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=1 << bits))])
     phrases, counts = np.take(phrases, order, axis=1), counts[order].astype(np.int64)
     place = np.zeros(len(words) + 1, np.int32)
     for k in range(1 << bits):
@@ -140,18 +153,32 @@ def _send(lang: str, prefix: int, words: pa.Array, phrases: np.ndarray, counts:
             yield {"lang": lang, "part": (prefix << bits) + k, "words": _pack_words(words.take(pa.array(used - 1))), "phrases": pack(place[codes].reshape(-1)), "counts": pack(counts[bounds[k] : bounds[k + 1]])}
 
 
+def _read_slice(batch: pa.RecordBatch, most: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Messages with the phrases of some texts, a batch for each language."""
+    words, piece, first = split_pieces(batch.column("text"))
+    codes, langs = words.indices.to_numpy(), batch.column("lang").dictionary_encode()
+    lang = np.repeat(langs.indices.to_numpy(), np.diff(first))
+    for k, name in enumerate(langs.dictionary.to_pylist()):
+        own = lang == k
+        if own.any():
+            yield pa.RecordBatch.from_pylist(list(_send(name, 0, words.dictionary, *distinct_phrases(codes[own], piece[own], most), 0, bits)), _MESSAGE)
+
+
 def _receive(table: pa.Table, most: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words, phrases and counts of several messages together; a phrase may come more than once."""
-    words, phrases, counts, n = [], [], [], 0
-    for text, codes, count in zip(*[table.column(c).to_pylist() for c in ("words", "phrases", "counts")], strict=True):
-        words.append(_unpack_words(text))
-        codes = unpack(codes, np.int32).reshape(most, -1)
-        phrases.append(np.where(codes > 0, codes + n, 0))
-        counts.append(unpack(count, np.int64))
-        n += len(words[-1])
-    both = pa.chunked_array(words).combine_chunks().dictionary_encode()
-    codes = np.concatenate([[0], both.indices.to_numpy() + 1]).astype(np.int32)
-    return both.dictionary, codes[np.hstack(phrases)], np.concatenate(counts)
+    texts, sent, counts = (table.column(c).to_pylist() for c in ("words", "phrases", "counts"))
+    words, counts = [_unpack_words(text) for text in texts], [unpack(count, np.int64) for count in counts]
+    sizes, both = [len(own) for own in words], pa.chunked_array(words).dictionary_encode().unify_dictionaries().combine_chunks()
+    del words
+    codes, counts, bounds = both.indices.to_numpy().astype(np.int32) + 1, np.concatenate(counts), np.cumsum([0, *map(len, counts)])
+    # Filled message by message, so that the phrases are never held twice.
+    phrases, known = np.empty((most, len(counts)), np.int32), 0
+    for size, data, at, end in zip(sizes, sent, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        code = np.concatenate([np.zeros(1, np.int32), codes[known : known + size]])
+        phrases[:, at:end] = code[unpack(data, np.int32).reshape(most, -1)]
+        known += size
+    give_back()
+    return both.dictionary, phrases, counts
 
 
 def _passing(most: int, done: int, bits: int) -> Callable[[tuple, pa.Table], pa.Table]:
@@ -182,14 +209,8 @@ def count_phrases(docs: DataFrame, most: int = 3, least: int = 10, text_col: str
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
-            words, piece, first = split_pieces(batch.column("text"))
-            codes, langs = words.indices.to_numpy(), batch.column("lang").dictionary_encode()
-            lang = np.repeat(langs.indices.to_numpy(), np.diff(first))
-            for k, name in enumerate(langs.dictionary.to_pylist()):
-                own = lang == k
-                if own.any():
-                    sent = list(_send(name, 0, words.dictionary, *distinct_phrases(codes[own], piece[own], most), 0, min(bits, step_bits)))
-                    yield pa.RecordBatch.from_pylist(sent, _MESSAGE)
+            yield from _read_slice(batch, most, min(bits, step_bits))
+            give_back()
 
     sent, done = rows.mapInArrow(read, MESSAGE), min(bits, step_bits)
     while done < bits:
@@ -204,6 +225,8 @@ def count_phrases(docs: DataFrame, most: int = 3, least: int = 10, text_col: str
         found = phrases[:, pointers]
         columns = [words.take(pa.array(word - 1, mask=word == 0)) for word in found]
         joined = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+        del words, phrases, counts, columns
+        give_back()
         return pa.table({"lang": pa.array([key[0].as_py()] * len(joined), pa.string()), "phrase": joined.cast(pa.string()), "n_words": pa.array((found > 0).sum(axis=0), pa.int32()), "a": pa.array(totals, pa.int64())})
 
     return sent.groupBy("lang", "part").applyInArrow(count, "lang STRING, phrase STRING, n_words INT, a LONG")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +157,25 @@ def test_phrase_counts_are_exact_however_they_are_dealt(docs):
     assert len(want) > 100 and count_phrases(docs.limit(0)).count() == 0
 
 
+def test_reading_phrases_takes_little_memory():
+    """Working arrays stay small against the (made-up) text, since the tasks of an executor read at once."""
+    from quarry.llm.collocations import _send, distinct_phrases, split_pieces
+
+    rng = np.random.default_rng(3)
+    words = np.array([f"w{i:05d}" for i in range(20_000)])
+    texts = pa.array([" ".join(words[rng.integers(0, len(words), 1000)]) + ".\n" for _ in range(600)])
+    tracemalloc.start()
+    found, piece, _ = split_pieces(texts)
+    split = tracemalloc.get_traced_memory()[1]
+    phrases = distinct_phrases(found.indices.to_numpy(), piece, 3)
+    tracemalloc.reset_peak()
+    held = tracemalloc.get_traced_memory()[0]
+    assert sum(1 for _ in _send("en", 0, found.dictionary, *phrases, 0, 3)) == 8
+    sent = tracemalloc.get_traced_memory()[1] - held
+    tracemalloc.stop()
+    assert split < 12 * texts.nbytes and sent < 17 * texts.nbytes
+
+
 def test_collocations_equal_a_plain_ranking(docs):
     from quarry.llm.collocations import mine_collocations
 
