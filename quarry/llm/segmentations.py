@@ -21,26 +21,27 @@ operations.
 from __future__ import annotations
 
 import math
-import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.shipping import ship_package
-from quarry.llm.words import mix, slices
+from quarry.llm.words import mix, slices, text_bytes
 
 SPACE = "▁"
 # Bytes of text searched together.
 TOGETHER = 1 << 20
 # Pieces after a split whose noise is drawn at first; more are only where these don't settle the order.
 WINDOW = 256
+# Leading bits by which steps of the prefix tree are found.
+NEAR_BITS = 18
 # No noise drawn from 32 random bits is larger.
 MOST_NOISE = 23.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -123,7 +124,7 @@ class Vocabulary:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte: list[int], rarest: float) -> None:
         self.byte, self.rarest = byte, rarest
-        # A prefix tree: nodes are numbered, and steps sorted by node and letter.
+        # A prefix tree: nodes are numbered, and a step is a node and a letter.
         letters = {c: i + 1 for i, c in enumerate(sorted({c for piece in pieces for c in piece}))}
         self.letter = np.zeros(0x110000, np.int64)
         self.letter[[ord(c) for c in letters]] = list(letters.values())
@@ -134,23 +135,37 @@ class Vocabulary:
                 if piece[:n] not in nodes:
                     nodes[piece[:n]] = len(nodes)
                     steps[nodes[piece[: n - 1]] * self.n_letters + letters[piece[n - 1]]] = nodes[piece[:n]]
-        self.steps = np.array(sorted(steps))
-        self.leads = np.array([steps[key] for key in self.steps.tolist()])
+        # Multiplied by an odd number, steps spread evenly, and their first bits tell where they are in the sorted array.
+        spread = np.array(list(steps), np.uint64) * _STEP
+        order = np.argsort(spread)
+        self.steps, self.leads = np.append(spread[order], ~np.uint64(0)), np.append(np.array(list(steps.values()))[order], 0)
+        self.near = np.searchsorted(self.steps, np.arange(1 << NEAR_BITS, dtype=np.uint64) << np.uint64(64 - NEAR_BITS))
         self.alone = np.array([0, *(nodes[c] for c in letters)])
         self.piece, self.weight = np.full(len(nodes), -1), np.zeros(len(nodes))
         for piece, (number, weight) in pieces.items():
             self.piece[nodes[piece]], self.weight[nodes[piece]] = number, weight
 
-    def lattices(self, words: list[str]) -> tuple[Lattices, np.ndarray]:
+    def _follow(self, nodes: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes have a step by their letter, and where those steps lead."""
+        key = (nodes * self.n_letters + letters).astype(np.uint64) * _STEP
+        step = self.near[key >> np.uint64(64 - NEAR_BITS)]
+        past = np.flatnonzero(self.steps[step] < key)
+        while len(past):
+            step[past] += 1
+            past = past[self.steps[step[past]] < key[past]]
+        known = np.flatnonzero(self.steps[step] == key)
+        return known, self.leads[step[known]]
+
+    def lattices(self, words: pa.Array) -> tuple[Lattices, np.ndarray]:
         """The lattices of distinct words, and each word's first place."""
         # Places are numbered by how many characters follow them, so that sums over the rest of a word exist before they are needed.
-        sizes = np.array([len(word) for word in words])
+        sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
         order = np.argsort(-sizes, kind="stable")
         longer = len(words) - np.searchsorted(np.sort(sizes), np.arange(1, sizes.max() + 1))
         base = np.concatenate([[1, 1], 1 + np.cumsum(longer)])
         rank = np.empty(len(words), np.int64)
         rank[order] = np.arange(len(words))
-        text = np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32)
+        text = np.frombuffer(text_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
         letter = np.append(self.letter[text], 0)
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
         row = np.repeat(rank, sizes)
@@ -160,10 +175,8 @@ class Vocabulary:
         at, node, length, found, count = np.arange(len(text)), np.zeros(0, np.int64), 0, [], np.zeros(n_places, np.int64)
         while len(at):
             if length:
-                key = node * self.n_letters + letter[at + length]
-                step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
-                known = self.steps[step] == key
-                at, node = at[known], self.leads[step[known]]
+                known, node = self._follow(node, letter[at + length])
+                at = at[known]
             else:
                 at, node = np.flatnonzero(letter), self.alone[letter[letter > 0]]
             length += 1
@@ -244,22 +257,33 @@ class Segmenter:
         pieces = {m.id_to_piece(i): (i, -sharpness * math.log(rank + 2)) for rank, i in enumerate(usable)}
         self.vocabulary = Vocabulary(pieces, [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)], -sharpness * math.log(len(usable) + 2))
         # Where no piece runs on into the next word, each word has a lattice of its own.
-        apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.parts = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else r"(?s:.+)")
+        self.apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+
+    def _words(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words of all texts, each with the spaces before it; the words in order by number; and each text's first."""
+        # Every text begins with a space.
+        data, begin = text_bytes(pa.array([(" " + text.replace(SPACE, " ")).encode("utf-8", "replace") for text in texts], pa.large_binary()))
+        starts = begin[:-1]
+        if self.apart:
+            space = data == 32
+            fresh = space.copy()
+            fresh[1:] &= ~space[:-1]
+            fresh[starts] = True
+            starts = np.flatnonzero(fresh)
+        bounds = np.append(starts, len(data))
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        return pc.replace_substring(words.dictionary, " ", SPACE), words.indices.to_numpy(), np.searchsorted(starts, begin)
 
     def sample_all(self, texts: Sequence[str], k: int, keys: Sequence[str]) -> list[Sample]:
         """The first, second, ... segmentations of texts that aren't empty, up to ``k`` each.
 
         A text's own key fixes its noise, whatever texts are searched with it.
         """
-        words = [self.parts.findall(SPACE + text.replace(" ", SPACE)) for text in texts]
-        distinct = list(dict.fromkeys(chain.from_iterable(words)))
+        distinct, number, first_word = self._words(texts)
         table, places = self.vocabulary.lattices(distinct)
-        place_of = dict(zip(distinct, places.tolist(), strict=True))
-        start = np.fromiter(map(place_of.__getitem__, chain.from_iterable(words)), np.int64)
+        start = places[number]
         n, n_words = len(texts), len(start)
-        last = np.cumsum([len(w) for w in words])
-        begin = np.concatenate([[0], last[:-1]])
+        begin, last = first_word[:-1], first_word[1:]
         seeds = mix(np.array([zlib.crc32(key.encode()) for key in keys], np.uint64) + _STEP)
         word_seeds = mix(np.repeat(seeds, last - begin) + (np.arange(n_words) - np.repeat(begin, last - begin)).astype(np.uint64))
 
@@ -357,10 +381,9 @@ class Segmenter:
         place = np.argpartition(-noisy, many - 1, axis=1)[:, :many]
         place = np.take_along_axis(place, np.argsort(-np.take_along_axis(noisy, place, axis=1), axis=1), axis=1)
         out = [np.take_along_axis(x, place, axis=1) for x in (noisy, before)]
-        for row in np.flatnonzero((length > window) & (passed[:, -1] + MOST_NOISE > out[0][:, -1])).tolist():
-            one = slice(row, row + 1)
-            further = self._best_splits(table, path, at[one], length[one], upto[one], None if rest is None else rest[one], seeds[one], many, min(8 * window, int(length[row])))
-            out[0][row], place[row], out[1][row] = (x[0] for x in further)
+        far = np.flatnonzero((length > window) & (passed[:, -1] + MOST_NOISE > out[0][:, -1]))
+        if len(far):
+            out[0][far], place[far], out[1][far] = self._best_splits(table, path, at[far], length[far], upto[far], None if rest is None else rest[far], seeds[far], many, min(8 * window, int(length[far].max())))
         return out[0], place, out[1]
 
     def sample(self, text: str | None, k: int, key: str) -> list[tuple[list[int], float, float]]:

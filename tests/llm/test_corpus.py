@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import subprocess
 import sys
 import tracemalloc
@@ -335,3 +336,22 @@ def test_cutting_a_block_takes_few_bytes_for_each_of_its_texts():
     words = iter(gone.tolist())
     assert [text.split() for text in cut.to_pylist()] == [[w for w in text.split() if not next(words)] for text in texts.to_pylist()]
     assert most < 16 * texts.nbytes
+
+
+def test_words_of_many_texts_are_found_with_few_calls():
+    """Splitting texts into words takes no step of Python for each word; words keep the spaces before them."""
+    from quarry.llm.segmentations import SPACE, Segmenter
+
+    own = Segmenter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["a  b a", " ", f"é{SPACE}b ", "𝄞\n\x00b a"]
+    words, number, first = own._words(texts)
+    split = [[words[int(i)].as_py() for i in number[a:b]] for a, b in zip(first[:-1], first[1:], strict=True)]
+    assert split == [re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)) for text in texts]
+    assert len(words) == len({word for text in split for word in text})
+    calls = Counter()
+    for n in (1_000, 20_000):
+        text = " ".join(f"w{i}" for i in range(n))
+        sys.setprofile(lambda frame, event, arg, n=n: calls.update([n]))
+        own._words([text])
+        sys.setprofile(None)
+    assert calls[20_000] < 2 * calls[1_000]
