@@ -29,7 +29,7 @@ from quarry.llm.words import mix, slices, text_bytes, word_bounds, word_hashes
 from quarry.operators.windows import group_row_number
 from quarry.session import reliable_checkpoint
 
-SLICE = 8 << 20
+SLICE = 16 << 20
 PART_BYTES = 24 << 20
 STEP_BITS = 8
 # Phrases whose parts are worked out together.
@@ -92,6 +92,8 @@ def frequent_phrases(phrases: np.ndarray, counts: np.ndarray, least: int) -> tup
         enough = totals >= least
         return pointers[enough[part]], np.bincount(part, minlength=n)[enough], totals[enough].astype(np.int64)
 
+    # Phrases come in sorted runs, where a pivot at a fixed place may be the largest value each time.
+    random = np.random.default_rng(0)
     pointers = np.arange(phrases.shape[1], dtype=np.int32)
     pointers, sizes, totals = keep(pointers, np.zeros(len(pointers), np.int8), 1)
     for word in phrases:
@@ -99,7 +101,7 @@ def frequent_phrases(phrases: np.ndarray, counts: np.ndarray, least: int) -> tup
         while len(pointers):
             n, ends = len(sizes), np.cumsum(sizes)
             part, value = np.repeat(np.arange(n, dtype=np.int32), sizes), word[pointers]
-            pivot = value[ends - sizes // 2 - 1][part]
+            pivot = value[ends - 1 - random.integers(0, sizes)][part]
             same, less, more = value == pivot, value < pivot, value > pivot
             equal.append(keep(pointers[same], part[same], n))
             rest = [keep(pointers[side], part[side], n) for side in (less, more)]
@@ -168,7 +170,7 @@ def _receive(table: pa.Table, most: int) -> tuple[pa.Array, np.ndarray, np.ndarr
     """The words, phrases and counts of several messages together; a phrase may come more than once."""
     texts, sent, counts = (table.column(c).to_pylist() for c in ("words", "phrases", "counts"))
     words, counts = [_unpack_words(text) for text in texts], [unpack(count, np.int64) for count in counts]
-    sizes, both = [len(own) for own in words], pa.chunked_array(words).dictionary_encode().unify_dictionaries().combine_chunks()
+    sizes, both = [len(own) for own in words], pa.chunked_array(words).combine_chunks().dictionary_encode()
     del words
     codes, counts, bounds = both.indices.to_numpy().astype(np.int32) + 1, np.concatenate(counts), np.cumsum([0, *map(len, counts)])
     # Filled message by message, so that the phrases are never held twice.

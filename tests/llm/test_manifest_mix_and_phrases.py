@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
 import tracemalloc
 from collections import Counter, defaultdict
 
@@ -157,6 +158,17 @@ def test_phrase_counts_are_exact_however_they_are_dealt(docs):
     assert len(want) > 100 and count_phrases(docs.limit(0)).count() == 0
 
 
+def test_sorted_runs_of_phrases_are_counted_in_few_rounds():
+    from quarry.llm.collocations import frequent_phrases
+
+    phrases, calls = np.tile(np.arange(1, 3001, dtype=np.int32), 4)[None, :], Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([frame.f_code.co_name] if event == "call" else []))
+    pointers, totals = frequent_phrases(phrases, np.ones(12_000, np.int64), 4)
+    sys.setprofile(None)
+    assert sorted(phrases[0, pointers]) == list(range(1, 3001)) and set(totals) == {4}
+    assert calls["keep"] < 300
+
+
 def test_reading_phrases_takes_little_memory():
     """Working arrays stay small against the (made-up) text, since the tasks of an executor read at once."""
     from quarry.llm.collocations import _send, distinct_phrases, split_pieces
