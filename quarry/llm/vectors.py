op6_near_vectors: look up the links of many groups together

Symptom: Comparing vectors took 3288 task seconds per GB of input, 2494 of them CPU time in Python.
Evidence: In a profile, each small group of linked vectors drew all random directions anew and compared every table's rounded projections; reading vectors as Python lists took most of the hashing step.
Fix: Directions are drawn once per worker, links of many groups are looked up together and only until the first table that has them, and vectors are read as arrays. Groups and link counts are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 302 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5802 -> 1139 s, shuffle 12.97 -> 12.98 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 1518 -> 311 s, shuffle 0.80 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 123 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -10,12 +10,15 @@ compared by their cosine in double precision.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,8 @@ MISS, STRANGERS = 1e-3, 0.5
 BLOCK = 512
 # Groups of so many vectors are looked through together first.
 SMALL = 16
-# Bytes of rounded projections compared at once.
-PAIR_BYTES = 1 << 24
+# So many links are looked up in the tables at once.
+TOGETHER = 1 << 18
 
 
 class Hashing(NamedTuple):
@@ -58,32 +61,46 @@ def choose_hashing(n_vectors: int, min_cosine: float) -> Hashing:
     return Hashing(math.ceil(math.log(MISS) / math.log1p(-(near**projections))), projections)
 
 
-def _rounded(vectors: np.ndarray, hashing: Hashing) -> np.ndarray:
-    """Rounded projections in every table: (vectors, tables, projections)."""
-    random = np.random.default_rng([11, vectors.shape[1]])
-    size = hashing.tables * hashing.projections
-    directions = random.normal(size=(vectors.shape[1], size))
-    shift = random.uniform(0, STEP, size)
-    return np.floor((vectors @ directions + shift) / STEP).astype(np.int8).reshape(-1, *hashing)
+@lru_cache(maxsize=4)
+def _directions(length: int, hashing: Hashing) -> tuple[np.ndarray, np.ndarray]:
+    """Every table's directions and shifts for vectors of one length, the same in all tasks."""
+    random = np.random.default_rng([11, length])
+    directions = random.normal(size=(length, *hashing)).transpose(1, 0, 2)
+    return np.ascontiguousarray(directions), random.uniform(0, STEP, hashing)
+
+
+def _rounded(vectors: np.ndarray, hashing: Hashing, tables: slice = slice(None)) -> np.ndarray:
+    """Rounded projections in all or some tables: (vectors, tables, projections)."""
+    directions, shifts = (x[tables] for x in _directions(vectors.shape[1], hashing))
+    return np.stack([np.floor((vectors @ d + s) / STEP).astype(np.int8) for d, s in zip(directions, shifts, strict=True)], axis=1)
+
+
+def _buckets(vectors: np.ndarray, hashing: Hashing, tables: slice = slice(None)) -> np.ndarray:
+    """Keys of the vectors' buckets in all or some tables: (vectors, tables)."""
+    codes = _rounded(vectors, hashing, tables)
+    salt = np.arange(hashing.tables, dtype=np.uint64)[tables] * np.uint64(0x9E3779B97F4A7C15)
+    key = np.zeros(codes.shape[:2], np.uint64) + salt + np.uint64(vectors.shape[1])
+    for k in range(hashing.projections):
+        key = mix(key + codes[:, :, k].astype(np.int64).view(np.uint64))
+    return key
 
 
 def _hashed(hashing: Hashing):
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = np.arange(hashing.tables, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         for batch in batches:
-            raw = [np.array(v, np.float64) if v is not None else np.zeros(0) for v in batch.column("vector").to_pylist()]
-            for size in {len(v) for v in raw} - {0}:
-                rows = np.array([k for k, v in enumerate(raw) if len(v) == size])
-                vectors = np.stack([raw[k] for k in rows])
+            lists = batch.column("vector")
+            values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            for size in np.unique(sizes[sizes > 0]).tolist():
+                rows = np.flatnonzero(sizes == size)
+                vectors = values[starts[rows, None] + np.arange(size)]
                 with np.errstate(all="ignore"):
                     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
                     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
                 sound = np.isfinite(vectors).all(axis=1)
                 rows, vectors = rows[sound], vectors[sound]
-                codes = _rounded(vectors, hashing)
-                key = np.zeros((len(rows), hashing.tables), np.uint64) + salt + np.uint64(size)
-                for k in range(hashing.projections):
-                    key = mix(key + codes[:, :, k].astype(np.int64).view(np.uint64))
+                key = _buckets(vectors, hashing)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * hashing.tables, pa.int32()), pa.array(key.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column("rep").take(pa.array(rows)), batch.column("copies").take(pa.array(rows)), pa.array([v.tobytes() for v in vectors], pa.binary()), lists], names=["rep", "copies", "unit", "buckets"])
 
@@ -105,44 +122,74 @@ def _worth_comparing(units: list[bytes], bounds: np.ndarray, min_cosine: float)
     return worth
 
 
+def _first_met(vectors: np.ndarray, i: np.ndarray, j: np.ndarray, place: np.ndarray, hashing: Hashing) -> np.ndarray:
+    """Which pairs share no bucket in the tables before ``place``; most pairs meet early and are looked up no further."""
+    first, left, key = np.ones(len(i), bool), np.arange(len(i)), np.zeros(len(vectors), np.uint64)
+    for table in range(int(place.max())):
+        left = left[place[left] > table]
+        if not len(left):
+            break
+        used = np.zeros(len(vectors), bool)
+        used[i[left]] = used[j[left]] = True
+        key[used] = _buckets(vectors[used], hashing, slice(table, table + 1))[:, 0]
+        met = key[i[left]] == key[j[left]]
+        first[left[met]] = False
+        left = left[~met]
+    return first
+
+
+def _linked(table: pa.Table, links: list[tuple[np.ndarray, np.ndarray]], hashing: Hashing) -> pa.RecordBatch:
+    """Each linked row's id, the first id that links lead to, and its links that no earlier table has found."""
+    i, j = (np.concatenate(x) for x in zip(*links, strict=True))
+    used = np.zeros(len(table), bool)
+    used[i] = used[j] = True
+    number, rows = np.cumsum(used) - 1, table.filter(pa.array(used))
+    i, j = number[i], number[j]
+    ids, copies, place = (rows.column(c).to_numpy() for c in ("rep", "copies", "band"))
+    vectors = np.frombuffer(b"".join(rows.column("unit").to_pylist())).reshape(len(rows), -1)
+    label, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+    # A pair counts in the first table that brings it together.
+    first = _first_met(vectors, i, j, place[i], hashing)
+    np.add.at(n_links, i[first], copies[j[first]])
+    np.add.at(n_links, j[first], copies[i[first]])
+    while True:  # every linked vector takes the smallest label it can reach
+        before = label.copy()
+        np.minimum.at(label, i, label[j])
+        np.minimum.at(label, j, label[i])
+        label = label[label]
+        if np.array_equal(label, before):
+            break
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[label]), pa.array(n_links)], names=["a", "b", "n"])
+
+
+def _links(table: pa.Table, bounds: np.ndarray, min_cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Pairs of linked rows within the groups, some at a time, and the size of their vectors."""
+    tile, within = (table.column(c).to_numpy() for c in ("tile", "within"))
+    units = table.column("unit").to_pylist()
+    worth = _worth_comparing(units, bounds, min_cosine)
+    for a, b in zip(bounds[:-1][worth].tolist(), bounds[1:][worth].tolist(), strict=True):
+        vectors = np.stack([np.frombuffer(u) for u in units[a:b]])
+        for at in range(0, b - a, BLOCK):
+            i, j = np.nonzero(vectors[at : at + BLOCK] @ vectors[at:].T >= min_cosine)
+            i, j = i[i < j] + at + a, j[i < j] + at + a
+            meet = (tile[i] != tile[j]) | within[i]
+            if meet.any():
+                yield len(units[a]), i[meet], j[meet]
+
+
 def _compare(min_cosine: float, hashing: Hashing):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "key"):
-            ids, copies, place, tile, within = (table.column(c).to_numpy() for c in ("rep", "copies", "band", "tile", "within"))
-            units = table.column("unit").to_pylist()
-            worth = _worth_comparing(units, bounds, min_cosine)
-            for a, b in zip(bounds[:-1][worth].tolist(), bounds[1:][worth].tolist(), strict=True):
-                vectors = np.stack([np.frombuffer(u) for u in units[a:b]])
-                label, n_links, found = np.arange(b - a), np.zeros(b - a, np.int64), []
-                codes = None
-                for at in range(0, b - a, BLOCK):
-                    i, j = np.nonzero(vectors[at : at + BLOCK] @ vectors[at:].T >= min_cosine)
-                    i, j = i[i < j] + at, j[i < j] + at
-                    meet = (tile[a + i] != tile[a + j]) | within[a + i]
-                    i, j = i[meet], j[meet]
-                    if not len(i):
-                        continue
-                    codes = _rounded(vectors, hashing) if codes is None else codes
-                    # A pair counts in the first table that brings it together.
-                    most = max(1, PAIR_BYTES // codes[0].size)
-                    for k in range(0, len(i), most):
-                        p, q = i[k : k + most], j[k : k + most]
-                        new = (codes[p] == codes[q]).all(axis=2).argmax(axis=1) == place[a]
-                        np.add.at(n_links, p[new], copies[a + q[new]])
-                        np.add.at(n_links, q[new], copies[a + p[new]])
-                    found.append((i, j))
-                if not found:
-                    continue
-                i, j = (np.concatenate(x) for x in zip(*found, strict=True))
-                while True:  # every linked vector takes the smallest label it can reach
-                    before = label.copy()
-                    np.minimum.at(label, i, label[j])
-                    np.minimum.at(label, j, label[i])
-                    label = label[label]
-                    if np.array_equal(label, before):
-                        break
-                linked = np.unique(np.concatenate([i, j]))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a + linked]), pa.array(ids[a + label[linked]]), pa.array(n_links[linked])], names=["a", "b", "n"])
+            # Links of many groups are looked up together, each size of vector by itself.
+            found, n_found = defaultdict(list), defaultdict(int)
+            for size, i, j in _links(table, bounds, min_cosine):
+                found[size].append((i, j))
+                n_found[size] += len(i)
+                if n_found[size] >= TOGETHER:
+                    yield _linked(table, found.pop(size), hashing)
+                    del n_found[size]
+            for links in found.values():
+                yield _linked(table, links, hashing)
 
     return compare
 

@@ -262,6 +262,33 @@ def test_vectors_meet_few_strangers_however_many_there_are_and_near_ones_still_m
         assert (codes == _rounded(near, hashing)).all(axis=2).any(axis=1).mean() > 0.99
 
 
+def test_links_of_many_groups_are_looked_up_together_and_counted_once():
+    from quarry.llm.vectors import _compare, _hashed, choose_hashing
+
+    hashing, random = choose_hashing(600, 0.95), np.random.default_rng(6)
+    own = [random.normal(size=(150, length)) for length in (16, 24)]
+    vectors = [v.tolist() for x in own for v in (*x, *(x + random.normal(size=x.shape) * 0.01))]
+    odd = [None, [], [0.0] * 16, [None] * 16, [float("inf")] * 24]
+    batch = pa.RecordBatch.from_pydict({"rep": range(605), "copies": [1] * 605, "vector": vectors + odd})
+    hashed = pa.Table.from_batches(_hashed(hashing)(iter([batch])))
+    assert sorted(hashed["rep"].to_pylist()) == list(range(600))
+    keys = np.array(hashed["buckets"].to_pylist())
+    order = np.argsort(keys, axis=None)
+    row, band = np.divmod(order, hashing.tables)
+    met = hashed.select(["rep", "copies", "unit"]).take(pa.array(row))
+    for name, column in {"key": keys.ravel()[order], "band": band, "tile": np.zeros(len(row), np.int32), "within": np.ones(len(row), bool)}.items():
+        met = met.append_column(name, pa.array(column))
+    found = list(_compare(0.95, hashing)(iter(met.to_batches())))
+    n_links = Counter()
+    for batch in found:
+        for a, b, n in zip(*(batch.column(c).to_pylist() for c in "abn"), strict=True):
+            assert a % 150 == b % 150 and a // 300 == b // 300
+            n_links[a] += n
+    assert n_links == dict.fromkeys(range(600), 1)
+    # One batch for each length of vector and one for the last group, not one for each group.
+    assert len(found) <= 3
+
+
 def test_texts_segmented_together_get_the_samples_of_their_own_keys():
     from quarry.llm.segmentations import Segmenter
 
