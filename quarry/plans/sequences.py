login_country_hops: shuffle each login once

Symptom: Finding country hops among 2,000,000 logins (20 MB of input) shuffled 170 MB.
Evidence: Logins were shuffled by account and time (31 MB), then every stop was sent twice, to its own hour and to the next, with its columns repeated (139 MB).
Fix: Logins are dealt once by account and four-hour period, which serves both the grouping and the ordering; only logins within an hour of the next period are shown to it too. An account's most active stretches still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 537 s, shuffle 1.78 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 302 -> 369 MB; at 6 GB of input CPU 1786 -> 1813 s, shuffle 10.52 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 46 -> 54 s, peak JVM execution memory of a task 235 -> 604 MB; with hot keys, at 1 GB of input CPU 448 -> 455 s, shuffle 1.68 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -24,6 +24,8 @@ from quarry.sources.tables import read_table
 
 SESSION_GAP_S = 1800
 HOP_S = 3600
+# Length of the periods in which hops are looked for, in times the longest hop.
+PERIOD_HOPS = 4
 CHUNK_ROWS = 10_000
 
 
@@ -119,18 +121,19 @@ FROM p JOIN n x ON x.item_id = item_a JOIN n y ON y.item_id = item_b
 def login_country_hops(located: DataFrame, within_s: int = HOP_S) -> DataFrame:
     """Successive logins of an account within ``within_s`` seconds that share no country.
 
-    Only the stops of one period and the period before can make a hop, so each
-    stop is compared within its period and shown to the next one; a very
-    active account is spread over its periods.
+    Each account's time is cut into periods, so that a very active one is
+    spread over many tasks.  A hop may begin at the end of the period before,
+    so logins that close to the next period are shown to it too.  Rows are
+    dealt by account and period once, for the stops and for their order.
     """
     known = located.where(F.col("account_id").isNotNull() & (F.trim("country") != ""))
-    stops = known.groupBy("account_id", "logtime").agg(F.collect_set("country").alias("countries"))
-    stops = stops.withColumn("at", F.unix_seconds(F.concat("logtime", F.lit("Z")).cast("timestamp")))
-    own = F.floor(F.col("at") / within_s)
-    shown = stops.withColumn("own", own).withColumn("period", F.explode(F.array(own, own + 1)))
-    line = Window.partitionBy("account_id", "period").orderBy("at")
-    before = F.lag(F.struct("logtime", "countries", "at")).over(line)
-    hops = shown.withColumn("before", before).where("own = period AND at - before.at <= " + str(int(within_s)))
+    at = F.unix_seconds(F.concat("logtime", F.lit("Z")).cast("timestamp"))
+    period_of = lambda seconds: F.floor(seconds / (PERIOD_HOPS * within_s))
+    periods = F.array_distinct(F.array(period_of(at), period_of(at + within_s)))
+    dealt = known.select("account_id", "logtime", "country", F.explode(periods).alias("period")).repartition("account_id", "period")
+    stops = dealt.groupBy("account_id", "period", "logtime").agg(F.collect_set("country").alias("countries")).withColumn("at", at)
+    before = F.lag(F.struct("logtime", "countries", "at")).over(Window.partitionBy("account_id", "period").orderBy("at"))
+    hops = stops.withColumn("before", before).where((F.col("period") == period_of(F.col("at"))) & (F.col("at") - F.col("before.at") <= within_s))
     hops = hops.where(~F.arrays_overlap("before.countries", "countries"))
     pairs = hops.select("account_id", F.col("before.logtime").alias("from_time"), F.explode("before.countries").alias("from_country"), F.col("logtime").alias("to_time"), "countries")
     return pairs.select("account_id", "from_time", "from_country", "to_time", F.explode("countries").alias("to_country"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -43,6 +44,17 @@ def test_country_hops_at_the_edges_of_an_hour(spark):
     assert found == {("A", "B"), ("D", "E")}
 
 
+def test_country_hops_shuffle_logins_once_and_cross_periods(spark):
+    start, random = datetime(1969, 12, 31, 12, tzinfo=timezone.utc), np.random.default_rng(4)
+    times = [f"{start + timedelta(seconds=int(s)):%Y-%m-%d %H:%M:%S}" for s in (random.integers(0, 96, 1200) * 900 + random.integers(-1, 2, 1200))]
+    rows = [(t, int(a) or None, c) for t, a, c in zip(times, random.integers(0, 6, 1200), random.choice(["A", "B", "C", " ", ""], 1200), strict=True)]
+    located = spark.createDataFrame(rows + rows[:50] + [(times[0], 1, None)], "logtime STRING, account_id BIGINT, country STRING")
+    hops = Q.login_country_hops(located)
+    assert hops._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = [tuple(r) for r in hops.collect()]
+    assert len(found) == len(set(found)) > 100 and set(found) == _hops(located.collect())
+
+
 def test_sessions_run_past_midnight_and_keep_views_without_time(spark):
     start = datetime(2026, 1, 1, 23, 40, tzinfo=timezone.utc)
     rows = [("u", s, start + timedelta(minutes=m)) for s, m in [("a", 0), ("b", 30), ("a", 60), ("a", 91)]] + [("u", "a", None), ("u", "b", None)]
