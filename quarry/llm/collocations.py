@@ -30,7 +30,7 @@ from quarry.operators.windows import group_row_number
 from quarry.session import reliable_checkpoint
 
 SLICE = 16 << 20
-PART_BYTES = 24 << 20
+PART_BYTES = 12 << 20
 STEP_BITS = 8
 # Phrases whose parts are worked out together.
 TOGETHER = 1 << 17
@@ -124,22 +124,25 @@ def _unpack_words(data: bytes) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(text[text != 10])])
 
 
-def _parts(phrases: np.ndarray, hashes: np.ndarray, done: int, bits: int) -> np.ndarray:
-    """The part that each phrase's words lead to, given the words' hashes: ``bits`` bits after the first ``done``."""
+def _parts(phrases: np.ndarray, hashes: np.ndarray, done: int, bits: int, n_parts: int | None = None) -> np.ndarray:
+    """The part of ``n_parts`` that each phrase's words lead to, given the words' hashes: ``bits`` bits of its number after the first ``done``."""
+    n_parts = n_parts or 1 << (done + bits)
+    left = (n_parts - 1).bit_length() - done - bits
     part = np.zeros(phrases.shape[1], np.uint16)
     for at in range(0, len(part) if bits else 0, TOGETHER):
         some = phrases[:, at : at + TOGETHER]
         route = np.zeros(some.shape[1], np.uint64)
         for word in some:
             route = mix(route * np.uint64(31) + hashes[word])
-        part[at : at + TOGETHER] = (route << np.uint64(done)) >> np.uint64(64 - bits)
+        number = (route >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+        part[at : at + TOGETHER] = number >> np.uint64(left) & np.uint64((1 << bits) - 1)
     return part
 
 
-def _send(lang: str, prefix: int, words: pa.Array, phrases: np.ndarray, counts: np.ndarray, done: int, bits: int) -> Iterator[dict]:
+def _send(lang: str, prefix: int, words: pa.Array, phrases: np.ndarray, counts: np.ndarray, done: int, bits: int, n_parts: int | None = None) -> Iterator[dict]:
     """Messages to the parts below ``prefix`` (of ``done`` bits) that the phrases' words lead to, by ``bits`` bits more."""
     hashes = np.concatenate([np.zeros(1, np.uint64), word_hashes(words.cast(pa.large_string()))[0]])
-    part = _parts(phrases, hashes, done, bits)
+    part = _parts(phrases, hashes, done, bits, n_parts)
     order = np.argsort(part, kind="stable")
     bounds = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=1 << bits))])
     phrases, counts = np.take(phrases, order, axis=1), counts[order].astype(np.int64)
@@ -155,7 +158,13 @@ def _send(lang: str, prefix: int, words: pa.Array, phrases: np.ndarray, counts:
             yield {"lang": lang, "part": (prefix << bits) + k, "words": _pack_words(words.take(pa.array(used - 1))), "phrases": pack(place[codes].reshape(-1)), "counts": pack(counts[bounds[k] : bounds[k + 1]])}
 
 
-def _read_slice(batch: pa.RecordBatch, most: int, bits: int) -> Iterator[pa.RecordBatch]:
+def _step(n_parts: int, done: int, step_bits: int) -> tuple[int, int]:
+    """How many bits of the number of one of ``n_parts`` are known after ``done``, and how many the next step adds."""
+    bits = (n_parts - 1).bit_length()
+    return min(bits, done), min(bits, done + step_bits) - min(bits, done)
+
+
+def _read_slice(batch: pa.RecordBatch, most: int, n_parts: dict[str, int], step_bits: int) -> Iterator[pa.RecordBatch]:
     """Messages with the phrases of some texts, a batch for each language."""
     words, piece, first = split_pieces(batch.column("text"))
     codes, langs = words.indices.to_numpy(), batch.column("lang").dictionary_encode()
@@ -163,7 +172,8 @@ def _read_slice(batch: pa.RecordBatch, most: int, bits: int) -> Iterator[pa.Reco
     for k, name in enumerate(langs.dictionary.to_pylist()):
         own = lang == k
         if own.any():
-            yield pa.RecordBatch.from_pylist(list(_send(name, 0, words.dictionary, *distinct_phrases(codes[own], piece[own], most), 0, bits)), _MESSAGE)
+            n = n_parts.get(name, 1)
+            yield pa.RecordBatch.from_pylist(list(_send(name, 0, words.dictionary, *distinct_phrases(codes[own], piece[own], most), *_step(n, 0, step_bits), n)), _MESSAGE)
 
 
 def _receive(table: pa.Table, most: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -183,11 +193,12 @@ def _receive(table: pa.Table, most: int) -> tuple[pa.Array, np.ndarray, np.ndarr
     return both.dictionary, phrases, counts
 
 
-def _passing(most: int, done: int, bits: int) -> Callable[[tuple, pa.Table], pa.Table]:
+def _passing(most: int, done: int, n_parts: dict[str, int], step_bits: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """Merges messages to one part and sends them on to the parts below it."""
 
     def pass_on(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_send(key[0].as_py(), key[1].as_py(), *_receive(table, most), done, bits)), _MESSAGE)
+        n = n_parts.get(key[0].as_py(), 1)
+        return pa.Table.from_pylist(list(_send(key[0].as_py(), key[1].as_py(), *_receive(table, most), *_step(n, done, step_bits), n)), _MESSAGE)
 
     return pass_on
 
@@ -200,26 +211,27 @@ def count_phrases(docs: DataFrame, most: int = 3, least: int = 10, text_col: str
     part a piece's words.  A phrase lies in one piece; overlapping occurrences
     count.  A missing language is ``und``, a null text has no words.
 
-    A part takes about ``part_bytes`` of text.  With more than
-    2 ** ``step_bits`` parts, phrases get there in several steps, so that no
-    slice writes to all parts.
+    A part takes up to about ``part_bytes`` of one language's text.  Each part
+    is told the words that it gets anew, so there are no more parts than that.
+    With more than 2 ** ``step_bits`` parts, phrases get there in several
+    steps, so that no slice writes to all parts.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, math.ceil(math.log2(max(n_bytes, 1) / part_bytes)))
+    sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).filter(F.col("size") > part_bytes)
+    n_parts = {lang: math.ceil(size / part_bytes) for lang, size in sizes.collect()}
+    bits = (max(n_parts.values(), default=1) - 1).bit_length()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", SLICE)):
-            yield from _read_slice(batch, most, min(bits, step_bits))
+            yield from _read_slice(batch, most, n_parts, step_bits)
             give_back()
 
     sent, done = rows.mapInArrow(read, MESSAGE), min(bits, step_bits)
     while done < bits:
-        step = min(bits - done, step_bits)
         some = F.pmod(F.xxhash64("phrases", "counts"), F.lit(1 << (bits - done)))
-        sent = sent.groupBy("lang", "part", some.alias("some")).applyInArrow(_passing(most, done, step), MESSAGE)
-        done += step
+        sent = sent.groupBy("lang", "part", some.alias("some")).applyInArrow(_passing(most, done, n_parts, step_bits), MESSAGE)
+        done += step_bits
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         words, phrases, counts = _receive(table, most)

@@ -158,6 +158,22 @@ def test_phrase_counts_are_exact_however_they_are_dealt(docs):
     assert len(want) > 100 and count_phrases(docs.limit(0)).count() == 0
 
 
+def test_languages_get_parts_for_their_own_text_only():
+    from quarry.llm.collocations import _parts, _read_slice
+
+    # Made-up texts: much of one language, little of two others, one of them without a name.
+    text = " ".join(f"w{i % 701} v{i % 397}" for i in range(3000))
+    batch = pa.RecordBatch.from_pydict({"text": [text, "w1 w2", "w1 w2", ""], "lang": ["xa", "xb", "und", "xb"]})
+    sent = pa.Table.from_batches(_read_slice(batch, 3, {"xa": 5}, 8))
+    assert sorted(zip(sent["lang"].to_pylist(), sent["part"].to_pylist(), strict=True)) == [("und", 0), *[("xa", k) for k in range(5)], ("xb", 0)]
+    hashes = np.random.default_rng(2).integers(0, 2**63, 5001).astype(np.uint64)
+    phrases = np.arange(1, 5001, dtype=np.int32)[None, :]
+    parts = _parts(phrases, hashes, 0, 4, 11)
+    assert np.bincount(parts).min() > 350 and parts.max() == 10
+    # Steps lead to the same parts.
+    assert (_parts(phrases, hashes, 0, 3, 11) * 2 + _parts(phrases, hashes, 3, 1, 11) == parts).all()
+
+
 def test_sorted_runs_of_phrases_are_counted_in_few_rounds():
     from quarry.llm.collocations import frequent_phrases
 
