login_country_hops: merge repeated logins before they are shuffled

Symptom: Since logins are shuffled once, by account and period, all repeats of one account and time went to one task: with a fifth of 2,000,000 logins alike, the largest task read 424,660 rows.
Evidence: The plan had no partial aggregate before its only shuffle, so repeats were no longer merged where they were read.
Fix: Logins are grouped by account and time first, with a partial aggregate, and only the stops are dealt by period; their derived columns are added after that shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 537 s, shuffle 1.78 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 302 -> 369 MB; at 6 GB of input CPU 1786 -> 1813 s, shuffle 10.52 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 46 -> 54 s, peak JVM execution memory of a task 235 -> 604 MB; with hot keys, at 1 GB of input CPU 448 -> 455 s, shuffle 1.68 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -123,15 +123,15 @@ def login_country_hops(located: DataFrame, within_s: int = HOP_S) -> DataFrame:
 
     Each account's time is cut into periods, so that a very active one is
     spread over many tasks.  A hop may begin at the end of the period before,
-    so logins that close to the next period are shown to it too.  Rows are
-    dealt by account and period once, for the stops and for their order.
+    so stops that close to the next period are shown to it too.
     """
     known = located.where(F.col("account_id").isNotNull() & (F.trim("country") != ""))
     at = F.unix_seconds(F.concat("logtime", F.lit("Z")).cast("timestamp"))
     period_of = lambda seconds: F.floor(seconds / (PERIOD_HOPS * within_s))
     periods = F.array_distinct(F.array(period_of(at), period_of(at + within_s)))
-    dealt = known.select("account_id", "logtime", "country", F.explode(periods).alias("period")).repartition("account_id", "period")
-    stops = dealt.groupBy("account_id", "period", "logtime").agg(F.collect_set("country").alias("countries")).withColumn("at", at)
+    stops = known.groupBy("account_id", "logtime").agg(F.collect_set("country").alias("countries"))
+    # Dealt before their other columns are added, which the shuffle would carry as well.
+    stops = stops.withColumn("period", F.explode(periods)).repartition("account_id", "period").withColumn("at", at)
     before = F.lag(F.struct("logtime", "countries", "at")).over(Window.partitionBy("account_id", "period").orderBy("at"))
     hops = stops.withColumn("before", before).where((F.col("period") == period_of(F.col("at"))) & (F.col("at") - F.col("before.at") <= within_s))
     hops = hops.where(~F.arrays_overlap("before.countries", "countries"))

@@ -44,15 +44,32 @@ def test_country_hops_at_the_edges_of_an_hour(spark):
     assert found == {("A", "B"), ("D", "E")}
 
 
-def test_country_hops_shuffle_logins_once_and_cross_periods(spark):
+def _rows_shuffled(plan):
+    """Rows that each shuffle of a plan wrote when it ran, the last one first."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _rows_shuffled(plan.executedPlan())
+    inner = [plan.plan()] if "QueryStage" in plan.nodeName() else [plan.children().apply(k) for k in range(plan.children().size())]
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+    return own + [n for p in inner for n in _rows_shuffled(p)]
+
+
+def test_country_hops_cross_periods_but_few_stops_are_sent_twice(spark):
     start, random = datetime(1969, 12, 31, 12, tzinfo=timezone.utc), np.random.default_rng(4)
     times = [f"{start + timedelta(seconds=int(s)):%Y-%m-%d %H:%M:%S}" for s in (random.integers(0, 96, 1200) * 900 + random.integers(-1, 2, 1200))]
     rows = [(t, int(a) or None, c) for t, a, c in zip(times, random.integers(0, 6, 1200), random.choice(["A", "B", "C", " ", ""], 1200), strict=True)]
     located = spark.createDataFrame(rows + rows[:50] + [(times[0], 1, None)], "logtime STRING, account_id BIGINT, country STRING")
     hops = Q.login_country_hops(located)
-    assert hops._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     found = [tuple(r) for r in hops.collect()]
     assert len(found) == len(set(found)) > 100 and set(found) == _hops(located.collect())
+    stops = located.where("account_id IS NOT NULL AND trim(country) != ''").select("account_id", "logtime").distinct().count()
+    assert stops < _rows_shuffled(hops._jdf.queryExecution().executedPlan())[0] < 1.5 * stops
+
+
+def test_repeated_logins_are_merged_before_they_are_shuffled(spark):
+    rows = [("2026-01-01 00:00:00", 1, "A")] * 5000 + [("2026-01-01 00:10:00", 1, "B")]
+    hops = Q.login_country_hops(spark.createDataFrame(rows, "logtime STRING, account_id BIGINT, country STRING").coalesce(2))
+    assert [tuple(r) for r in hops.collect()] == [(1, "2026-01-01 00:00:00", "A", "2026-01-01 00:10:00", "B")]
+    assert max(_rows_shuffled(hops._jdf.queryExecution().executedPlan())) < 10
 
 
 def test_sessions_run_past_midnight_and_keep_views_without_time(spark):
